@@ -40,6 +40,8 @@ def top_share(df: DataFrame, score: str, fraction: float) -> DataFrame:
     highest scores; ties at the cut do not change it. Computed from the
     score histogram, so no global sort of the rows is needed.
     """
+    from fractions import Fraction
+    frac = Fraction(str(fraction)).limit_denominator(1_000_000)
     hist = score_histogram(df, score).withColumn("_v", F.col(score).cast("long"))
     w_all = Window.partitionBy()
     desc_upto = Window.orderBy(F.col("_v").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -47,7 +49,9 @@ def top_share(df: DataFrame, score: str, fraction: float) -> DataFrame:
          .withColumn("rows", F.sum("_n").over(w_all))
          .withColumn("total", F.sum(F.col("_v") * F.col("_n")).over(w_all))
          .withColumn("_cum", F.sum("_n").over(desc_upto))
-         .withColumn("top_rows", F.ceil(F.col("rows") * F.lit(fraction)).cast("long")))
+         # ceil(rows * fraction) in exact integer arithmetic
+         .withColumn("top_rows", F.expr(
+             f"(rows * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")))
     # rows of this score value inside the top: clamp(top_rows - rows above, 0, _n)
     taken: Column = F.least(F.col("_n"), F.greatest(
         F.lit(0), F.col("top_rows") - (F.col("_cum") - F.col("_n"))))
