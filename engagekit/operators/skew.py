@@ -66,16 +66,18 @@ def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     """``big.join(small, key, how)`` with the ``hot`` keys joined by broadcast.
 
     ``small`` must hold at most one row per ``key`` (a primary-key table or
-    an aggregate); ``how`` is ``inner`` or ``left_semi``. ``hot`` defaults to
-    the hot keys of ``big`` found with ``find_hot_keys``.
+    an aggregate); ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``. ``hot`` defaults to the hot keys of ``big`` found with
+    ``find_hot_keys``. Rows with a null key take the cold part, where outer
+    and anti joins keep them.
     """
-    if how not in ("inner", "left_semi"):
-        raise ValueError(f"split_join supports inner and left_semi, not {how}")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"split_join does not support {how}")
     if hot is None:
         hot = find_hot_keys(big, key)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(list(hot))
     hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
-    cold_part = big.filter(~is_hot).join(small, key, how)
+    cold_part = big.filter(F.coalesce(~is_hot, F.lit(True))).join(small, key, how)
     return hot_part.unionByName(cold_part)
