@@ -144,3 +144,27 @@ def build_user_stats(t: SocialTables, out_path: str | None = None) -> DataFrame:
 def build_tag_stats(t: SocialTables, out_path: str | None = None) -> DataFrame:
     """Write the per-tag count table (photos, likes, comments) and read it back."""
     return _written(tag_stats(t), "tag_stats", out_path)
+
+
+def append_comments(target: DataFrame, batch: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Append a batch of comments to ``target``, rejecting ids already present.
+
+    Writes the combined table to ``<out>/comments`` and the rejected batch
+    rows, with the reason, to ``<out>/rejected``; returns the combined table
+    read back.
+    """
+    from engagekit.operators.tables import append_new_rows
+    spark = target.sparkSession
+    out = out_dir or new_work_dir(spark, "append_comments")
+    cols = [f.name for f in schemas.COMMENTS.fields]
+    combined, rejected = append_new_rows(target.select(*cols), batch.select(*cols), ["id"])
+    write_table(combined, f"{out}/comments")
+    write_table(rejected, f"{out}/rejected")
+    return spark.read.parquet(f"{out}/comments")
+
+
+def fill_photo_created(photos: DataFrame, now) -> DataFrame:
+    """Photos inserted without ``created_dat`` get one load time ``now`` for the whole insert."""
+    from engagekit.operators.tables import fill_default
+    out = fill_default(photos, "created_dat", now, "timestamp_ntz")
+    return out.select("id", "image_url", "user_id", "created_dat")

@@ -1,0 +1,44 @@
+"""Per-key state of the hourly stream: the earliest time seen for a like or comment.
+
+The module is pickled by value, so executors need no copy of the package to
+run the state function.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+CHANGE_SCHEMA = "window_start timestamp_ntz, kind string, delta long"
+STATE_SCHEMA = "earliest timestamp"
+
+
+def earliest_hour(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    """Emit hour-count changes for one like pair or comment id."""
+    kind = key[0]
+    seen = None
+    for pdf in batches:
+        low = pdf["event_time"].min()
+        seen = low if seen is None or low < seen else seen
+    if seen is None:
+        return
+    old = pd.Timestamp(state.get[0]) if state.exists else None
+    changes = []
+    if old is None:
+        changes.append((seen.floor("h"), kind, 1))
+    elif seen < old:
+        if seen.floor("h") != old.floor("h"):
+            changes.append((old.floor("h"), kind, -1))
+            changes.append((seen.floor("h"), kind, 1))
+    else:
+        return
+    state.update((seen.to_pydatetime(),))
+    if changes:
+        yield pd.DataFrame(changes, columns=["window_start", "kind", "delta"])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
