@@ -54,7 +54,8 @@ def stream_path(root: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.SCHEMAS[name])
+    # Files may land in sub-folders of the watched folder (one per export).
+    reader = spark.readStream.schema(schemas.SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -108,7 +109,8 @@ def start_photo_engagement(events: DataFrame, table_root: str, checkpoint: str,
 
 def read_photo_engagement(spark: SparkSession, table_root: str) -> DataFrame:
     """The photo table's current rows: the latest update of each photo."""
-    updates = spark.read.parquet(f"{table_root}/updates")
+    updates = _read_sets(spark, f"{table_root}/updates",
+                         "photo_id long, likes long, comments long, batch_id long")
     latest = updates.groupBy("photo_id").agg(
         F.max_by(F.struct("likes", "comments"), "batch_id").alias("_c"))
     return latest.select("photo_id", F.col("_c.likes").alias("likes"),
@@ -130,7 +132,7 @@ def start_hourly_engagement(events: DataFrame, table_root: str, checkpoint: str,
 
 def read_hourly_engagement(spark: SparkSession, table_root: str) -> DataFrame:
     """window_start, likes, comments for every hour with at least one event."""
-    changes = spark.read.parquet(f"{table_root}/changes")
+    changes = _read_sets(spark, f"{table_root}/changes", CHANGE_SCHEMA + ", batch_id long")
     hourly = changes.groupBy("window_start").agg(
         F.sum(F.when(F.col("kind") == "like", F.col("delta")).otherwise(0)).alias("likes"),
         F.sum(F.when(F.col("kind") == "comment", F.col("delta")).otherwise(0)).alias("comments"))
@@ -138,6 +140,16 @@ def read_hourly_engagement(spark: SparkSession, table_root: str) -> DataFrame:
         "window_start", F.col("likes").cast("long"), F.col("comments").cast("long"))
 
 
+def _read_sets(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All per-batch sets below ``folder``; empty before the first batch."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder)
+
+
 def _events_from_folder(spark: SparkSession, data_dir: str,
                         max_files_per_trigger: int | None) -> DataFrame:
     likes = read_stream(spark, stream_path(data_dir, "likes"), "likes", max_files_per_trigger)
