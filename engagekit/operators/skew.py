@@ -53,10 +53,52 @@ def hot_key_frame(df: DataFrame, key: str, min_rows: int | None = None,
             .limit(max_keys))
 
 
+FOOTER_FILES_LIMIT = 256
+
+
+def stored_row_count(df: DataFrame) -> int | None:
+    """Rows stored in the Parquet files ``df`` reads, from their footers.
+
+    Only the footers are read, on the driver; returns None when ``df`` reads
+    no files or more than ``FOOTER_FILES_LIMIT`` of them (then a job is the
+    cheaper way to learn about the data).
+    """
+    files = df.inputFiles()
+    if not files or len(files) > FOOTER_FILES_LIMIT:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    try:
+        for f in files:
+            if not f.endswith(".parquet"):
+                return None
+            source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+                jvm.org.apache.hadoop.fs.Path(f), conf)
+            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+            try:
+                total += reader.getRecordCount()
+            finally:
+                reader.close()
+    except Exception:  # unreadable footer: fall back to counting with a job
+        return None
+    return total
+
+
 def find_hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
                   max_keys: int | None = None) -> list:
-    """Values of ``key`` held by at least ``min_rows`` rows (bounded list)."""
-    if not split_enabled(df.sparkSession):
+    """Values of ``key`` held by at least ``min_rows`` rows (bounded list).
+
+    When the footers show fewer stored rows than ``min_rows`` no key can be
+    hot, and no job runs.
+    """
+    spark = df.sparkSession
+    if not split_enabled(spark):
+        return []
+    min_rows = _conf_int(spark, HOT_ROWS_CONF, DEFAULT_HOT_ROWS) if min_rows is None else min_rows
+    stored = stored_row_count(df)
+    if stored is not None and stored < min_rows:
         return []
     return [r[0] for r in hot_key_frame(df, key, min_rows, max_keys).select(key).collect()]
 

@@ -60,38 +60,48 @@ def column_violations(t: SocialTables) -> DataFrame:
     return quality.column_violations(_frames(t))
 
 
+def _path_exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 @dataset_job
 def load_with_constraints(t: SocialTables, out_dir: str | None = None) -> DataFrame:
     """Load all tables as the source database would, rejecting rule breakers.
 
-    Tables load in dependency order; each table's accepted rows are written
-    to ``<out>/accepted/<table>`` and read back, so children check their
-    references against what was really accepted (and the lineage is cut).
-    Rejected rows go to ``<out>/quarantine/<table>`` with the first rule they
-    break. Returns table_name, accepted, rejected.
+    Tables load in dependency order. Each table is written once, split by
+    status: ``<out>/<table>/status=accepted`` holds the accepted rows and
+    ``<out>/<table>/status=rejected`` is the quarantine, with ``rule`` naming
+    the first rule each row breaks. Children check their references against
+    the accepted rows read back from disk, which also cuts the lineage.
+    Returns table_name, accepted, rejected.
     """
-    out = out_dir or new_work_dir(t.spark, "load_with_constraints")
+    spark = t.spark
+    out = out_dir or new_work_dir(spark, "load_with_constraints")
     accepted: dict[str, DataFrame] = {}
-    counts = []
+    written_schema = {}
     for name in schemas.TABLE_NAMES:
         raw = t.table(name)
         marked = quality.accept_rows(name, raw, accepted, quality.hot_reference_keys(name, raw))
-        good_path = write_table(marked.filter(F.col("_rule").isNull()).drop("_rule"),
-                                f"{out}/accepted/{name}")
-        write_table(marked.filter(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule"),
-                    f"{out}/quarantine/{name}")
-        accepted[name] = t.spark.read.parquet(good_path)
-        counts.append((name, f"{out}/accepted/{name}", f"{out}/quarantine/{name}"))
-    parts = []
-    for n, a, q in counts:
-        parts.append(t.spark.read.parquet(a).select(
-            F.lit(n).alias("table_name"), F.lit(1).alias("_a"), F.lit(0).alias("_r")))
-        parts.append(t.spark.read.parquet(q).select(
-            F.lit(n).alias("table_name"), F.lit(0).alias("_a"), F.lit(1).alias("_r")))
-    tallied = (reduce(lambda a, b: a.unionByName(b), parts).groupBy("table_name")
-               .agg(F.sum("_a").cast("long").alias("accepted"),
-                    F.sum("_r").cast("long").alias("rejected")))
-    names = t.spark.createDataFrame([(n,) for n in schemas.TABLE_NAMES], "table_name string")
+        status = F.when(F.col("_rule").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+        written = marked.withColumn("status", status).withColumnRenamed("_rule", "rule")
+        written.write.partitionBy("status").parquet(f"{out}/{name}")
+        written_schema[name] = written.schema
+        good = f"{out}/{name}/status=accepted"
+        accepted[name] = (spark.read.schema(schemas.SCHEMAS[name]).parquet(good)
+                          if _path_exists(spark, good)
+                          else spark.createDataFrame([], schemas.SCHEMAS[name]))
+    tallies = [spark.read.schema(written_schema[name]).parquet(f"{out}/{name}")
+               .groupBy("status").count()
+               .select(F.lit(name).alias("table_name"), "status", "count")
+               for name in schemas.TABLE_NAMES]
+    tallied = (reduce(lambda a, b: a.unionByName(b), tallies).groupBy("table_name")
+               .agg(F.sum(F.when(F.col("status") == "accepted", F.col("count")).otherwise(0))
+                    .cast("long").alias("accepted"),
+                    F.sum(F.when(F.col("status") == "rejected", F.col("count")).otherwise(0))
+                    .cast("long").alias("rejected")))
+    names = spark.createDataFrame([(n,) for n in schemas.TABLE_NAMES], "table_name string")
     return (names.join(tallied, "table_name", "left")
             .fillna(0, subset=["accepted", "rejected"]))
 

@@ -100,9 +100,9 @@ def test_load_with_constraints(spark, tmp_path):
     # photo_tags: tag 1 ("Sun") lost to the timed "sun", tag 4 never existed.
     assert out["photo_tags"] == (0, 3)
     assert out["user_interactions"] == (1, 1)
-    users = spark.read.parquet(str(tmp_path / "accepted" / "users")).collect()
+    users = spark.read.parquet(str(tmp_path / "users" / "status=accepted")).collect()
     assert sorted((r.id, r.username) for r in users) == [(1, "a2"), (3, "c")]
-    rules = {r.rule for r in spark.read.parquet(str(tmp_path / "quarantine" / "photos")).collect()}
+    rules = {r.rule for r in spark.read.parquet(str(tmp_path / "photos" / "status=rejected")).collect()}
     assert rules == {"foreign_key"}
 
 
