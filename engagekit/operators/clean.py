@@ -83,14 +83,20 @@ def likes_with_owner(t: SocialTables) -> DataFrame:
 def comment_rows(t: SocialTables, *, with_text: bool = False) -> DataFrame:
     """One row per comment id written by an existing user.
 
-    Rows sharing an id are exact copies, so a distinct over the kept columns
-    is a distinct over ids; it runs on the user-id partitioning of the semi
-    join without another shuffle.
+    Rows sharing an id are exact copies, so grouping by (user_id, id,
+    photo_id) is a distinct over ids; it runs on the user-id partitioning of
+    the semi join without another shuffle, and the carried columns are
+    dropped from the scan when a plan does not use them.
     """
-    cols = ["id", "user_id", "photo_id", "created_at"] + (["comment_text"] if with_text else [])
-    return t.derived(f"comment_rows:{with_text}",
-                     lambda: t.comments.select(*cols)
-                     .join(user_keys(t), "user_id", "left_semi").distinct())
+    def build() -> DataFrame:
+        carried = [F.min("created_at").alias("created_at")]
+        if with_text:
+            carried.append(F.min("comment_text").alias("comment_text"))
+        return (t.comments.join(user_keys(t), "user_id", "left_semi")
+                .groupBy("user_id", "id", "photo_id").agg(*carried)
+                .select("id", "user_id", "photo_id", "created_at",
+                        *(["comment_text"] if with_text else [])))
+    return t.derived(f"comment_rows:{with_text}", build)
 
 
 def valid_comments(t: SocialTables, *, with_text: bool = False) -> DataFrame:
