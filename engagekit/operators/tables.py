@@ -13,6 +13,26 @@ from pyspark.sql import functions as F
 from engagekit.session import ensure_checkpoint_dir
 
 
+def insert_rows(target: DataFrame, rows: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """``INSERT INTO target (columns of rows) VALUES ...`` as a union by name.
+
+    Columns of ``target`` that ``rows`` omit take their value from
+    ``defaults`` (one value for the whole insert, like a column default) or
+    null; every column is cast to the target's type.
+    """
+    defaults = defaults or {}
+    unknown = set(rows.columns) - set(target.columns)
+    if unknown:
+        raise ValueError(f"columns not in the target: {sorted(unknown)}")
+    cols = []
+    for field in target.schema.fields:
+        if field.name in rows.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return target.unionByName(rows.select(*cols))
+
+
 def append_new_rows(target: DataFrame, batch: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
     """Append ``batch`` rows whose key is new; return (combined, rejected).
 

@@ -82,7 +82,8 @@ def avg_engagement_per_post_corrected(t: SocialTables) -> DataFrame:
 @dataset_job
 def users_never_liked(t: SocialTables) -> DataFrame:
     """Users with no like of an existing photo."""
-    likers = clean.valid_likes(t).select("user_id")
+    # One row per liker, partially aggregated before the anti-join's shuffle.
+    likers = clean.valid_likes(t).select("user_id").distinct()
     return (t.users.select("id", "username")
             .join(likers, F.col("id") == F.col("user_id"), "left_anti"))
 

@@ -80,12 +80,14 @@ def inactivity_segments(t: SocialTables, as_of="2025-01-01", days: int = 90) ->
 
 @dataset_job
 def user_segments(t: SocialTables, as_of="2025-01-01",
-                  thresholds: SegmentThresholds = SegmentThresholds()) -> DataFrame:
+                  thresholds: SegmentThresholds = SegmentThresholds(),
+                  k: int | None = None) -> DataFrame:
     """As written: labels from join-multiplied engagement.
 
     received = sum over own photos of l g(c) + c g(l); given counts only for
-    users who never posted: Lg g(Cg) + Cg g(Lg), else 0. The original's
-    unordered LIMIT is dropped: one row per user.
+    users who never posted: Lg g(Cg) + Cg g(Lg), else 0. The original ends
+    with an unordered LIMIT; by default every user is returned, and ``k``
+    keeps the k lowest user ids, a repeatable stand-in for that limit.
     """
     s = user_stats(t, ["posts", "likes_given", "comments_given"], keep=["username", "created_at"])
     s = s.join(_received_multiplied(t), "user_id", "left")
@@ -97,6 +99,8 @@ def user_segments(t: SocialTables, as_of="2025-01-01",
     year_ago = _minus_months(_date(as_of), 12)
     dormant = ((F.col("posts_made") == 0) & (F.col("engagement_given") == 0)
                & (F.col("created_at") < F.lit(year_ago)))
+    if k is not None:
+        s = s.orderBy("user_id").limit(k)
     return s.select("username", "posts_made", "engagement_received", "engagement_given",
                     _label(F.col("posts_made"), F.col("engagement_received"),
                            F.col("engagement_given"), F.coalesce(dormant, F.lit(False)),

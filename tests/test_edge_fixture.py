@@ -140,3 +140,8 @@ def test_creator_overview(t):
     assert rows == [("ann", 7, 7, 6), ("bob", 1, 0, 0)]
     rows = [tuple(r) for r in creators.creator_overview_corrected(t).collect()]
     assert rows == [("ann", 2, 3, 3), ("bob", 1, 0, 0)]
+
+
+def test_user_segments_limit_keeps_lowest_ids(t):
+    rows = [r.username for r in segments.user_segments(t, k=2).collect()]
+    assert rows == ["ann", "bob"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from engagekit import schemas
 from engagekit.operators import quality
-from engagekit.operators.tables import append_new_rows, fill_default
+from engagekit.operators.tables import append_new_rows, fill_default, insert_rows
 from engagekit.plans import campaigns, maintenance
 from engagekit.sources.dataset import SocialTables, conform, read_table
 from engagekit.sources.writer import read_current, replace_table
@@ -138,3 +138,12 @@ def test_build_stats_tables_are_written(spark, sf0001, tmp_path):
     out = maintenance.build_tag_stats(t, out_path=str(tmp_path / "tag_stats"))
     assert out.count() == spark.read.parquet(str(tmp_path / "tag_stats")).count() > 0
     assert out.agg(F.count_distinct("tag_id")).collect()[0][0] == out.count()
+
+
+def test_insert_rows_with_a_column_list(spark):
+    target = spark.createDataFrame([(1, "a", dt.datetime(2020, 1, 1))], schemas.USERS)
+    rows = spark.createDataFrame([(2, "b")], "id int, username string")
+    out = insert_rows(target, rows, {"created_at": dt.datetime(2025, 1, 1)})
+    assert out.schema.simpleString() == target.schema.simpleString()
+    assert sorted(map(tuple, out.collect())) == [(1, "a", dt.datetime(2020, 1, 1)),
+                                                 (2, "b", dt.datetime(2025, 1, 1))]
