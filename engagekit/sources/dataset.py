@@ -65,9 +65,42 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     return df.select(*cols)
 
 
+# Stored schema of a Parquet file, keyed by (path, length, modification time):
+# a rewritten file gets a new key, so a cached schema is never stale.
+_FILE_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _file_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        status = fs.getFileStatus(jpath)
+    except Exception:  # missing path: let the reader raise its own error
+        return None
+    if status.isDirectory():
+        return None
+    return (path, status.getLen(), status.getModificationTime())
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet at ``path`` with its stored schema.
+
+    For a single file the schema inferred once is reused while the file is
+    unchanged, which saves a schema-inference job per table and query.
+    """
+    key = _file_key(spark, path)
+    if key is not None and key in _FILE_SCHEMAS:
+        return spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        _FILE_SCHEMAS[key] = df.schema
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table and conform it to its declared schema."""
-    return conform(spark.read.parquet(table_path(root, name)), schemas.SCHEMAS[name], name)
+    return conform(read_stored(spark, table_path(root, name)), schemas.SCHEMAS[name], name)
 
 
 class SocialTables:
