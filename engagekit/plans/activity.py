@@ -1,6 +1,6 @@
 """User activity, follow graph and engagement ranks.
 
-As-written readings reproduce the original SQL, including its slips (the
+As-written readings reproduce the service's legacy SQL reports, including their slips (the
 month filter that keeps every timed row, the tag-id join); ``*_corrected``
 functions answer the question the SQL meant to ask.
 """

@@ -77,7 +77,7 @@ def _posting_slot(df: DataFrame) -> DataFrame:
 def posting_time_engagement(t: SocialTables) -> DataFrame:
     """As written: photos with likes and comments by hour and weekday of posting.
 
-    The "likes" column repeats the photo count, as the original query does.
+    The "likes" column repeats the photo count, as the legacy report does.
     """
     ps = photo_stats(t, ["likes", "comments"]).filter((F.col("likes") > 0) & (F.col("comments") > 0))
     return (_posting_slot(ps).groupBy("post_hour", "post_day")

@@ -71,7 +71,7 @@ ORDER BY engagement_rate DESC, total_followers DESC, user_id
 LIMIT 10
 """)
 
-# The multiplying join itself, materialised, as the original query runs it.
+# The multiplying join itself, materialised, as the legacy report runs it.
 CREATOR_OVERVIEW = reference("""
 , joined AS (
   SELECT p.user_id, p.id AS photo_id, l.user_id AS liker, c.id AS comment_id

@@ -66,7 +66,7 @@ def _received_multiplied(t: SocialTables) -> DataFrame:
 def inactivity_segments(t: SocialTables, as_of="2025-01-01", days: int = 90) -> DataFrame:
     """Users per segment by time of last post: inactive creator, never posted, active.
 
-    Posters whose photos all lack a time count as active, as in the original.
+    Posters whose photos all lack a time count as active, as in the legacy report.
     """
     cutoff = _date(as_of) - dt.timedelta(days=days)
     s = user_stats(t, ["posts", "last_post_at"])
@@ -85,7 +85,7 @@ def user_segments(t: SocialTables, as_of="2025-01-01",
     """As written: labels from join-multiplied engagement.
 
     received = sum over own photos of l g(c) + c g(l); given counts only for
-    users who never posted: Lg g(Cg) + Cg g(Lg), else 0. The original ends
+    users who never posted: Lg g(Cg) + Cg g(Lg), else 0. The legacy report ends
     with an unordered LIMIT; by default every user is returned, and ``k``
     keeps the k lowest user ids, a repeatable stand-in for that limit.
     """

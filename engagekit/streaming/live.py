@@ -11,10 +11,11 @@ like pair and comment id once however often or late it arrives.
   id; the current table is the latest row per photo. Replaying a batch
   after a failure rewrites the same update set, so nothing is counted twice.
 * ``start_hourly_engagement``: a like counts in the hour of its *earliest*
-  timed copy, and an earlier copy may arrive after a later one. A small
-  state per like pair or comment id (``applyInPandasWithState``) keeps the
-  earliest time seen and emits +1 for a new key, or -1/+1 when the key moves
-  to an earlier hour. The hourly table is the sum of those changes. Event
+  timed copy, and an earlier copy may arrive after a later one. A streaming
+  aggregation keyed by like pair or comment id keeps the earliest time seen
+  (JVM state store, no Python); each micro-batch writes the keys whose
+  state it touched, with their earliest time so far, as one update set. The
+  hourly counts are one aggregation over the latest time of each key. Event
   time carries a 30-day watermark; key state is kept without timeout, since
   a repeated like may come any time later and must still count once.
 
@@ -28,11 +29,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from engagekit import schemas
 from engagekit.session import new_work_dir
-from engagekit.streaming.state import CHANGE_SCHEMA, STATE_SCHEMA, earliest_hour
 from engagekit.sources.dataset import read_table, table_path
 
 LATENESS = "30 days"
@@ -119,25 +118,31 @@ def read_photo_engagement(spark: SparkSession, table_root: str) -> DataFrame:
 
 def start_hourly_engagement(events: DataFrame, table_root: str, checkpoint: str,
                             available_now: bool = True, lateness: str = LATENESS) -> StreamingQuery:
-    """Maintain hourly like and comment counts by event time at ``table_root``."""
+    """Maintain the earliest time of every like pair and comment id at ``table_root``."""
     timed = (events.filter(F.col("created_at").isNotNull())
              .withColumn("event_time", F.col("created_at").cast("timestamp"))
-             .withWatermark("event_time", lateness)
-             .select("kind", "photo_id", "member", "event_time"))
-    changes = timed.groupBy("kind", "photo_id", "member").applyInPandasWithState(
-        earliest_hour, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return _start(changes, "append", f"{table_root}/changes", checkpoint, available_now,
+             .withWatermark("event_time", lateness))
+    earliest = timed.groupBy("kind", "photo_id", "member").agg(
+        F.min("created_at").alias("first_at"))
+    return _start(earliest, "update", f"{table_root}/keys", checkpoint, available_now,
                   f"hourly_engagement_{os.path.basename(table_root)}")
 
 
 def read_hourly_engagement(spark: SparkSession, table_root: str) -> DataFrame:
-    """window_start, likes, comments for every hour with at least one event."""
-    changes = _read_sets(spark, f"{table_root}/changes", CHANGE_SCHEMA + ", batch_id long")
-    hourly = changes.groupBy("window_start").agg(
-        F.sum(F.when(F.col("kind") == "like", F.col("delta")).otherwise(0)).alias("likes"),
-        F.sum(F.when(F.col("kind") == "comment", F.col("delta")).otherwise(0)).alias("comments"))
-    return hourly.filter((F.col("likes") > 0) | (F.col("comments") > 0)).select(
-        "window_start", F.col("likes").cast("long"), F.col("comments").cast("long"))
+    """window_start, likes, comments for every hour with at least one event.
+
+    Each key's earliest time can only move earlier, so its current value is
+    the minimum over its update sets.
+    """
+    keys = _read_sets(spark, f"{table_root}/keys",
+                      "kind string, photo_id long, member long, first_at timestamp_ntz, "
+                      "batch_id long")
+    current = keys.groupBy("kind", "photo_id", "member").agg(F.min("first_at").alias("first_at"))
+    hourly = current.groupBy(F.date_trunc("hour", "first_at").cast("timestamp_ntz")
+                             .alias("window_start")).agg(
+        F.count_if(F.col("kind") == "like").alias("likes"),
+        F.count_if(F.col("kind") == "comment").alias("comments"))
+    return hourly.select("window_start", "likes", "comments")
 
 
 def _read_sets(spark: SparkSession, folder: str, schema: str) -> DataFrame:

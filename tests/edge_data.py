@@ -2,7 +2,7 @@
 
 Users 1 and 3 hold the same handle in different case; user 4 is an old
 account that never acted; user 5 is new. Photo 10 carries likes, comments
-and two tags, so the multiplying joins of the original queries inflate its
+and two tags, so the multiplying joins of the as-written readings inflate its
 counts. The odd rows - a repeated like, a replayed comment, a like of a
 deleted photo, a follow from a missing user and a tag id with no tag -
 must all be ignored.

@@ -17,7 +17,7 @@ def _write(df, path):
 
 @pytest.fixture
 def arriving(spark, sf0001, tmp_path):
-    """A folder whose likes and comments arrive in two rounds, out of order."""
+    """A folder whose likes and comments arrive in two waves, out of order."""
     src = tmp_path / "src"
     for name in ("users", "photos"):
         _write(read_table(spark, sf0001, name), str(src / f"{name}.parquet"))
@@ -28,26 +28,26 @@ def arriving(spark, sf0001, tmp_path):
     early = spark.createDataFrame([(first.user_id, first.photo_id, dt.datetime(2016, 5, 1, 0, 0, 1))],
                                   schemas.LIKES)
 
-    def round_one():
+    def first_wave():
         _write(likes.filter("_h = 2").drop("_h"), str(src / "likes" / "a"))
         _write(likes.filter("_h = 1").drop("_h"), str(src / "likes" / "b"))
         _write(comments.filter("_h = 1").drop("_h"), str(src / "comments" / "a"))
 
-    def round_two():
+    def second_wave():
         _write(likes.filter("_h = 0").drop("_h"), str(src / "likes" / "c"))
         _write(likes.filter("_h = 1").drop("_h"), str(src / "likes" / "d"))  # replayed export
         _write(early, str(src / "likes" / "e"))
         _write(comments.filter("_h = 0").drop("_h"), str(src / "comments" / "b"))
 
-    return str(src), round_one, round_two, (first.user_id, first.photo_id)
+    return str(src), first_wave, second_wave, (first.user_id, first.photo_id)
 
 
 def test_photo_engagement_resumes_without_double_counting(spark, sf0001, tmp_path, arriving):
-    src, round_one, round_two, _ = arriving
+    src, first_wave, second_wave, _ = arriving
     work = str(tmp_path / "work")
-    round_one()
+    first_wave()
     live.live_photo_engagement(spark, src, work_dir=work, max_files_per_trigger=1).count()
-    round_two()
+    second_wave()
     got = live.live_photo_engagement(spark, src, work_dir=work, max_files_per_trigger=1)
     want = (photo_stats(SocialTables(spark, sf0001), ["likes", "comments"])
             .filter("likes > 0 OR comments > 0").select("photo_id", "likes", "comments"))
@@ -55,11 +55,11 @@ def test_photo_engagement_resumes_without_double_counting(spark, sf0001, tmp_pat
 
 
 def test_hourly_engagement_moves_a_like_to_its_earliest_hour(spark, sf0001, tmp_path, arriving):
-    src, round_one, round_two, pair = arriving
+    src, first_wave, second_wave, pair = arriving
     work = str(tmp_path / "work")
-    round_one()
+    first_wave()
     live.live_hourly_engagement(spark, src, work_dir=work, max_files_per_trigger=2).count()
-    round_two()
+    second_wave()
     got = {r.window_start: (r.likes, r.comments)
            for r in live.live_hourly_engagement(spark, src, work_dir=work,
                                                 max_files_per_trigger=2).collect()}

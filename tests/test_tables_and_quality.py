@@ -32,7 +32,7 @@ def test_missing_table_is_an_error(spark, tmp_path):
 
 
 def test_campaign_figures(spark):
-    # The four sample campaigns of the original analysis, with their published ratios.
+    # Four sample campaigns, made up for the test, with their known ratios.
     rows = [("BCH-RETARGET", "Retarget", "Static", 15000, 270, 23, "135.00", "800.00"),
             ("FOODIE-AFF", "Affinity", "Video", 22000, 440, 31, "286.00", "1100.00"),
             ("GENERAL-FEED", "General", "Carousel", 100000, 300, 15, "330.00", "450.00"),
