@@ -164,3 +164,37 @@ SELECT hr AS hour, likes, comments,
        CAST(likes + comments AS DOUBLE) / CAST(SUM(likes + comments) OVER () AS DOUBLE) AS share
 FROM per
 """)
+
+RECOGNITION_TIERS = reference("""
+, creators AS (
+  SELECT user_id, username, CAST(lr + cr AS BIGINT) AS received FROM v_user_stats WHERE p > 0),
+ranked AS (
+  SELECT *, CAST(RANK() OVER (ORDER BY received DESC) AS INTEGER) AS engagement_rank,
+         COUNT(*) OVER () AS n
+  FROM creators)
+SELECT user_id, username, received, engagement_rank,
+       CAST(engagement_rank - 1 AS DOUBLE) / CAST(n AS DOUBLE) AS percentile,
+       CASE WHEN CAST(engagement_rank - 1 AS DOUBLE) / CAST(n AS DOUBLE) < 0.10 THEN 'gold'
+            WHEN CAST(engagement_rank - 1 AS DOUBLE) / CAST(n AS DOUBLE) < 0.25 THEN 'silver'
+            WHEN CAST(engagement_rank - 1 AS DOUBLE) / CAST(n AS DOUBLE) < 0.50 THEN 'bronze'
+            ELSE 'rising' END AS tier
+FROM ranked
+""")
+
+ENGAGEMENT_SPIKES = reference("""
+, daily AS (
+  SELECT day, COUNT(*) FILTER (WHERE kind = 'l') AS likes, COUNT(*) FILTER (WHERE kind = 'c') AS comments
+  FROM (SELECT CAST(created_at AS DATE) AS day, 'l' AS kind FROM v_likes WHERE created_at IS NOT NULL
+        UNION ALL
+        SELECT CAST(created_at AS DATE), 'c' FROM v_comments WHERE created_at IS NOT NULL) e
+  GROUP BY day),
+with_mean AS (
+  SELECT day, likes, comments, likes + comments AS events,
+         CAST(COALESCE(SUM(likes + comments) OVER (
+           ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING), 0)
+           AS DOUBLE) / 7.0 AS trailing_mean
+  FROM daily)
+SELECT day, likes, comments, events, trailing_mean, events / trailing_mean AS lift
+FROM with_mean
+WHERE events >= 10 AND trailing_mean > 0 AND events > 2.0 * trailing_mean
+""")

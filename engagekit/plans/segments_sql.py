@@ -78,3 +78,18 @@ SELECT username, p AS Content_Volume, CAST(lr + cr AS DOUBLE) / CAST(p AS DOUBLE
 FROM v_user_stats WHERE p > 0
 ORDER BY Ambassador_Score DESC, user_id LIMIT 10
 """)
+
+AMBASSADOR_SCORE_WEIGHTED = reference("""
+, creators AS (
+  SELECT user_id, username, p AS volume, CAST(lr + cr AS BIGINT) AS engagement,
+         lg + cg AS participation
+  FROM v_user_stats WHERE p > 0),
+top AS (SELECT MAX(engagement) AS e, MAX(participation) AS g, MAX(volume) AS v FROM creators)
+SELECT c.user_id, c.username, c.volume, c.engagement, c.participation,
+       CAST(0.4 AS DOUBLE) * COALESCE(CAST(c.engagement AS DOUBLE) / NULLIF(CAST(top.e AS DOUBLE), 0), 0.0)
+       + CAST(0.3 AS DOUBLE) * COALESCE(CAST(c.participation AS DOUBLE) / NULLIF(CAST(top.g AS DOUBLE), 0), 0.0)
+       + CAST(0.3 AS DOUBLE) * COALESCE(CAST(c.volume AS DOUBLE) / NULLIF(CAST(top.v AS DOUBLE), 0), 0.0)
+         AS ambassador_score
+FROM creators c, top
+ORDER BY ambassador_score DESC, c.user_id LIMIT 10
+""")

@@ -145,3 +145,25 @@ def test_creator_overview(t):
 def test_user_segments_limit_keeps_lowest_ids(t):
     rows = [r.username for r in segments.user_segments(t, k=2).collect()]
     assert rows == ["ann", "bob"]
+
+
+def test_viral_photo_multiplied_counts_in_closed_form(spark):
+    """A photo with 300 likers, 200 comments and 3 tags (made up for the test)."""
+    from engagekit import schemas
+    from engagekit.sources.dataset import SocialTables
+    users = [(i, f"u{i}", None) for i in range(1, 302)]
+    frames = {
+        "users": spark.createDataFrame(users, schemas.USERS),
+        "photos": spark.createDataFrame([(1, "p/1", 1, None)], schemas.PHOTOS),
+        "likes": spark.createDataFrame([(i, 1, None) for i in range(2, 302)], schemas.LIKES),
+        "comments": spark.createDataFrame([(i, "c", 2 + i % 50, 1, None) for i in range(200)],
+                                          schemas.COMMENTS),
+        "follows": spark.createDataFrame([], schemas.FOLLOWS),
+        "tags": spark.createDataFrame([(t, f"t{t}", None) for t in (1, 2, 3)], schemas.TAGS),
+        "photo_tags": spark.createDataFrame([(1, 1), (1, 2), (1, 3)], schemas.PHOTO_TAGS),
+    }
+    t = SocialTables(spark, frames=frames)
+    assert tuple(creators.creator_overview(t).collect()[0]) == ("u1", 60000, 60000, 60000)
+    amb = segments.ambassador_scores(t).collect()[0]
+    assert (amb.Content_Volume, amb.Participation_Score) == (180000, 0)
+    assert amb.Ambassador_Score == (3 * 360000 + 180000) / 10

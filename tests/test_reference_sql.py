@@ -54,6 +54,9 @@ CASES = [
     (creators.decline_alerts, creators_sql.DECLINE_ALERTS),
     (creators.mutual_follow_engagement, creators_sql.MUTUAL_FOLLOW_ENGAGEMENT),
     (creators.engagement_by_hour, creators_sql.ENGAGEMENT_BY_HOUR),
+    (creators.recognition_tiers, creators_sql.RECOGNITION_TIERS),
+    (creators.engagement_spikes, creators_sql.ENGAGEMENT_SPIKES),
+    (segments.ambassador_score_weighted, segments_sql.AMBASSADOR_SCORE_WEIGHTED),
     (segments.inactivity_segments, segments_sql.INACTIVITY_SEGMENTS),
     (segments.user_segments, segments_sql.USER_SEGMENTS),
     (segments.user_segments_corrected, segments_sql.USER_SEGMENTS_CORRECTED),
