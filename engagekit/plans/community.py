@@ -64,9 +64,11 @@ def churn_risk(t: SocialTables, as_of="2025-01-01", active_days: int = 90,
 POSITIVE_WORDS = ("love", "loved", "lovely", "nice", "great", "wow", "perfect", "amazing",
                   "beautiful", "awesome", "cool", "cute", "best", "happy", "good", "stunning",
                   "fantastic", "excellent", "gorgeous", "incredible", "yummy", "delicious",
-                  "❤", "❤️", "😍", "🔥", "👍", "✨", "😊")
+                  "bonito", "bonita", "belle", "beau", "schön", "toll", "красиво",
+                  "❤", "❤️", "😍", "🔥", "👍", "👏", "✨", "😊")
 NEGATIVE_WORDS = ("bad", "ugly", "hate", "boring", "worst", "awful", "terrible", "sad", "meh",
-                  "gross", "fake", "poor", "disappointing", "horrible", "👎", "😡", "😢")
+                  "gross", "fake", "poor", "disappointing", "horrible", "feo", "nul", "hässlich",
+                  "👎", "😡", "😢")
 
 TOKEN_PATTERN = r"[\s.,;:!?()\[\]{}\"#@]+"
 
