@@ -46,9 +46,14 @@ def campaign_kpis_brief(t: SocialTables) -> DataFrame:
 
 @dataset_job
 def campaigns_to_pause(t: SocialTables, min_roas: float = 1.5) -> DataFrame:
-    """Campaigns with ROAS below ``min_roas`` and CPA above the mean CPA of campaigns."""
+    """Campaigns with ROAS below ``min_roas`` and CPA above the mean CPA of campaigns.
+
+    The mean adds the CPAs as exact decimals (18 places), so it does not
+    depend on the order in which partitions are summed.
+    """
     r = campaign_ratios(t.ad_campaigns, by=("campaign_id",))
-    avg_cpa = r.agg(F.avg("CPA")).scalar()
+    avg_cpa = r.agg(ratio(F.sum(F.col("CPA").cast("decimal(38,18)")),
+                          F.count("CPA"))).scalar()
     return (r.withColumn("avg_cpa", avg_cpa)
             .filter((F.col("ROAS") < F.lit(min_roas)) & (F.col("CPA") > F.col("avg_cpa")))
             .select("campaign_id", "ROAS", "CPA", "avg_cpa"))

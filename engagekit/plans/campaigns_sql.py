@@ -31,7 +31,8 @@ WITH s AS (SELECT campaign_id, {_SUMS} FROM ad_campaigns GROUP BY 1),
 r AS (SELECT campaign_id,
              CAST(spend AS DOUBLE) / NULLIF(CAST(conv AS DOUBLE), 0) AS CPA,
              CAST(revenue AS DOUBLE) / NULLIF(CAST(spend AS DOUBLE), 0) AS ROAS FROM s),
-a AS (SELECT AVG(CPA) AS avg_cpa FROM r)
+a AS (SELECT CAST(SUM(CAST(CPA AS DECIMAL(38, 18))) AS DOUBLE) / CAST(COUNT(CPA) AS DOUBLE)
+      AS avg_cpa FROM r)
 SELECT r.campaign_id, r.ROAS, r.CPA, a.avg_cpa FROM r, a
 WHERE r.ROAS < 1.5 AND r.CPA > a.avg_cpa
 """
