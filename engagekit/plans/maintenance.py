@@ -130,6 +130,19 @@ def rename_engagement_type(t: SocialTables, old: str = "Like", new: str = "Heart
     return rename_values(t.user_interactions, "Engagement_Type", old, new)
 
 
+def rename_engagement_type_in_place(spark, table_root: str, old: str = "Like",
+                                    new: str = "Heart") -> str:
+    """Rewrite the interaction log kept at ``table_root`` and swap it in atomically.
+
+    ``table_root`` holds versions written by ``sources.writer.replace_table``;
+    readers see the old rows or the new ones, never a mix. Returns the new
+    version's path.
+    """
+    from engagekit.sources.writer import read_current, replace_table
+    current = read_current(spark, table_root)
+    return replace_table(rename_values(current, "Engagement_Type", old, new), table_root)
+
+
 def _written(df: DataFrame, job: str, out_path: str | None) -> DataFrame:
     path = out_path or new_work_dir(df.sparkSession, job)
     write_table(df, path)

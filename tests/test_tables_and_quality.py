@@ -126,8 +126,7 @@ def test_replace_table_is_atomic_swap(spark, tmp_path):
     root = str(tmp_path / "user_interactions")
     t = SocialTables(spark, frames=_frames(spark))
     replace_table(t.user_interactions, root)
-    first = read_current(spark, root)
-    replace_table(maintenance.rename_values(first, "Engagement_Type", "Like", "Heart"), root)
+    maintenance.rename_engagement_type_in_place(spark, root)
     now = read_current(spark, root)
     assert sorted(r.Engagement_Type for r in now.collect()) == ["Heart", "L" * 60]
     assert len([p for p in os.listdir(root) if p.startswith("v-")]) == 2
