@@ -7,6 +7,7 @@ return a DataFrame read back from what they wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -60,6 +61,18 @@ def column_violations(t: SocialTables) -> DataFrame:
     return quality.column_violations(_frames(t))
 
 
+def _load_levels() -> list[list[str]]:
+    """Tables grouped so that each group's parents are in earlier groups."""
+    parents = {name: {p for tbl, _, p in schemas.FOREIGN_KEYS if tbl == name and p != name}
+               for name in schemas.TABLE_NAMES}
+    levels, done = [], set()
+    while len(done) < len(parents):
+        level = [n for n in schemas.TABLE_NAMES if n not in done and parents[n] <= done]
+        levels.append(level)
+        done.update(level)
+    return levels
+
+
 def _path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -80,8 +93,9 @@ def load_with_constraints(t: SocialTables, out_dir: str | None = None) -> DataFr
     spark = t.spark
     out = out_dir or new_work_dir(spark, "load_with_constraints")
     accepted: dict[str, DataFrame] = {}
-    written_schema = {}
-    for name in schemas.TABLE_NAMES:
+    written_schema: dict[str, object] = {}
+
+    def load(name: str) -> None:
         raw = t.table(name)
         marked = quality.accept_rows(name, raw, accepted, quality.hot_reference_keys(name, raw))
         status = F.when(F.col("_rule").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
@@ -92,6 +106,11 @@ def load_with_constraints(t: SocialTables, out_dir: str | None = None) -> DataFr
         accepted[name] = (spark.read.schema(schemas.SCHEMAS[name]).parquet(good)
                           if _path_exists(spark, good)
                           else spark.createDataFrame([], schemas.SCHEMAS[name]))
+
+    # Tables whose parents are all accepted load together, as concurrent jobs.
+    for level in _load_levels():
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            list(pool.map(load, level))
     tallies = [spark.read.schema(written_schema[name]).parquet(f"{out}/{name}")
                .groupBy("status").count()
                .select(F.lit(name).alias("table_name"), "status", "count")
