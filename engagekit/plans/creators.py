@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from engagekit.functions import at_least_one, ratio
 from engagekit.operators import clean
 from engagekit.operators.rank import rank_desc, top_share
-from engagekit.operators.skew import split_join
 from engagekit.operators.stats import photo_stats, user_stats
 from engagekit.sources.dataset import SocialTables, dataset_job
 
