@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from engagekit import schemas
+from engagekit.operators.skew import find_hot_keys, split_join
 from engagekit.session import new_work_dir
 from engagekit.sources.dataset import read_table, table_path
 
@@ -61,17 +62,21 @@ def read_stream(spark: SparkSession, path: str, name: str,
 
 
 def engagement_events(likes: DataFrame, comments: DataFrame, users: DataFrame,
-                      photos: DataFrame) -> DataFrame:
+                      photos: DataFrame, hot_photos: list | None = None) -> DataFrame:
     """(kind, photo_id, member, created_at) for likes and comments naming existing rows.
 
     ``member`` is the liker for a like and the comment id for a comment, so
     (kind, photo_id, member) identifies one like pair or one comment.
+    ``hot_photos`` (e.g. the hot keys of the stored likes) take the hot-key
+    split in the stream-static join, so the viral photo's rows of a
+    micro-batch do not all meet in one task.
     """
     user_ids = users.select(F.col("id").alias("user_id"))
     photo_ids = photos.join(user_ids, "user_id", "left_semi").select(F.col("id").alias("photo_id"))
 
     def valid(df: DataFrame) -> DataFrame:
-        return df.join(user_ids, "user_id", "left_semi").join(photo_ids, "photo_id", "left_semi")
+        return split_join(df.join(user_ids, "user_id", "left_semi"), photo_ids, "photo_id",
+                          "left_semi", list(hot_photos or []))
 
     like_events = valid(likes).select(F.lit("like").alias("kind"), "photo_id",
                                       F.col("user_id").alias("member"), "created_at")
@@ -160,8 +165,10 @@ def _events_from_folder(spark: SparkSession, data_dir: str,
     likes = read_stream(spark, stream_path(data_dir, "likes"), "likes", max_files_per_trigger)
     comments = read_stream(spark, stream_path(data_dir, "comments"), "comments",
                            max_files_per_trigger)
+    stored_likes = read_table(spark, data_dir, "likes")
     return engagement_events(likes, comments, read_table(spark, data_dir, "users"),
-                             read_table(spark, data_dir, "photos"))
+                             read_table(spark, data_dir, "photos"),
+                             find_hot_keys(stored_likes, "photo_id"))
 
 
 def live_photo_engagement(spark: SparkSession, data_dir: str, work_dir: str | None = None,

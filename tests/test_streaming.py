@@ -76,3 +76,15 @@ def test_hourly_engagement_moves_a_like_to_its_earliest_hour(spark, sf0001, tmp_
     want = {h: (want_l.get(h, 0), want_c.get(h, 0)) for h in set(want_l) | set(want_c)}
     assert got == want
     assert got[dt.datetime(2016, 5, 1, 0, 0)][0] >= 1
+
+
+def test_photo_engagement_with_hot_photo_split(spark, sf0001, tmp_path):
+    spark.conf.set("engagekit.skew.hotKeyRows", "50")
+    try:
+        got = live.live_photo_engagement(spark, sf0001, work_dir=str(tmp_path / "w"))
+        rows = sorted(map(tuple, got.collect()))
+    finally:
+        spark.conf.unset("engagekit.skew.hotKeyRows")
+    want = (photo_stats(SocialTables(spark, sf0001), ["likes", "comments"])
+            .filter("likes > 0 OR comments > 0").select("photo_id", "likes", "comments"))
+    assert rows == sorted(map(tuple, want.collect()))
