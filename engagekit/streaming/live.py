@@ -165,10 +165,13 @@ def _events_from_folder(spark: SparkSession, data_dir: str,
     likes = read_stream(spark, stream_path(data_dir, "likes"), "likes", max_files_per_trigger)
     comments = read_stream(spark, stream_path(data_dir, "comments"), "comments",
                            max_files_per_trigger)
-    stored_likes = read_table(spark, data_dir, "likes")
+    # Likes already landed, read as the stream reads them, show the hot photos.
+    landed_likes = (spark.read.schema(schemas.SCHEMAS["likes"])
+                    .option("recursiveFileLookup", "true")
+                    .parquet(stream_path(data_dir, "likes")))
     return engagement_events(likes, comments, read_table(spark, data_dir, "users"),
                              read_table(spark, data_dir, "photos"),
-                             find_hot_keys(stored_likes, "photo_id"))
+                             find_hot_keys(landed_likes, "photo_id"))
 
 
 def live_photo_engagement(spark: SparkSession, data_dir: str, work_dir: str | None = None,
