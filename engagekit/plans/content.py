@@ -177,6 +177,32 @@ def favourite_tags(t: SocialTables) -> DataFrame:
                        (-F.col("_b.neg")).alias("liked_photos"))
 
 
+@dataset_job
+def tag_engagement_by_month(t: SocialTables) -> DataFrame:
+    """Likes and comments received per hashtag per calendar month of the event.
+
+    Shows whether a tag keeps drawing engagement after the month its photos
+    were posted. A like counts in the month of its earliest time; untimed
+    likes and comments count in no month. Events are first counted per
+    (photo, month), partially aggregated before the shuffle, so the viral
+    photo becomes one row per month; only those counts meet the photo's
+    tags, and a photo's rows are bounded by the months the data spans.
+    """
+    likes = clean.like_pairs(t).select("photo_id", "created_at",
+                                       F.lit(1).alias("l"), F.lit(0).alias("c"))
+    comments = clean.comment_rows(t).select("photo_id", "created_at",
+                                            F.lit(0).alias("l"), F.lit(1).alias("c"))
+    per_photo = (likes.unionByName(comments)
+                 .filter(F.col("created_at").isNotNull())
+                 .groupBy("photo_id", F.trunc("created_at", "month").alias("month"))
+                 .agg(F.sum("l").alias("likes"), F.sum("c").alias("comments")))
+    per_tag = (clean.tag_pairs(t).join(per_photo, "photo_id")
+               .groupBy("tag_id", "month")
+               .agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments")))
+    names = t.tags.select(F.col("id").alias("tag_id"), "tag_name")
+    return per_tag.join(names, "tag_id").select("tag_name", "month", "likes", "comments")
+
+
 @dataset_job
 def tag_count_engagement(t: SocialTables) -> DataFrame:
     """Mean likes and comments per photo, by the number of tags on the photo."""

@@ -119,3 +119,15 @@ SELECT t AS tag_count, COUNT(*) AS photos,
        CAST(SUM(c) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS avg_comments
 FROM v_photo_stats GROUP BY t
 """)
+
+TAG_ENGAGEMENT_BY_MONTH = reference("""
+, events AS (
+  SELECT photo_id, CAST(date_trunc('month', created_at) AS DATE) AS month, 1 AS l, 0 AS c
+  FROM v_likes WHERE created_at IS NOT NULL
+  UNION ALL
+  SELECT photo_id, CAST(date_trunc('month', created_at) AS DATE) AS month, 0 AS l, 1 AS c
+  FROM v_comments WHERE created_at IS NOT NULL)
+SELECT t.tag_name, e.month, CAST(SUM(e.l) AS BIGINT) AS likes, CAST(SUM(e.c) AS BIGINT) AS comments
+FROM events e JOIN v_photo_tags pt ON pt.photo_id = e.photo_id JOIN tags t ON t.id = pt.tag_id
+GROUP BY t.tag_name, e.month
+""")

@@ -40,6 +40,7 @@ CASES = [
     (content.related_tags, content_sql.RELATED_TAGS),
     (content.favourite_tags, content_sql.FAVOURITE_TAGS),
     (content.tag_count_engagement, content_sql.TAG_COUNT_ENGAGEMENT),
+    (content.tag_engagement_by_month, content_sql.TAG_ENGAGEMENT_BY_MONTH),
     (creators.top_engaged_creators, creators_sql.TOP_ENGAGED_CREATORS),
     (creators.top_engaged_creators_brief, creators_sql.TOP_ENGAGED_CREATORS_BRIEF),
     (creators.top_engaged_creators_corrected, creators_sql.TOP_ENGAGED_CREATORS_CORRECTED),
