@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit import schemas
+from engagekit.operators.copies import mark_all_but_first
 from engagekit.operators.skew import find_hot_keys, split_join
 
 RULES = ("not_null", "max_length", "int_range", "duplicate_key", "duplicate_name", "foreign_key")
@@ -106,18 +107,13 @@ def _keep_earliest(df: DataFrame, cols, time_col: str | None, rule: str,
                    key_expr: list[Column] | None = None) -> DataFrame:
     """Mark all but the earliest row (nulls last) of each key with ``rule``.
 
-    The window is partitioned by the key, whose groups hold only the copies
-    of one key, so no partition is large. Ties between identical copies are
-    broken by a hash of the whole row, then arbitrarily.
+    Copies are counted before the key's rows meet (``operators.copies``), so
+    a key held by many identical rows costs one row per map task; ties
+    between distinct rows go to the least column values.
     """
     part = key_expr if key_expr is not None else [F.col(c) for c in cols]
-    order = ([F.col("_rule").isNotNull()]
-             + ([F.col(time_col).asc_nulls_last()] if time_col else [])
-             + [F.xxhash64(*[F.col(c) for c in df.columns if c != "_rule"])])
-    w = Window.partitionBy(*part).orderBy(*order)
-    pending = F.col("_rule").isNull()
-    pos = F.when(pending, F.row_number().over(w))
-    return df.withColumn("_rule", F.when(pending & (pos > 1), F.lit(rule)).otherwise(F.col("_rule")))
+    order = [F.col(time_col).asc_nulls_last()] if time_col else []
+    return mark_all_but_first(df, part, order, rule)
 
 
 def accept_rows(table: str, df: DataFrame, parents: dict[str, DataFrame],

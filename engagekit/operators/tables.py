@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.operators.copies import mark_all_but_first
+from engagekit.operators.skew import split_join
 from engagekit.session import ensure_checkpoint_dir
 
 
@@ -39,18 +41,19 @@ def append_new_rows(target: DataFrame, batch: DataFrame, key: list[str]) -> tupl
     A batch row is rejected when its key is already in ``target`` or held by
     another batch row (one copy of each new key is kept; rows sharing a key
     are assumed to be copies). ``target`` is taken after removing exact
-    repeats. Both sides are hash-partitioned on the key once.
+    repeats. Copies within the batch are counted before the rows of a key
+    meet (``operators.copies``), so a key repeated many times in the batch
+    does not land in one task.
     """
     target = target.distinct()
-    existing = target.select(*key).distinct()
-    fresh = batch.join(existing, key, "left_anti")
-    w = Window.partitionBy(*key).orderBy(F.xxhash64(*batch.columns))
-    ranked = fresh.withColumn("_pos", F.row_number().over(w))
-    appended = ranked.filter(F.col("_pos") == 1).drop("_pos")
-    rejected = (batch.join(existing, key, "left_semi")
-                .withColumn("reason", F.lit("key_exists"))
-                .unionByName(ranked.filter(F.col("_pos") > 1).drop("_pos")
-                             .withColumn("reason", F.lit("repeated_in_batch"))))
+    existing = target.select(*key).distinct().withColumn("_exists", F.lit(True))
+    present = (split_join(batch, existing, key[0], "left") if len(key) == 1
+               else batch.join(existing, key, "left"))
+    reason = F.when(F.col("_exists"), F.lit("key_exists")).otherwise(F.lit(None).cast("string"))
+    marked = mark_all_but_first(present.withColumn("reason", reason).drop("_exists"),
+                                [F.col(k) for k in key], [], "repeated_in_batch", "reason")
+    appended = marked.filter(F.col("reason").isNull()).drop("reason")
+    rejected = marked.filter(F.col("reason").isNotNull())
     return target.unionByName(appended.select(*target.columns)), rejected
 
 
