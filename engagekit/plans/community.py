@@ -78,18 +78,19 @@ def comment_sentiment(t: SocialTables) -> DataFrame:
     """Each comment scored by its words: positive, neutral or negative.
 
     Whole texts are lower-cased and split into words (emoji count as words);
-    score = positive words - negative words. The word lists are a fixed,
-    small table joined by broadcast.
+    score = positive words - negative words. The word lists are a small
+    fixed map, so each comment is scored where it is read, by one
+    expression over its word array: no row per word, no join, no shuffle
+    beyond the comment de-duplication.
     """
-    lexicon = t.spark.createDataFrame(
-        [(w, 1) for w in POSITIVE_WORDS] + [(w, -1) for w in NEGATIVE_WORDS],
-        "word string, weight int")
-    comments = clean.valid_comments(t, with_text=True).select("id", "comment_text")
-    words = comments.select("id", F.explode(F.split(F.lower("comment_text"), TOKEN_PATTERN))
-                            .alias("word"))
-    scored = (words.join(F.broadcast(lexicon), "word")
-              .groupBy("id").agg(F.sum("weight").cast("long").alias("score")))
-    out = comments.select("id").join(scored, "id", "left").fillna(0, subset=["score"])
+    weights = F.create_map(*[F.lit(x) for w, v in
+                             [(w, 1) for w in POSITIVE_WORDS] + [(w, -1) for w in NEGATIVE_WORDS]
+                             for x in (w, v)])
+    words = F.split(F.lower("comment_text"), TOKEN_PATTERN)
+    score = F.aggregate(words, F.lit(0).cast("long"),
+                        lambda acc, w: acc + F.coalesce(F.try_element_at(weights, w), F.lit(0)))
     label = (F.when(F.col("score") > 0, F.lit("positive"))
              .when(F.col("score") < 0, F.lit("negative")).otherwise(F.lit("neutral")))
-    return out.select("id", "score", label.alias("sentiment"))
+    return (clean.valid_comments(t, with_text=True)
+            .select("id", score.alias("score"))
+            .select("id", "score", label.alias("sentiment")))
