@@ -145,15 +145,24 @@ def monthly_trending_tags(t: SocialTables, top: int = 5) -> DataFrame:
 def related_tags(t: SocialTables) -> DataFrame:
     """Pairs of distinct tags sharing photos, with the number of photos carrying both.
 
-    Pairs are formed within each photo's own tags (a handful per photo), on
-    the photo-id partitioning of the tag pairs, then counted per pair.
+    Each photo's tags become one sorted array (bounded by the tag
+    dictionary); photos are then counted per distinct tag set, partially
+    aggregated, so a set used by many photos is one row per map task. Only
+    the pairs a < b of each distinct set are formed, by an array expression,
+    weighted by the set's photo count and summed per pair.
     """
     names = t.tags.select(F.col("id").alias("tag_id"), "tag_name")
-    named = clean.tag_pairs(t).join(names, "tag_id").select("photo_id", "tag_name")
-    a = named.select("photo_id", F.col("tag_name").alias("tag_a"))
-    b = named.select("photo_id", F.col("tag_name").alias("tag_b"))
-    return (a.join(b, "photo_id").filter(F.col("tag_a") < F.col("tag_b"))
-            .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("photos")))
+    sets = (clean.tag_pairs(t).join(names, "tag_id")
+            .groupBy("photo_id").agg(F.array_sort(F.collect_list("tag_name")).alias("_tags"))
+            .filter(F.size("_tags") > 1)
+            .groupBy("_tags").agg(F.count(F.lit(1)).alias("_photos")))
+    tags = F.col("_tags")
+    pairs = F.flatten(F.transform(tags, lambda a, i: F.transform(
+        F.slice(tags, i + 2, F.size(tags)),
+        lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
+    return (sets.select(F.explode(pairs).alias("_pair"), "_photos")
+            .groupBy(F.col("_pair.tag_a").alias("tag_a"), F.col("_pair.tag_b").alias("tag_b"))
+            .agg(F.sum("_photos").alias("photos")))
 
 
 @dataset_job
