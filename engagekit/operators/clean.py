@@ -12,7 +12,9 @@ declared keys require:
 
 Shuffle economy: each fact table is first semi-joined to users on its user
 column (one hash shuffle by user id) and de-duplicated on a key that starts
-with that user column, which needs no second shuffle. The check against
+with that user column, which needs no second shuffle. When a very active
+account is hot, its rows take the broadcast side of the hot-key split and
+the de-duplication shuffles on its whole key instead. The check against
 photos is keyed on photo id, where the viral photo lives, so it uses the hot
 key split of ``operators.skew``. Aggregates per photo skip that check and
 join the already aggregated counts to photos instead (``operators.stats``).
@@ -59,7 +61,8 @@ def like_pairs(t: SocialTables, *, before=None) -> DataFrame:
         likes = t.likes
         if before is not None:
             likes = likes.filter(F.col("created_at") < F.lit(before))
-        return (likes.join(user_keys(t), "user_id", "left_semi")
+        return (split_join(likes, user_keys(t), "user_id", "left_semi",
+                           t.hot_keys("likes", "user_id"))
                 .groupBy("user_id", "photo_id")
                 .agg(F.min("created_at").alias("created_at")))
     return t.derived(f"like_pairs:{before}", build)
@@ -92,7 +95,8 @@ def comment_rows(t: SocialTables, *, with_text: bool = False) -> DataFrame:
         carried = [F.min("created_at").alias("created_at")]
         if with_text:
             carried.append(F.min("comment_text").alias("comment_text"))
-        return (t.comments.join(user_keys(t), "user_id", "left_semi")
+        return (split_join(t.comments, user_keys(t), "user_id", "left_semi",
+                           t.hot_keys("comments", "user_id"))
                 .groupBy("user_id", "id", "photo_id").agg(*carried)
                 .select("id", "user_id", "photo_id", "created_at",
                         *(["comment_text"] if with_text else [])))
@@ -122,7 +126,8 @@ def valid_follows(t: SocialTables) -> DataFrame:
     accounts receive a large share of all follows.
     """
     def build() -> DataFrame:
-        edges = (t.follows.join(user_keys(t, "follower_id"), "follower_id", "left_semi")
+        edges = (split_join(t.follows, user_keys(t, "follower_id"), "follower_id", "left_semi",
+                            t.hot_keys("follows", "follower_id"))
                  .groupBy("follower_id", "followee_id")
                  .agg(F.min("created_at").alias("created_at")))
         return split_join(edges, user_keys(t, "followee_id"), "followee_id", "left_semi",

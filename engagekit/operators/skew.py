@@ -21,6 +21,8 @@ is hot the plan is the plain join. The thresholds come from the session
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +105,39 @@ def find_hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
     return [r[0] for r in hot_key_frame(df, key, min_rows, max_keys).select(key).collect()]
 
 
+def find_hot_keys_by_column(df: DataFrame, cols: list[str], min_rows: int | None = None,
+                            max_keys: int | None = None) -> dict[str, list]:
+    """``find_hot_keys`` for several columns of one type, with one scan.
+
+    Each row contributes one (column, value) pair per column; the count per
+    pair is partially aggregated, and the top ``max_keys`` hot values of
+    each column are taken from the same counts.
+    """
+    cols = list(dict.fromkeys(cols))
+    spark = df.sparkSession
+    if not split_enabled(spark) or not cols:
+        return {c: [] for c in cols}
+    if len(cols) == 1:
+        return {cols[0]: find_hot_keys(df, cols[0], min_rows, max_keys)}
+    min_rows = _conf_int(spark, HOT_ROWS_CONF, DEFAULT_HOT_ROWS) if min_rows is None else min_rows
+    max_keys = _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS) if max_keys is None else max_keys
+    stored = stored_row_count(df)
+    if stored is not None and stored < min_rows:
+        return {c: [] for c in cols}
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                for c in cols]))
+    counts = (df.select(pairs.alias("_kv")).select("_kv.column", "_kv.value")
+              .filter(F.col("value").isNotNull())
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+              .filter(F.col("rows") >= min_rows))
+    tops = [counts.filter(F.col("column") == c).orderBy(F.col("rows").desc(), F.col("value"))
+            .limit(max_keys) for c in cols]
+    found: dict[str, list] = {c: [] for c in cols}
+    for row in reduce(lambda a, b: a.unionByName(b), tops).collect():
+        found[row["column"]].append(row["value"])
+    return found
+
+
 def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                hot: list | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with the ``hot`` keys joined by broadcast.

@@ -103,6 +103,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(read_stored(spark, table_path(root, name)), schemas.SCHEMAS[name], name)
 
 
+# Columns whose values can each hold a large share of a table's rows: the
+# viral photo, celebrity accounts, and very active accounts.
+SKEWED_COLUMNS = {
+    "likes": ("photo_id", "user_id"),
+    "comments": ("photo_id", "user_id"),
+    "follows": ("followee_id", "follower_id"),
+}
+
+
 class SocialTables:
     """The nine tables of one data set, opened lazily.
 
@@ -117,7 +126,7 @@ class SocialTables:
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
-        self._hot: dict[str, list] = {}
+        self._hot: dict[str, dict[str, list]] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -140,12 +149,19 @@ class SocialTables:
         return self._derived[key]
 
     def hot_keys(self, table: str, column: str) -> list:
-        """Hot values of ``table.column`` (see ``operators.skew``), found once."""
-        from engagekit.operators.skew import find_hot_keys
-        key = f"hot:{table}.{column}"
-        if key not in self._hot:
-            self._hot[key] = find_hot_keys(self.table(table), column)
-        return self._hot[key]
+        """Hot values of ``table.column`` (see ``operators.skew``), found once.
+
+        The skew-prone columns of a table (``SKEWED_COLUMNS``) are examined
+        together, in one job.
+        """
+        from engagekit.operators.skew import find_hot_keys_by_column
+        found = self._hot.setdefault(table, {})
+        if column not in found:
+            wanted = [c for c in SKEWED_COLUMNS.get(table, ()) if c not in found]
+            if column not in wanted:
+                wanted.append(column)
+            found.update(find_hot_keys_by_column(self.table(table), wanted))
+        return found[column]
 
     def register_views(self) -> None:
         """Register every table as a temporary view under its own name."""

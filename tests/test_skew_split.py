@@ -47,3 +47,30 @@ def test_split_join_kinds(spark):
         assert _rows(split_join(big, small, "k", how, hot=[1])) == _rows(big.join(small, "k", how))
     plan = split_join(big, small, "k", "inner", hot=[1])._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+
+
+def test_hot_keys_by_column_equal_one_column_at_a_time(spark, sf0001, low_threshold):
+    from engagekit.operators.skew import find_hot_keys_by_column
+    likes = SocialTables(spark, sf0001).likes
+    together = find_hot_keys_by_column(likes, ["photo_id", "user_id"])
+    assert together == {c: find_hot_keys(likes, c) for c in ("photo_id", "user_id")}
+    assert together["photo_id"]
+
+
+@pytest.mark.parametrize("query", [activity.user_activity, activity.follower_counts,
+                                   creators.mutual_follow_engagement],
+                         ids=lambda q: q.__name__)
+def test_split_on_active_accounts_equals_plain_join(spark, sf0001, query):
+    spark.conf.set(HOT_ROWS_CONF, "10")
+    try:
+        t = SocialTables(spark, sf0001)
+        assert t.hot_keys("likes", "user_id") and t.hot_keys("follows", "follower_id")
+        split = _rows(query(t))
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
+    spark.conf.set(MODE_CONF, "off")
+    try:
+        plain = _rows(query(SocialTables(spark, sf0001)))
+    finally:
+        spark.conf.unset(MODE_CONF)
+    assert split == plain
