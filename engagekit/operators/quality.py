@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from engagekit import schemas
 from engagekit.operators.copies import mark_all_but_first
-from engagekit.operators.skew import find_hot_keys, split_join
+from engagekit.operators.skew import find_hot_keys_by_column, split_join
 
 RULES = ("not_null", "max_length", "int_range", "duplicate_key", "duplicate_name", "foreign_key")
 
@@ -150,4 +150,5 @@ def accept_rows(table: str, df: DataFrame, parents: dict[str, DataFrame],
 
 def hot_reference_keys(table: str, df: DataFrame) -> dict[str, list]:
     """Hot values of each foreign-key column of ``table``."""
-    return {col: find_hot_keys(df, col) for tbl, col, _ in schemas.FOREIGN_KEYS if tbl == table}
+    return find_hot_keys_by_column(
+        df, [col for tbl, col, _ in schemas.FOREIGN_KEYS if tbl == table])

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from conftest import assert_same_rows, data_root
 from pyspark.sql import functions as F
 
 from engagekit import schemas
 from engagekit.operators import quality
+from engagekit.operators.skew import HOT_ROWS_CONF
 from engagekit.operators.tables import append_new_rows, fill_default, insert_rows
-from engagekit.plans import campaigns, maintenance
+from engagekit.plans import campaigns, maintenance, maintenance_sql
 from engagekit.sources.dataset import SocialTables, conform, read_table
 from engagekit.sources.writer import read_current, replace_table
 
@@ -146,3 +148,14 @@ def test_insert_rows_with_a_column_list(spark):
     assert out.schema.simpleString() == target.schema.simpleString()
     assert sorted(map(tuple, out.collect())) == [(1, "a", dt.datetime(2020, 1, 1)),
                                                  (2, "b", dt.datetime(2025, 1, 1))]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_constraint_load_with_every_repeated_key_hot(spark, folder):
+    path = os.path.join(data_root(), folder)
+    spark.conf.set(HOT_ROWS_CONF, "2")
+    try:
+        assert_same_rows(maintenance.load_with_constraints(SocialTables(spark, path)), path,
+                         maintenance_sql.LOAD_WITH_CONSTRAINTS)
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
