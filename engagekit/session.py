@@ -25,6 +25,12 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (every like pair and comment id seen) lives in RocksDB
+    # on local disk rather than in executor memory; changelog checkpoints
+    # upload only each micro-batch's changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
