@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from engagekit.functions import fold_key, ratio
 from engagekit.operators import clean
 from engagekit.operators.rank import rank_desc
+from engagekit.operators.skew import split_join
 from engagekit.operators.stats import photo_stats, user_stats
 from engagekit.sources.dataset import SocialTables, dataset_job
 
@@ -209,3 +210,35 @@ def follower_tiers(t: SocialTables, cutoffs=FOLLOWER_TIERS, base_tier="nano") ->
             .agg(F.count(F.lit(1)).alias("users"),
                  F.min("followers").alias("min_followers"),
                  F.max("followers").alias("max_followers")))
+
+
+@dataset_job
+def engagement_type_mix(t: SocialTables) -> DataFrame:
+    """Events, distinct users and distinct photos per engagement type of the interaction log.
+
+    Spellings of one type (``Like``, ``like``, ``Líke``) are compared as the
+    service compares them: case and accents ignored, spaces kept. A type is
+    shown by its most frequent spelling, ties to the least by code point.
+    The log has no key, so every row counts as an event; rows naming a
+    missing user or photo are ignored, with the hot-key split on both
+    references. Counts are partially aggregated per spelling, so the
+    result's few rows never gather the log in one task.
+    """
+    log = t.user_interactions
+    valid = split_join(
+        split_join(log, clean.user_keys(t), "user_id", "left_semi",
+                   t.hot_keys("user_interactions", "user_id")),
+        clean.photo_keys(t), "photo_id", "left_semi",
+        t.hot_keys("user_interactions", "photo_id"))
+    key = fold_key("Engagement_Type")
+    spellings = (valid.groupBy(key.alias("_key"), F.col("Engagement_Type"))
+                 .agg(F.count(F.lit(1)).alias("_n"))
+                 .groupBy("_key")
+                 .agg(F.min(F.struct((-F.col("_n")).alias("neg"),
+                                     F.col("Engagement_Type").alias("spelling"))).alias("_s")))
+    counts = (valid.groupBy(key.alias("_key"))
+              .agg(F.count(F.lit(1)).alias("events"),
+                   F.count_distinct("user_id").alias("users"),
+                   F.count_distinct("photo_id").alias("photos")))
+    return (counts.join(spellings, "_key")
+            .select(F.col("_s.spelling").alias("engagement_type"), "events", "users", "photos"))

@@ -113,3 +113,20 @@ FOLLOWER_TIERS = reference("""
 SELECT tier, COUNT(*) AS users, MIN(followers) AS min_followers, MAX(followers) AS max_followers
 FROM tiered GROUP BY tier
 """)
+
+ENGAGEMENT_TYPE_MIX = reference("""
+, v AS (
+  SELECT user_id, photo_id, Engagement_Type, lower(strip_accents(Engagement_Type)) AS k
+  FROM user_interactions
+  WHERE user_id IN (SELECT id FROM users) AND photo_id IN (SELECT id FROM v_photos)),
+spelled AS (
+  SELECT k, Engagement_Type AS spelling,
+         ROW_NUMBER() OVER (PARTITION BY k ORDER BY COUNT(*) DESC, Engagement_Type) AS rn
+  FROM v GROUP BY k, Engagement_Type),
+counted AS (
+  SELECT k, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users,
+         COUNT(DISTINCT photo_id) AS photos
+  FROM v GROUP BY k)
+SELECT s.spelling AS engagement_type, c.events, c.users, c.photos
+FROM counted c JOIN spelled s ON s.k = c.k AND s.rn = 1
+""")

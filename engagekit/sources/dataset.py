@@ -109,6 +109,7 @@ SKEWED_COLUMNS = {
     "likes": ("photo_id", "user_id"),
     "comments": ("photo_id", "user_id"),
     "follows": ("followee_id", "follower_id"),
+    "user_interactions": ("photo_id", "user_id"),
 }
 
 

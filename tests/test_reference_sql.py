@@ -25,6 +25,7 @@ CASES = [
     (activity.monthly_engagement_rank, activity_sql.MONTHLY_ENGAGEMENT_RANK),
     (activity.follow_backs, activity_sql.FOLLOW_BACKS),
     (activity.follower_tiers, activity_sql.FOLLOWER_TIERS),
+    (activity.engagement_type_mix, activity_sql.ENGAGEMENT_TYPE_MIX),
     (content.avg_tags_per_post, content_sql.AVG_TAGS_PER_POST),
     (content.hashtag_avg_likes, content_sql.HASHTAG_AVG_LIKES),
     (content.content_type_engagement, content_sql.CONTENT_TYPE_ENGAGEMENT),
