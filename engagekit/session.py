@@ -34,18 +34,42 @@ RECOMMENDED_CONF = {
 }
 
 
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(largest_shuffle_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and scan sizing for a data set whose largest shuffle moves ``largest_shuffle_bytes``.
+
+    Adaptive execution only merges small shuffle partitions; it never splits
+    a large one outside a skewed join. So every shuffle starts with enough
+    partitions for about ``partition_bytes`` each at the largest stage
+    (rounded up to a power of two, at least 200), and adaptive execution
+    coalesces them toward the same size for smaller stages. Scan splits
+    match, so a task reads about as much as it shuffles.
+    """
+    parts = max(200, -(-int(largest_shuffle_bytes) // partition_bytes))
+    parts = 1 << (parts - 1).bit_length()
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "engagekit",
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None,
+                  largest_shuffle_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    ``conf`` entries override the defaults, e.g. the number of shuffle
-    partitions, which should be sized so that one partition of the largest
-    shuffle (likes) stays within a few hundred megabytes.
+    ``largest_shuffle_bytes`` (e.g. the stored size of the likes table)
+    adds ``cluster_conf`` sizing; ``conf`` entries override everything.
     """
+    sizing = cluster_conf(largest_shuffle_bytes) if largest_shuffle_bytes else {}
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
