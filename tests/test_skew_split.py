@@ -58,7 +58,8 @@ def test_hot_keys_by_column_equal_one_column_at_a_time(spark, sf0001, low_thresh
 
 
 @pytest.mark.parametrize("query", [activity.user_activity, activity.follower_counts,
-                                   creators.mutual_follow_engagement],
+                                   creators.mutual_follow_engagement,
+                                   activity.engagement_type_mix],
                          ids=lambda q: q.__name__)
 def test_split_on_active_accounts_equals_plain_join(spark, sf0001, query):
     spark.conf.set(HOT_ROWS_CONF, "10")
