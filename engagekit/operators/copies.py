@@ -7,8 +7,8 @@ hot keys (found as for the hot-key join split) take another form, in which
 copies are counted first: the count over all columns is partially aggregated
 before its shuffle, so a group of copies costs one row per map task. The
 window then orders only the distinct contents of each key. Rows are
-expanded back to one per copy at the end; a content with very many copies
-is cut into chunks that are spread over tasks before they are expanded.
+expanded back to one per copy at the end, in chunks spread over tasks, so
+a content with very many copies is written by many tasks.
 """
 
 from __future__ import annotations
@@ -29,27 +29,23 @@ def _spread_partitions(df: DataFrame) -> int:
 def expand_copies(df: DataFrame, count_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each row of ``df`` repeated ``count_col`` times (a long >= 0); the column is dropped.
 
-    Rows standing for more than ``chunk_rows`` copies are cut into chunks of
-    at most ``chunk_rows``, and the chunks are hash-partitioned by their
-    number before expansion, so no task emits more than one chunk's worth of
-    any single row.
+    Meant for counted rows (one per distinct content), which are few. Each
+    row is cut into chunks of at most ``chunk_rows`` copies, and the chunks
+    are hash-partitioned by chunk number and content before expansion, so
+    no task emits more than one chunk's worth of any single row.
     """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
-    small = (df.filter(n <= chunk_rows)
-             .select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_copy"))
-             .drop("_copy"))
     chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows)))
-    big = (df.filter(n > chunk_rows)
-           .select(*cols, n, chunk.alias("_chunk"))
-           .withColumn("_m", F.least(F.lit(chunk_rows).cast("long"),
-                                     n - F.col("_chunk") * chunk_rows))
-           # An explicit partition count: adaptive execution keeps the spread.
-           .repartition(_spread_partitions(df), "_chunk")
-           .select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_m").cast("int")))
-                   .alias("_copy"))
-           .drop("_copy"))
-    return small.unionByName(big)
+    return (df.filter(n > 0)
+            .select(*cols, n, chunk.alias("_chunk"))
+            .withColumn("_m", F.least(F.lit(chunk_rows).cast("long"),
+                                      n - F.col("_chunk") * chunk_rows))
+            # An explicit partition count: adaptive execution keeps the spread.
+            .repartition(_spread_partitions(df), "_chunk", F.xxhash64(*cols))
+            .select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_m").cast("int")))
+                    .alias("_copy"))
+            .drop("_copy"))
 
 
 def _first_by_window(df: DataFrame, key: list[Column], order: list[Column], rule: str,
