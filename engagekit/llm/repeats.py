@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,7 +180,7 @@ def cut_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
         order = np.lexsort((block.rank[document], keys))
         keys, ranks = keys[order], block.rank[document][order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-        last = np.append(first[1:], len(keys)) - 1
+        last = np.append(first[1:], len(keys))[:len(first)] - 1
         several, keys = ranks[first] != ranks[last], keys[first]
         cuts = shard_cuts(keys)
         filled = [s for s in range(shards) if cuts[s] < cuts[s + 1]]
@@ -227,13 +228,11 @@ def cut_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
             strings = gathered(block, starts[rows], counts[rows])
             mask = repeated_starts(block.rank[document[rows]], strings, counts[rows], keys[rows], length)
             done = mask == (np.uint64(1) << counts[rows].astype(np.uint64)) - np.uint64(1)
-            near = (starts - block.starts[document])[rows]
-            fields = [document[rows].astype(np.uint32), near, mask]
-            left = ~done
-            held = np.arange(width) < (counts[rows][left] + length - 1)[:, None]
-            data = [_column(f) for f in fields] + [_column(done), _column(block.rank[document[rows[left]]]), _column(keys[rows[left]]),
-                                                   _column(counts[rows[left]].astype(np.uint8)), _column(strings[left][held])]
-            out.append((shard, number, len(rows), b"".join(data)))
+            near, left = (starts - block.starts[document]).astype(np.uint32)[rows], rows[~done]
+            held = np.arange(width) < (counts[left] + length - 1)[:, None]
+            fields = [document[rows].astype(np.uint32), near, counts[rows].astype(np.uint8), done, mask[~done],
+                      block.rank[document[left]], keys[left], strings[~done][held]]
+            out.append((shard, number, len(rows), zstandard.compress(b"".join(map(_column, fields)))))
         if not out:
             return empty
         return pa.table({name: pa.array(values, kind) for (name, kind), values in
@@ -246,8 +245,8 @@ def cut_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
 
     def compare_all(table: pa.Table) -> pa.Table:
         found, left = [], []
-        for n, raw in zip(table.column("n").to_pylist(), table.column("data").to_pylist()):
-            at = 0
+        for n, packed in zip(table.column("n").to_pylist(), table.column("data").to_pylist()):
+            raw, at = zstandard.decompress(packed), 0
 
             def take(kind, count):
                 nonlocal at
@@ -255,12 +254,13 @@ def cut_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
                 at += values.nbytes
                 return values
 
-            document, near, mask, done = take(np.uint32, n), take(np.int64, n), take(np.uint64, n), take(bool, n)
+            document, near, counts, done = take(np.uint32, n), take(np.uint32, n), take(np.uint8, n).astype(np.int64), take(bool, n)
             m = n - int(done.sum())
-            rank, keys, counts = take(np.int64, m), take(np.uint64, m), take(np.uint8, m).astype(np.int64)
-            strings = np.zeros((m, width), np.uint8)
+            mask = (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
+            mask[~done], counts = take(np.uint64, m), counts[~done]
+            rank, keys, strings = take(np.int64, m), take(np.uint64, m), np.zeros((m, width), np.uint8)
             strings[np.arange(width) < (counts + length - 1)[:, None]] = np.frombuffer(raw, np.uint8, -1, at)
-            found.append((document, near, mask.copy(), ~done))
+            found.append((document, near, mask, ~done))
             left.append((rank, strings, counts, keys))
         masks = repeated_starts(*map(np.concatenate, zip(*left)), length)
         out, at = [], 0
@@ -276,8 +276,8 @@ def cut_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
         block = Block(texts)
         change = np.zeros(len(block.data) + 1, np.int32)
         for raw in results.column("found").to_pylist() if results.num_rows else ():
-            n = len(raw) // 20
-            document, near, mask = (np.frombuffer(raw, kind, n, at) for kind, at in ((np.uint32, 0), (np.int64, 4 * n), (np.uint64, 12 * n)))
+            n = len(raw) // 16
+            document, near, mask = (np.frombuffer(raw, kind, n, at) for kind, at in ((np.uint32, 0), (np.uint32, 4 * n), (np.uint64, 8 * n)))
             first = block.starts[document] + near
             for bit in range(length - GRAM + 1):
                 starts = first[(mask >> np.uint64(bit)) & np.uint64(1) == 1] + bit
