@@ -3,8 +3,9 @@
 from engagekit.functions.exprs import (
     at_least_one,
     fold_key,
+    folded,
     ratio,
     round_half_even,
 )
 
-__all__ = ["at_least_one", "fold_key", "ratio", "round_half_even"]
+__all__ = ["at_least_one", "fold_key", "folded", "ratio", "round_half_even"]

@@ -1,9 +1,8 @@
 """Column expressions that keep the work inside whole-stage codegen.
 
-* ``fold_key``: a string compared the way the source database compares
-  usernames and types: case and accents ignored, spaces significant. The
-  ``UNICODE_CI_AI`` collation (ICU, primary strength) gives exactly that,
-  with no Python in the hot path.
+* ``fold_key``: a string compared ignoring case and accents, spaces significant:
+  canonical decomposition without combining marks, then case folding. ASCII
+  strings stay in the JVM; only the others go through an Arrow function.
 * ``at_least_one``: ``greatest(x, 1)``, the number of rows a left join emits
   for ``x`` matches.
 * ``ratio``: a double quotient that is null on a zero or null divisor.
@@ -12,10 +11,23 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+
+def folded(text: str) -> str:
+    """``text`` without accents and case: é is e and ß is ss, but ø is not o."""
+    marked = unicodedata.normalize("NFD", text)
+    return "".join(c for c in marked if not unicodedata.category(c).startswith("M")).casefold()
+
 
-FOLD_COLLATION = "UNICODE_CI_AI"
+@F.pandas_udf(StringType())
+def _folded(texts: pd.Series) -> pd.Series:
+    return texts.map(folded, na_action="ignore")
 
 
 def _col(c: str | Column) -> Column:
@@ -23,8 +35,10 @@ def _col(c: str | Column) -> Column:
 
 
 def fold_key(c: str | Column) -> Column:
-    """The string under a case- and accent-insensitive collation."""
-    return F.collate(_col(c), FOLD_COLLATION)
+    """The string as it is compared ignoring case and accents."""
+    text = _col(c)
+    ascii_only = text.rlike(r"^[\x00-\x7F]*$")
+    return F.when(ascii_only, F.lower(text)).otherwise(_folded(F.when(~ascii_only, text)))
 
 
 def at_least_one(c: str | Column) -> Column:

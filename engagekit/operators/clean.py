@@ -83,41 +83,36 @@ def likes_with_owner(t: SocialTables) -> DataFrame:
                                         t.hot_keys("likes", "photo_id")))
 
 
-def comment_rows(t: SocialTables, *, with_text: bool = False) -> DataFrame:
+def comment_rows(t: SocialTables, *, since=None, before=None) -> DataFrame:
     """One row per comment id written by an existing user.
 
     Rows sharing an id are exact copies, so grouping by (user_id, id,
     photo_id) is a distinct over ids; it runs on the user-id partitioning of
     the semi join without another shuffle, and the carried columns are
-    dropped from the scan when a plan does not use them.
+    dropped from the scan when a plan does not use them. ``since`` and
+    ``before`` keep comments timed in [since, before) and reach the scan.
     """
     def build() -> DataFrame:
-        carried = [F.min("created_at").alias("created_at")]
-        if with_text:
-            carried.append(F.min("comment_text").alias("comment_text"))
-        return (split_join(t.comments, user_keys(t), "user_id", "left_semi",
+        comments = t.comments
+        if since is not None:
+            comments = comments.filter(F.col("created_at") >= F.lit(since))
+        if before is not None:
+            comments = comments.filter(F.col("created_at") < F.lit(before))
+        return (split_join(comments, user_keys(t), "user_id", "left_semi",
                            t.hot_keys("comments", "user_id"))
-                .groupBy("user_id", "id", "photo_id").agg(*carried)
-                .select("id", "user_id", "photo_id", "created_at",
-                        *(["comment_text"] if with_text else [])))
-    return t.derived(f"comment_rows:{with_text}", build)
+                .groupBy("user_id", "id", "photo_id").agg(F.min("created_at").alias("created_at"))
+                .select("id", "user_id", "photo_id", "created_at"))
+    return t.derived(f"comment_rows:{since}:{before}", build)
 
 
-def valid_comments(t: SocialTables, *, with_text: bool = False) -> DataFrame:
+def valid_comments(t: SocialTables, *, since=None, before=None) -> DataFrame:
     """Comments (one per id) on existing photos by existing users."""
-    return t.derived(f"valid_comments:{with_text}",
-                     lambda: split_join(comment_rows(t, with_text=with_text), photo_keys(t),
+    return t.derived(f"valid_comments:{since}:{before}",
+                     lambda: split_join(comment_rows(t, since=since, before=before), photo_keys(t),
                                         "photo_id", "left_semi",
                                         t.hot_keys("comments", "photo_id")))
 
 
-def comments_with_owner(t: SocialTables) -> DataFrame:
-    """Valid comments with the photo's author as ``owner_id``."""
-    return t.derived("comments_with_owner",
-                     lambda: split_join(comment_rows(t), photo_owners(t), "photo_id", "inner",
-                                        t.hot_keys("comments", "photo_id")))
-
-
 def valid_follows(t: SocialTables) -> DataFrame:
     """Distinct (follower_id, followee_id, created_at) edges between existing users.
 

@@ -1,14 +1,11 @@
 """Keep the first row of each key when rows repeat, without a hot task.
 
-Choosing one row per key with a window partitioned by the key sends every
-row of a key to one task and sorts it there. Exports repeat rows, and one
-group of identical copies may hold a large share of a table, so the rows of
-hot keys (found as for the hot-key join split) take another form, in which
-copies are counted first: the count over all columns is partially aggregated
-before its shuffle, so a group of copies costs one row per map task. The
-window then orders only the distinct contents of each key. Rows are
-expanded back to one per copy at the end, in chunks spread over tasks, so
-a content with very many copies is written by many tasks.
+Choosing one row per key with a window over all rows sends every copy of a key
+to one task and sorts it there. Exports repeat rows, and one group of identical
+copies may hold a large share of a table, so copies are counted first: the count
+over all columns is combined before its shuffle, and a group of copies costs one
+row per map task. The window then orders only the distinct contents of each key.
+Rows are expanded back to one per copy at the end, in chunks spread over tasks.
 """
 
 from __future__ import annotations
@@ -16,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.operators.skew import find_hot_keys
-
 CHUNK_ROWS = 1_000_000
 
 
@@ -48,19 +43,9 @@ def expand_copies(df: DataFrame, count_col: str, chunk_rows: int = CHUNK_ROWS) -
             .drop("_copy"))
 
 
-def _first_by_window(df: DataFrame, key: list[Column], order: list[Column], rule: str,
-                     rule_col: str) -> DataFrame:
-    """The plain form: one window over the key's rows (one shuffle)."""
-    content = [F.col(c) for c in df.columns if c != rule_col]
-    w = Window.partitionBy(*key).orderBy(F.col(rule_col).isNotNull(), *order, *content)
-    pending = F.col(rule_col).isNull()
-    later = pending & (F.row_number().over(w) > 1)
-    return df.withColumn(rule_col, F.when(later, F.lit(rule)).otherwise(F.col(rule_col)))
-
-
 def _first_by_counting(df: DataFrame, key: list[Column], order: list[Column], rule: str,
                        rule_col: str, chunk_rows: int) -> DataFrame:
-    """The skew-proof form: count copies, order distinct contents, expand."""
+    """Count copies, order distinct contents, expand."""
     cols = df.columns
     content = [F.col(c) for c in cols if c != rule_col]
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -79,8 +64,7 @@ def _first_by_counting(df: DataFrame, key: list[Column], order: list[Column], ru
 
 
 def mark_all_but_first(df: DataFrame, key: list[Column], order: list[Column], rule: str,
-                       rule_col: str = "_rule", hot: list | None = None,
-                       chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                       rule_col: str = "_rule", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Set ``rule_col`` to ``rule`` on every pending row but the first of its key.
 
     Pending rows have a null ``rule_col``; rows already marked keep their
@@ -88,17 +72,5 @@ def mark_all_but_first(df: DataFrame, key: list[Column], order: list[Column], ru
     least in ``order``, then in its own column values; among identical
     copies exactly one is first. Returns the rows of ``df``, one per stored
     row, in no particular order.
-
-    Keys are told apart by a 64-bit hash of the key. Rows whose key hash is
-    hot (``hot``, by default found with ``operators.skew.find_hot_keys``)
-    take the counting form; the rest take one window. Both forms are exact,
-    so a hash shared by two keys only moves a cold key to the counting form.
     """
-    key_hash = F.xxhash64(*key)
-    if hot is None:
-        hot = find_hot_keys(df.select(key_hash.alias("_key_hash")), "_key_hash")
-    if not hot:
-        return _first_by_window(df, key, order, rule, rule_col)
-    is_hot = key_hash.isin(list(hot))
-    return (_first_by_counting(df.filter(is_hot), key, order, rule, rule_col, chunk_rows)
-            .unionByName(_first_by_window(df.filter(~is_hot), key, order, rule, rule_col)))
+    return _first_by_counting(df, key, order, rule, rule_col, chunk_rows)

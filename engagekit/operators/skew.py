@@ -2,151 +2,70 @@
 
 A hash shuffle sends every row of a key to one task. The viral photo (about
 a tenth of all likes and comments) or a celebrity account (a large share of
-follows) would make one task do a tenth of the whole job. Joins on such keys
-are split in two:
-
-* the *hot* keys - at most ``max_keys`` values, each held by at least
-  ``min_rows`` rows - are found first with a count per key that is partially
-  aggregated before its shuffle (so a key holding a third of all rows costs
-  one small row per map task). Rows with a hot key are joined against the
-  matching rows of the small side, which has at most one row per key, so
-  that broadcast holds at most ``max_keys`` rows;
-* every other row takes the ordinary shuffle join, now balanced.
-
-The two parts are disjoint and their union is exactly the join. When no key
-is hot the plan is the plain join. The thresholds come from the session
-(``engagekit.skew.hotKeyRows``, ``engagekit.skew.maxHotKeys``), and
-``engagekit.skew.mode=off`` leaves skew to adaptive execution alone.
+follows) would make one task do a tenth of the whole job.
+
+A key is *hot* when it holds more rows than one shuffle partition's share of
+the table; there can be no more such keys than partitions. The rows of a hot
+key are spread over as many salts as it fills partitions, the matching row of
+the small side is repeated once per salt, and the join runs on key and salt.
+Each input is read once, whatever the keys, and the result is the plain join's.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, LongType
 
 MODE_CONF = "engagekit.skew.mode"
+#: Overrides the number of rows from which on a key is hot.
 HOT_ROWS_CONF = "engagekit.skew.hotKeyRows"
-MAX_HOT_KEYS_CONF = "engagekit.skew.maxHotKeys"
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 1_000
-
-
-def _conf_int(spark: SparkSession, key: str, default: int) -> int:
-    value = spark.conf.get(key, None)
-    return int(value) if value not in (None, "") else default
+#: Salts of a hot key that is given without a number of its own.
+DEFAULT_SALTS = 8
 
 
 def split_enabled(spark: SparkSession) -> bool:
     return spark.conf.get(MODE_CONF, "split") != "off"
 
 
-def hot_key_frame(df: DataFrame, key: str, min_rows: int | None = None,
-                  max_keys: int | None = None) -> DataFrame:
-    """The heaviest values of ``key`` with their row counts, at most ``max_keys`` rows."""
-    spark = df.sparkSession
-    min_rows = _conf_int(spark, HOT_ROWS_CONF, DEFAULT_HOT_ROWS) if min_rows is None else min_rows
-    max_keys = _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS) if max_keys is None else max_keys
-    counts = (df.select(key).filter(F.col(key).isNotNull())
-              .groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
-    return (counts.filter(F.col("rows") >= min_rows)
-            .orderBy(F.col("rows").desc(), F.col(key))
-            .limit(max_keys))
-
-
-FOOTER_FILES_LIMIT = 256
-
+def find_hot_keys_by_column(df: DataFrame, cols: list[str]) -> dict[str, dict]:
+    """Per column: its hot values and the number of salts each needs.
 
-def stored_row_count(df: DataFrame) -> int | None:
-    """Rows stored in the Parquet files ``df`` reads, from their footers.
-
-    Only the footers are read, on the driver; returns None when ``df`` reads
-    no files or more than ``FOOTER_FILES_LIMIT`` of them (then a job is the
-    cheaper way to learn about the data).
-    """
-    files = df.inputFiles()
-    if not files or len(files) > FOOTER_FILES_LIMIT:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    try:
-        for f in files:
-            if not f.endswith(".parquet"):
-                return None
-            source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
-                jvm.org.apache.hadoop.fs.Path(f), conf)
-            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
-            try:
-                total += reader.getRecordCount()
-            finally:
-                reader.close()
-    except Exception:  # unreadable footer: fall back to counting with a job
-        return None
-    return total
-
-
-def find_hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
-                  max_keys: int | None = None) -> list:
-    """Values of ``key`` held by at least ``min_rows`` rows (bounded list).
-
-    When the footers show fewer stored rows than ``min_rows`` no key can be
-    hot, and no job runs.
-    """
-    spark = df.sparkSession
-    if not split_enabled(spark):
-        return []
-    min_rows = _conf_int(spark, HOT_ROWS_CONF, DEFAULT_HOT_ROWS) if min_rows is None else min_rows
-    stored = stored_row_count(df)
-    if stored is not None and stored < min_rows:
-        return []
-    return [r[0] for r in hot_key_frame(df, key, min_rows, max_keys).select(key).collect()]
-
-
-def find_hot_keys_by_column(df: DataFrame, cols: list[str], min_rows: int | None = None,
-                            max_keys: int | None = None) -> dict[str, list]:
-    """``find_hot_keys`` for several columns of one type, with one scan.
-
-    Each row contributes one (column, value) pair per column; the count per
-    pair is partially aggregated, and the top ``max_keys`` hot values of
-    each column are taken from the same counts.
+    One scan counts (column, value) pairs for all columns, which must have
+    one type. Counts are combined before the shuffle, so a key holding a
+    third of all rows costs one small row per map task.
     """
-    cols = list(dict.fromkeys(cols))
-    spark = df.sparkSession
+    cols, spark = list(dict.fromkeys(cols)), df.sparkSession
     if not split_enabled(spark) or not cols:
-        return {c: [] for c in cols}
-    if len(cols) == 1:
-        return {cols[0]: find_hot_keys(df, cols[0], min_rows, max_keys)}
-    min_rows = _conf_int(spark, HOT_ROWS_CONF, DEFAULT_HOT_ROWS) if min_rows is None else min_rows
-    max_keys = _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS) if max_keys is None else max_keys
-    stored = stored_row_count(df)
-    if stored is not None and stored < min_rows:
-        return {c: [] for c in cols}
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
-                                for c in cols]))
-    counts = (df.select(pairs.alias("_kv")).select("_kv.column", "_kv.value")
-              .filter(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
-              .filter(F.col("rows") >= min_rows))
-    tops = [counts.filter(F.col("column") == c).orderBy(F.col("rows").desc(), F.col("value"))
-            .limit(max_keys) for c in cols]
-    found: dict[str, list] = {c: [] for c in cols}
-    for row in reduce(lambda a, b: a.unionByName(b), tops).collect():
-        found[row["column"]].append(row["value"])
+        return {c: {} for c in cols}
+    forced = spark.conf.get(HOT_ROWS_CONF, None)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    share = int(forced) if forced else max(1, df.count() // partitions + 1)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols]))
+    hot = (df.select(pairs.alias("_kv")).select("_kv.column", "_kv.value").filter(F.col("value").isNotNull())
+           .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") >= share))
+    found: dict[str, dict] = {c: {} for c in cols}
+    for row in hot.collect():
+        found[row["column"]][row["value"]] = min(partitions, row["rows"] // share + 1)
     return found
 
 
+def find_hot_keys(df: DataFrame, key: str) -> dict:
+    """Hot values of ``key`` and the number of salts each needs."""
+    return find_hot_keys_by_column(df, [key])[key]
+
+
 def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-               hot: list | None = None) -> DataFrame:
-    """``big.join(small, key, how)`` with the ``hot`` keys joined by broadcast.
-
-    ``small`` must hold at most one row per ``key`` (a primary-key table or
-    an aggregate); ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``. ``hot`` defaults to the hot keys of ``big`` found with
-    ``find_hot_keys``. Rows with a null key take the cold part, where outer
-    and anti joins keep them.
+               hot: dict | Iterable | None = None) -> DataFrame:
+    """``big.join(small, key, how)`` with the rows of ``hot`` keys spread over salts.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``hot``
+    maps keys to their salts and defaults to the hot keys of ``big``. The
+    table of hot keys that both sides look up has at most one row per shuffle
+    partition and is broadcast. A row's salt comes from its other columns, so
+    a task that runs again deals its rows as before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"split_join does not support {how}")
@@ -154,7 +73,12 @@ def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
         hot = find_hot_keys(big, key)
     if not hot:
         return big.join(small, key, how)
-    is_hot = F.col(key).isin(list(hot))
-    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
-    cold_part = big.filter(F.coalesce(~is_hot, F.lit(True))).join(small, key, how)
-    return hot_part.unionByName(cold_part)
+    salts = hot if isinstance(hot, dict) else dict.fromkeys(hot, DEFAULT_SALTS)
+    schema = StructType([StructField(key, big.schema[key].dataType), StructField("_salts", LongType())])
+    table = F.broadcast(big.sparkSession.createDataFrame(list(salts.items()), schema))
+    numbers = [c for c, kind in big.dtypes if c != key and kind in ("bigint", "int")] or big.columns
+    spread = F.pmod(F.xxhash64(*numbers), F.coalesce("_salts", F.lit(1)))
+    salted = big.join(table, key, "left").withColumn("_salt", spread).drop("_salts")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)) - 1))
+    repeated = small.join(table, key, "left").withColumn("_salt", every).drop("_salts")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

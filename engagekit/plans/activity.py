@@ -134,7 +134,7 @@ def _given_counts(t: SocialTables, lo: dt.datetime | None, hi: dt.datetime | Non
         return df
     likes = (window(clean.valid_likes(t, before=hi)).groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("total_likes")))
-    comments = (window(clean.valid_comments(t)).groupBy("user_id")
+    comments = (window(clean.valid_comments(t, since=lo, before=hi)).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("total_comments")))
     users = t.users.select(F.col("id").alias("user_id"), "username")
     out = (users.join(likes, "user_id", "left").join(comments, "user_id", "left")

@@ -57,3 +57,16 @@ def campaigns_to_pause(t: SocialTables, min_roas: float = 1.5) -> DataFrame:
     return (r.withColumn("avg_cpa", avg_cpa)
             .filter((F.col("ROAS") < F.lit(min_roas)) & (F.col("CPA") > F.col("avg_cpa")))
             .select("campaign_id", "ROAS", "CPA", "avg_cpa"))
+
+
+@dataset_job
+def audience_segment_results(t: SocialTables) -> DataFrame:
+    """Campaign results per audience segment, to move budget towards the segments that pay back."""
+    ads = t.ad_campaigns
+    money = [F.sum(c).cast("decimal(20,2)").alias(f"total_{c}") for c in ("spend", "revenue")]
+    sums = ads.groupBy("audience_segment").agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum("conversions").alias("total_conversions"), *money)
+    ratios = campaign_ratios(ads, by=("audience_segment",))
+    return sums.join(ratios, "audience_segment").select(
+        "audience_segment", "campaigns", "total_impressions", "total_clicks", "total_conversions",
+        "total_spend", "total_revenue", "CTR_percent", "CVR_percent", "CPA", "ROAS")

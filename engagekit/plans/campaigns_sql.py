@@ -36,3 +36,15 @@ a AS (SELECT CAST(SUM(CAST(CPA AS DECIMAL(38, 18))) AS DOUBLE) / CAST(COUNT(CPA)
 SELECT r.campaign_id, r.ROAS, r.CPA, a.avg_cpa FROM r, a
 WHERE r.ROAS < 1.5 AND r.CPA > a.avg_cpa
 """
+
+AUDIENCE_SEGMENT_RESULTS = """
+WITH s AS (
+  SELECT audience_segment, COUNT(*) AS n, SUM(impressions)::BIGINT AS i, SUM(clicks)::BIGINT AS c,
+         SUM(conversions)::BIGINT AS v, SUM(spend) AS cost, SUM(revenue) AS won
+  FROM ad_campaigns GROUP BY ALL)
+SELECT audience_segment, n AS campaigns, i AS total_impressions, c AS total_clicks, v AS total_conversions,
+       cost AS total_spend, won AS total_revenue, c::DOUBLE / NULLIF(i, 0) * 100 AS CTR_percent,
+       v::DOUBLE / NULLIF(c, 0) * 100 AS CVR_percent, cost::DOUBLE / NULLIF(v, 0) AS CPA,
+       won::DOUBLE / NULLIF(cost::DOUBLE, 0) AS ROAS
+FROM s
+"""

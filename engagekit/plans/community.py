@@ -3,7 +3,7 @@
 Both are transparent rules over counts the other analyses already use, so a
 data team can read, tune and check them: churn risk compares a user's
 recent activity with the weeks before, and comment sentiment counts words
-from two short lists.
+from two short lists, turned around by negations.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def _activity(t: SocialTables, end: dt.datetime) -> DataFrame:
              .select("user_id", F.col("created_dat").alias("at")))
     likes = (clean.valid_likes(t, before=end).filter(F.col("created_at").isNotNull())
              .select("user_id", F.col("created_at").alias("at")))
-    comments = (clean.valid_comments(t).filter(F.col("created_at") < F.lit(end))
+    comments = (clean.valid_comments(t, before=end)
                 .select("user_id", F.col("created_at").alias("at")))
     return posts.unionByName(likes).unionByName(comments)
 
@@ -65,32 +65,43 @@ POSITIVE_WORDS = ("love", "loved", "lovely", "nice", "great", "wow", "perfect",
                   "beautiful", "awesome", "cool", "cute", "best", "happy", "good", "stunning",
                   "fantastic", "excellent", "gorgeous", "incredible", "yummy", "delicious",
                   "bonito", "bonita", "belle", "beau", "schön", "toll", "красиво",
-                  "❤", "❤️", "😍", "🔥", "👍", "👏", "✨", "😊")
+                  "❤", "😍", "🔥", "👍", "👏", "✨", "😊")
 NEGATIVE_WORDS = ("bad", "ugly", "hate", "boring", "worst", "awful", "terrible", "sad", "meh",
                   "gross", "fake", "poor", "disappointing", "horrible", "feo", "nul", "hässlich",
                   "👎", "😡", "😢")
 
-TOKEN_PATTERN = r"[\s.,;:!?()\[\]{}\"#@]+"
+NEGATIONS = ("not", "no", "never", "isnt", "dont", "doesnt", "didnt", "cant", "wont", "wasnt",
+             "nicht", "kein", "keine", "pas", "jamais", "nunca", "не")
+
+# A word, or one emoji of a run; skin tones and variation marks belong to none.
+TOKEN_PATTERN = "\\p{L}[\\p{L}\\p{M}]*|[\\p{So}]"
+NEGATED_WORDS = 3
 
 
 @dataset_job
 def comment_sentiment(t: SocialTables) -> DataFrame:
-    """Each comment scored by its words: positive, neutral or negative.
+    """Every comment, one row per id, scored by its words: positive, neutral or negative.
 
-    Whole texts are lower-cased and split into words (emoji count as words);
-    score = positive words - negative words. The word lists are a small
-    fixed map, so each comment is scored where it is read, by one
-    expression over its word array: no row per word, no join, no shuffle
-    beyond the comment de-duplication.
+    score = positive words - negative words; repeated emoji count each. One of
+    the ``NEGATED_WORDS`` words after a negation counts the other way round
+    ("not good", "I don't love it"). Each comment is scored where it is read,
+    by one expression over its words: no row per word and no join.
     """
-    weights = F.create_map(*[F.lit(x) for w, v in
-                             [(w, 1) for w in POSITIVE_WORDS] + [(w, -1) for w in NEGATIVE_WORDS]
-                             for x in (w, v)])
-    words = F.split(F.lower("comment_text"), TOKEN_PATTERN)
-    score = F.aggregate(words, F.lit(0).cast("long"),
-                        lambda acc, w: acc + F.coalesce(F.try_element_at(weights, w), F.lit(0)))
+    weights = F.create_map(*[F.lit(x) for words, weight in ((POSITIVE_WORDS, 1), (NEGATIVE_WORDS, -1))
+                             for word in words for x in (word, weight)])
+    plain = F.regexp_replace(F.lower("comment_text"), "['\u2019]", "")
+    words = F.regexp_extract_all(plain, F.lit(TOKEN_PATTERN), F.lit(0))
+    start = F.struct(F.lit(0).cast("long").alias("score"), F.lit(0).alias("negated"))
+
+    def step(state, word):
+        weight = F.coalesce(F.try_element_at(weights, word), F.lit(0))
+        turned = F.when(state["negated"] > 0, -weight).otherwise(weight)
+        left = (F.when(word.isin(*NEGATIONS), F.lit(NEGATED_WORDS)).when(weight != 0, F.lit(0))
+                .otherwise(F.greatest(state["negated"] - 1, F.lit(0))))
+        return F.struct((state["score"] + turned).alias("score"), left.alias("negated"))
+
+    score = F.aggregate(words, start, step)["score"]
     label = (F.when(F.col("score") > 0, F.lit("positive"))
              .when(F.col("score") < 0, F.lit("negative")).otherwise(F.lit("neutral")))
-    return (clean.valid_comments(t, with_text=True)
-            .select("id", score.alias("score"))
-            .select("id", "score", label.alias("sentiment")))
+    return (t.comments.groupBy("id").agg(F.min("comment_text").alias("comment_text"))
+            .select("id", score.alias("score")).select("id", "score", label.alias("sentiment")))

@@ -220,3 +220,36 @@ def tag_count_engagement(t: SocialTables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("photos"),
                  ratio(F.sum("likes"), F.count(F.lit(1))).alias("avg_likes"),
                  ratio(F.sum("comments"), F.count(F.lit(1))).alias("avg_comments")))
+
+
+@dataset_job
+def niche_tags(t: SocialTables) -> DataFrame:
+    """Hashtags on few photos whose photos draw more engagement than the platform's average photo.
+
+    Few means at most the median number of photos over all tags in use.
+    """
+    platform = photo_stats(t, ["likes", "comments"]).agg(
+        ratio(F.sum(F.col("likes") + F.col("comments")), F.count(F.lit(1)))).scalar()
+    tags = tag_stats(t, ["photos", "likes", "comments"])
+    rated = tags.select("tag_name", "photos", (F.col("likes") + F.col("comments")).alias("engagement"))
+    rated = (rated.withColumn("engagement_rate", ratio("engagement", "photos"))
+             .withColumn("platform_rate", platform).withColumn("_median", tags.agg(F.median("photos")).scalar()))
+    return (rated.filter((F.col("engagement_rate") > F.col("platform_rate")) & (F.col("photos") <= F.col("_median")))
+            .drop("_median"))
+
+
+@dataset_job
+def posting_vs_engagement_hours(t: SocialTables) -> DataFrame:
+    """Photos posted against likes and comments made, by weekday and hour, with their shares of all."""
+    def slots(df: DataFrame, time: str, name: str) -> DataFrame:
+        return (df.filter(F.col(time).isNotNull())
+                .groupBy(F.dayofweek(time).alias("day"), F.hour(time).alias("hour")).agg(F.count(F.lit(1)).alias(name)))
+    per = (slots(clean.valid_photos(t), "created_dat", "photos")
+           .join(slots(clean.valid_likes(t), "created_at", "likes"), ["day", "hour"], "full")
+           .join(slots(clean.valid_comments(t), "created_at", "comments"), ["day", "hour"], "full")
+           .fillna(0, subset=["photos", "likes", "comments"]))
+    whole = Window.partitionBy()  # at most 168 rows
+    made = F.col("likes") + F.col("comments")
+    return per.select("day", "hour", "photos", "likes", "comments",
+                      ratio("photos", F.sum("photos").over(whole)).alias("post_share"),
+                      ratio(made, F.sum(made).over(whole)).alias("engagement_share"))

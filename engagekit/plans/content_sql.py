@@ -131,3 +131,29 @@ SELECT t.tag_name, e.month, CAST(SUM(e.l) AS BIGINT) AS likes, CAST(SUM(e.c) AS
 FROM events e JOIN v_photo_tags pt ON pt.photo_id = e.photo_id JOIN tags t ON t.id = pt.tag_id
 GROUP BY t.tag_name, e.month
 """)
+
+NICHE_TAGS = reference("""
+, drawn AS (
+  SELECT p.id, (SELECT COUNT(*) FROM v_likes l WHERE l.photo_id = p.id)
+             + (SELECT COUNT(*) FROM v_comments c WHERE c.photo_id = p.id) AS e
+  FROM v_photos p),
+per_tag AS (
+  SELECT tag_id, COUNT(*) AS photos, SUM(e)::BIGINT AS engagement FROM v_photo_tags JOIN drawn ON photo_id = drawn.id GROUP BY 1)
+SELECT tag_name, photos, engagement, engagement / photos::DOUBLE AS engagement_rate,
+       (SELECT SUM(e)::DOUBLE / COUNT(*) FROM drawn) AS platform_rate
+FROM per_tag JOIN tags ON tags.id = tag_id
+WHERE engagement_rate > platform_rate AND photos <= (SELECT median(photos) FROM per_tag)
+""")
+
+POSTING_VS_ENGAGEMENT_HOURS = reference("""
+, acts AS (
+  SELECT created_dat AS moment, 1 AS p, 0 AS l, 0 AS c FROM v_photos
+  UNION ALL SELECT l.created_at, 0, 1, 0 FROM v_likes l SEMI JOIN v_photos p ON p.id = l.photo_id
+  UNION ALL SELECT c.created_at, 0, 0, 1 FROM v_comments c SEMI JOIN v_photos p ON p.id = c.photo_id),
+slots AS (
+  SELECT (dayofweek(moment) + 1)::INT AS day, hour(moment)::INT AS hour, SUM(p)::BIGINT AS photos, SUM(l)::BIGINT AS likes, SUM(c)::BIGINT AS comments
+  FROM acts WHERE moment IS NOT NULL GROUP BY 1, 2)
+SELECT *, photos / NULLIF(SUM(photos) OVER (), 0)::DOUBLE AS post_share,
+       (likes + comments) / NULLIF(SUM(likes + comments) OVER (), 0)::DOUBLE AS engagement_share
+FROM slots
+""")

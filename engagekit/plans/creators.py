@@ -250,7 +250,7 @@ def decline_alerts(t: SocialTables, as_of="2025-01-01", days: int = 14,
                     F.count_if(F.col("_p") == "previous").alias("previous")))
 
     likes = counted(clean.like_pairs(t, before=end))
-    comments = counted(clean.comment_rows(t).filter(ts < F.lit(end)))
+    comments = counted(clean.comment_rows(t, since=start, before=end))
     per_photo = likes.unionByName(comments)
     per_owner = (per_photo.join(clean.photo_owners(t), "photo_id")
                  .groupBy("owner_id").agg(F.sum("previous").alias("previous"),
@@ -308,28 +308,29 @@ def engagement_by_hour(t: SocialTables) -> DataFrame:
 
 
 @dataset_job
-def engagement_spikes(t: SocialTables, trailing_days: int = 7, lift: float = 2.0,
-                      min_events: int = 10) -> DataFrame:
-    """Days whose likes plus comments exceed ``lift`` x the mean of the previous days.
-
-    The mean is over the ``trailing_days`` calendar days before (days with
-    no events count 0). A day needs ``min_events`` events to qualify.
-    Daily totals are one row per day, so the trailing window runs on a small table.
+def engagement_spikes(t: SocialTables, trailing_days: int = 28, deviations: float = 4.0) -> DataFrame:
+    """Days whose likes plus comments lie far above what the days before would explain.
+
+    A day is held against the ``trailing_days`` calendar days before it, days
+    without events included, once that many lie inside the data. It is
+    reported when it exceeds their mean by more than ``deviations`` standard
+    deviations, which are taken as at least those of random arrivals at that
+    mean, so steady traffic gives nothing and a jump after silence is found.
     """
-    likes = (clean.valid_likes(t).filter(F.col("created_at").isNotNull())
-             .groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("likes")))
-    comments = (clean.valid_comments(t).filter(F.col("created_at").isNotNull())
-                .groupBy(F.to_date("created_at").alias("day"))
-                .agg(F.count(F.lit(1)).alias("comments")))
-    daily = (likes.join(comments, "day", "full").fillna(0, subset=["likes", "comments"])
-             .withColumn("events", F.col("likes") + F.col("comments"))
-             .withColumn("_d", F.unix_date("day")))
-    w = Window.orderBy("_d").rangeBetween(-trailing_days, -1)
-    daily = daily.withColumn(
-        "trailing_mean", F.coalesce(F.sum("events").over(w), F.lit(0)).cast("double")
-        / F.lit(float(trailing_days)))
-    return (daily.filter((F.col("events") >= min_events) &
-                         (F.col("trailing_mean") > 0) &
-                         (F.col("events") > F.lit(lift) * F.col("trailing_mean")))
-            .select("day", "likes", "comments", "events", "trailing_mean",
-                    (F.col("events") / F.col("trailing_mean")).alias("lift")))
+    def daily(df: DataFrame, name: str) -> DataFrame:
+        return (df.filter(F.col("created_at").isNotNull()).groupBy(F.to_date("created_at").alias("day"))
+                .agg(F.count(F.lit(1)).alias(name)))
+    likes = daily(t.likes.groupBy("user_id", "photo_id").agg(F.min("created_at").alias("created_at")), "likes")
+    comments = daily(t.comments.select("id", "created_at").distinct(), "comments")
+    days = (likes.join(comments, "day", "full").fillna(0, subset=["likes", "comments"])
+            .withColumn("events", F.col("likes") + F.col("comments")).withColumn("_d", F.unix_date("day")))
+    # One row per day: these windows run on a small table.
+    before = Window.orderBy("_d").rangeBetween(-trailing_days, -1)
+    mean = F.coalesce(F.sum("events").over(before), F.lit(0)) / F.lit(float(trailing_days))
+    square = F.coalesce(F.sum(F.col("events") * F.col("events")).over(before), F.lit(0)) / F.lit(float(trailing_days))
+    days = days.select("day", "likes", "comments", "events", mean.alias("trailing_mean"), square.alias("_square"),
+                       (F.col("_d") - F.min("_d").over(Window.partitionBy())).alias("_age"))
+    spread = F.sqrt(F.greatest(F.col("_square") - F.col("trailing_mean") ** 2, F.col("trailing_mean"), F.lit(1.0)))
+    return (days.withColumn("deviations", (F.col("events") - F.col("trailing_mean")) / spread)
+            .filter((F.col("_age") >= trailing_days) & (F.col("deviations") > deviations))
+            .select("day", "likes", "comments", "events", "trailing_mean", "deviations"))

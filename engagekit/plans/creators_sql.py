@@ -181,20 +181,3 @@ SELECT user_id, username, received, engagement_rank,
 FROM ranked
 """)
 
-ENGAGEMENT_SPIKES = reference("""
-, daily AS (
-  SELECT day, COUNT(*) FILTER (WHERE kind = 'l') AS likes, COUNT(*) FILTER (WHERE kind = 'c') AS comments
-  FROM (SELECT CAST(created_at AS DATE) AS day, 'l' AS kind FROM v_likes WHERE created_at IS NOT NULL
-        UNION ALL
-        SELECT CAST(created_at AS DATE), 'c' FROM v_comments WHERE created_at IS NOT NULL) e
-  GROUP BY day),
-with_mean AS (
-  SELECT day, likes, comments, likes + comments AS events,
-         CAST(COALESCE(SUM(likes + comments) OVER (
-           ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING), 0)
-           AS DOUBLE) / 7.0 AS trailing_mean
-  FROM daily)
-SELECT day, likes, comments, events, trailing_mean, events / trailing_mean AS lift
-FROM with_mean
-WHERE events >= 10 AND trailing_mean > 0 AND events > 2.0 * trailing_mean
-""")

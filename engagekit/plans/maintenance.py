@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit import schemas
-from engagekit.functions import fold_key
+from engagekit.functions import fold_key, folded
 from engagekit.operators import quality
 from engagekit.operators.stats import photo_stats, tag_stats, user_stats
 from engagekit.operators.tables import assign_dense_ids as _dense_ids
@@ -135,18 +135,22 @@ def assign_dense_ids(t: SocialTables) -> DataFrame:
 
 def rename_values(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
     """Rewrite ``column`` to ``new`` where it equals ``old`` ignoring case and accents."""
-    return update_where(df, fold_key(column) == F.lit(old), {column: F.lit(new)})
+    return update_where(df, fold_key(column) == F.lit(folded(old)), {column: F.lit(new)})
 
 
 @dataset_job
-def rename_engagement_type(t: SocialTables, old: str = "Like", new: str = "Heart") -> DataFrame:
-    """The interaction log with engagement type ``old`` rewritten to ``new``.
+def rename_engagement_type(t: SocialTables, old: str = "Like", new: str = "Heart",
+                           table_root: str | None = None) -> DataFrame:
+    """Rewrite the interaction log so that engagement type ``old`` reads ``new``; returns what was written.
 
     Every row is kept, repeats included. Matching ignores case and accents
-    but not spaces. ``sources.writer.replace_table`` makes the result the
-    table's new content atomically.
+    but not spaces. The result replaces the content of the table kept at
+    ``table_root`` (by default a new one in the shared folder) atomically.
     """
-    return rename_values(t.user_interactions, "Engagement_Type", old, new)
+    from engagekit.sources.writer import read_current, replace_table
+    root = table_root or new_work_dir(t.spark, "user_interactions")
+    replace_table(rename_values(t.user_interactions, "Engagement_Type", old, new), root)
+    return read_current(t.spark, root)
 
 
 def rename_engagement_type_in_place(spark, table_root: str, old: str = "Like",

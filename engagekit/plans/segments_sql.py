@@ -9,29 +9,6 @@ SELECT CASE WHEN p > 0 AND last_post < TIMESTAMP '2024-10-03 00:00:00' THEN 'Ina
 FROM v_user_stats GROUP BY 1
 """)
 
-# Engagement received over the real multiplying join of photos, likes and comments.
-USER_SEGMENTS = reference("""
-, received AS (
-  SELECT p.user_id, COUNT(l.user_id) + COUNT(c.id) AS recv
-  FROM v_photos p
-  LEFT JOIN v_likes l ON l.photo_id = p.id
-  LEFT JOIN v_comments c ON c.photo_id = p.id
-  GROUP BY p.user_id),
-measured AS (
-  SELECT s.user_id, s.username, s.created_at, s.p AS posts_made,
-         COALESCE(r.recv, 0) AS engagement_received,
-         CASE WHEN s.p = 0 THEN s.lg * greatest(s.cg, 1) + s.cg * greatest(s.lg, 1) ELSE 0 END
-           AS engagement_given
-  FROM v_user_stats s LEFT JOIN received r ON r.user_id = s.user_id)
-SELECT username, posts_made, engagement_received, engagement_given,
-       CASE WHEN posts_made > 4 AND engagement_received > 160 THEN 'Influencer/Creator'
-            WHEN posts_made <= 1 AND engagement_given > 450 THEN 'Heavy Lurker/Socializer'
-            WHEN posts_made = 0 AND engagement_given = 0
-                 AND created_at < TIMESTAMP '2024-01-01 00:00:00' THEN 'Dormant User'
-            ELSE 'Casual/General User' END AS user_segment
-FROM measured
-""")
-
 USER_SEGMENTS_CORRECTED = reference("""
 SELECT user_id, username, p AS posts_made, CAST(lr + cr AS BIGINT) AS engagement_received,
        lg + cg AS engagement_given,
@@ -52,25 +29,6 @@ SELECT username,
 FROM v_user_stats
 """)
 
-# Volume and engagement over the real three-way multiplying join.
-AMBASSADOR_SCORES = reference("""
-, joined AS (
-  SELECT p.user_id, COUNT(*) AS v, COUNT(l.user_id) + COUNT(c.id) AS r
-  FROM v_photos p
-  LEFT JOIN v_likes l ON l.photo_id = p.id
-  LEFT JOIN v_comments c ON c.photo_id = p.id
-  LEFT JOIN v_photo_tags pt ON pt.photo_id = p.id
-  GROUP BY p.user_id),
-scored AS (
-  SELECT s.user_id, s.username, j.v, j.r,
-         s.lg * greatest(s.cg, 1) + s.cg * greatest(s.lg, 1) AS g, s.followers
-  FROM joined j JOIN v_user_stats s ON s.user_id = j.user_id)
-SELECT username, v AS Content_Volume, CAST(r AS DOUBLE) / CAST(v AS DOUBLE) AS Engagement_Rate,
-       g AS Participation_Score, followers AS Total_Followers,
-       CAST(3 * r + 2 * g + v AS DOUBLE) / 10.0 AS Ambassador_Score
-FROM scored ORDER BY Ambassador_Score DESC, user_id LIMIT 10
-""")
-
 AMBASSADOR_SCORES_CORRECTED = reference("""
 SELECT username, p AS Content_Volume, CAST(lr + cr AS DOUBLE) / CAST(p AS DOUBLE) AS Engagement_Rate,
        lg + cg AS Participation_Score, followers AS Total_Followers,

@@ -113,6 +113,9 @@ SKEWED_COLUMNS = {
 }
 
 
+_HOT_KEYS: dict[tuple, dict[str, dict]] = {}
+
+
 class SocialTables:
     """The nine tables of one data set, opened lazily.
 
@@ -127,7 +130,7 @@ class SocialTables:
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
-        self._hot: dict[str, dict[str, list]] = {}
+        self._hot: dict[str, dict[str, dict]] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -149,14 +152,14 @@ class SocialTables:
             self._derived[key] = build()
         return self._derived[key]
 
-    def hot_keys(self, table: str, column: str) -> list:
+    def hot_keys(self, table: str, column: str) -> dict:
         """Hot values of ``table.column`` (see ``operators.skew``), found once.
 
         The skew-prone columns of a table (``SKEWED_COLUMNS``) are examined
         together, in one job.
         """
         from engagekit.operators.skew import find_hot_keys_by_column
-        found = self._hot.setdefault(table, {})
+        found = self._hot.setdefault(table, self._kept_hot_keys(table))
         if column not in found:
             wanted = [c for c in SKEWED_COLUMNS.get(table, ()) if c not in found]
             if column not in wanted:
@@ -164,6 +167,23 @@ class SocialTables:
             found.update(find_hot_keys_by_column(self.table(table), wanted))
         return found[column]
 
+    def _kept_hot_keys(self, table: str) -> dict[str, dict]:
+        """Where the hot keys of a stored table are kept while the session lasts.
+
+        A table that is written again has another time or size and starts anew,
+        and so do other partition counts, which decide what is hot.
+        """
+        if self.root is None or table in self._frames and table not in schemas.SCHEMAS:
+            return {}
+        jvm, path = self.spark.sparkContext._jvm, table_path(self.root, table)
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        fs = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(place)
+        conf = tuple(self.spark.conf.get(k, None) for k in
+                     ("spark.sql.shuffle.partitions", "engagekit.skew.hotKeyRows", "engagekit.skew.mode"))
+        version = (self.spark.sparkContext.applicationId, path, status.getModificationTime(), status.getLen(), conf)
+        return _HOT_KEYS.setdefault(version, {})
+
     def register_views(self) -> None:
         """Register every table as a temporary view under its own name."""
         for name in schemas.TABLE_NAMES:

@@ -1,13 +1,12 @@
 """Churn risk checked on held-out time; comment sentiment checked against plain Python."""
 
 import datetime as dt
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from engagekit.operators import clean
-from engagekit.plans import community
+from engagekit.functions import fold_key
+from engagekit.plans import community, creators
 from engagekit.sources.dataset import SocialTables
 
 
@@ -32,13 +31,29 @@ def test_churn_risk_predicts_held_out_silence(t):
     assert 0.0 <= row[0] <= row[1] <= 1.0
 
 
-def test_comment_sentiment_matches_plain_python(t):
-    got = {r.id: (r.score, r.sentiment) for r in community.comment_sentiment(t).collect()}
-    pos, neg = set(community.POSITIVE_WORDS), set(community.NEGATIVE_WORDS)
-    texts = clean.valid_comments(t, with_text=True).select("id", "comment_text").collect()
-    assert len(got) == len(texts)
-    for r in texts:
-        words = re.split(community.TOKEN_PATTERN, r.comment_text.lower())
-        score = sum(w in pos for w in words) - sum(w in neg for w in words)
-        label = "positive" if score > 0 else "negative" if score < 0 else "neutral"
-        assert got[r.id] == (score, label), r.comment_text
+def test_comment_sentiment(spark, t):
+    """Labelled by hand; the comments are made up for the test."""
+    said = [("So good!", 1), ("not good", -1), ("I don\u2019t love it", -1), ("😍😍", 2), ("👍🏽", 1), ("meh", -1),
+            ("never boring", 1), ("", 0), ("LOVE ❤️ it", 2), ("a photo of a tree", 0), ("not here. yesterday we met, good", 1)]
+    rows = [(k, text, 1, 1, None) for k, (text, _) in enumerate(said)] * 2
+    frames = {"comments": spark.createDataFrame(rows, "id long, comment_text string, user_id long, photo_id long, created_at timestamp_ntz")}
+    got = {r.id: r.score for r in community.comment_sentiment(SocialTables(spark, frames=frames)).collect()}
+    assert got == {k: score for k, (_, score) in enumerate(said)}
+    assert community.comment_sentiment(t).count() == t.comments.select("id").distinct().count()
+
+
+@pytest.mark.parametrize("extra,found", [({}, set()), ({60: 60}, {60}), ({d: -10 for d in range(40, 70)} | {75: 5}, {70, 71})])
+def test_engagement_spikes(spark, extra, found):
+    """Ten likes a day; with a planted jump; and going on after a month of silence."""
+    first = dt.datetime(2024, 1, 1)
+    likes = [(d * 1000 + k, 1, first + dt.timedelta(days=d)) for d in range(90) for k in range(10 + extra.get(d, 0))]
+    frames = {"likes": spark.createDataFrame(likes, "user_id long, photo_id long, created_at timestamp_ntz"),
+              "comments": spark.createDataFrame([], "id long, created_at timestamp_ntz")}
+    days = {(r.day - first.date()).days for r in creators.engagement_spikes(SocialTables(spark, frames=frames)).collect()}
+    assert days == found
+
+
+def test_names_fold_accents_and_case_only(spark):
+    pairs = [("é", "E", True), ("ß", "SS", True), ("ø", "o", False), ("ł", "l", False), ("²", "2", False), ("Ａ", "a", False), ("a ", "a", False)]
+    rows = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    assert all(r.got == r.same for r in rows.select("same", (fold_key("a") == fold_key("b")).alias("got")).collect())

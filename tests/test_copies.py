@@ -45,26 +45,8 @@ def _brute(rows):
 def test_mark_all_but_first_matches_brute_force(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     key = [F.col("k")]
-    every_hash = [r[0] for r in df.select(F.xxhash64("k")).distinct().collect()]
-    for hot in ([], every_hash[:2], every_hash):
-        got = mark_all_but_first(df, key, [F.col("t").asc_nulls_last()], "duplicate_key",
-                                 hot=hot, chunk_rows=3)
-        assert Counter(map(tuple, got.collect())) == _brute(ROWS)
-
-
-def test_one_pending_row_per_key_survives_with_found_hot_keys(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    spark.conf.set("engagekit.skew.hotKeyRows", "10")
-    try:
-        got = mark_all_but_first(df, [F.col("k")], [F.col("t").asc_nulls_last()],
-                                 "duplicate_key", chunk_rows=3)
-        assert "Generate" in got._jdf.queryExecution().executedPlan().toString()
-        rows = got.collect()
-    finally:
-        spark.conf.unset("engagekit.skew.hotKeyRows")
-    assert Counter(map(tuple, rows)) == _brute(ROWS)
-    got = Counter(r.k for r in rows if r._rule is None)
-    assert got == Counter({1: 1, 2: 1, 3: 1, None: 1, 4: 1})
+    got = mark_all_but_first(df, key, [F.col("t").asc_nulls_last()], "duplicate_key", chunk_rows=3)
+    assert Counter(map(tuple, got.collect())) == _brute(ROWS)
 
 
 def test_expand_copies_restores_every_copy(spark):

@@ -36,3 +36,19 @@ def test_date_range_reaches_the_scan(spark, sf0001):
     df = activity.monthly_engagement_rank(SocialTables(spark, sf0001))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), LessThan(created_at" in plan
+    assert re.search(r"comments\.parquet.*PushedFilters: \[[^\]]*GreaterThanOrEqual\(created_at[^\]]*LessThan\(created_at", plan)
+
+
+@pytest.mark.parametrize("query", [activity.user_activity, segments.user_segments, activity.follower_counts],
+                         ids=lambda q: q.__name__)
+def test_hot_keys_do_not_multiply_scans(spark, sf0001, query):
+    def scans(forced):
+        if forced:
+            spark.conf.set("engagekit.skew.hotKeyRows", "10")
+        try:
+            plan = query(SocialTables(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+        finally:
+            spark.conf.unset("engagekit.skew.hotKeyRows")
+        return {c: len(re.findall(rf"Relation \[[^\]]*{c}#", plan)) for c in ("created_at", "comment_text", "follower_id")}, "_salt" in plan
+    (plain, _), (hot, salted) = scans(False), scans(True)
+    assert salted and hot == plain and any(plain.values())

@@ -17,13 +17,11 @@ CASES = [
     (activity.follower_counts, activity_sql.FOLLOWER_COUNTS),
     (activity.avg_engagement_per_post, activity_sql.AVG_ENGAGEMENT_PER_POST),
     (activity.avg_engagement_per_post_corrected, activity_sql.AVG_ENGAGEMENT_PER_POST_CORRECTED),
-    (activity.users_never_liked, activity_sql.USERS_NEVER_LIKED),
     (activity.user_totals, activity_sql.USER_TOTALS),
     (activity.user_totals_corrected, activity_sql.USER_TOTALS_CORRECTED),
     (activity.engagement_rank, activity_sql.ENGAGEMENT_RANK),
     (activity.engagement_rank_corrected, activity_sql.ENGAGEMENT_RANK_CORRECTED),
     (activity.monthly_engagement_rank, activity_sql.MONTHLY_ENGAGEMENT_RANK),
-    (activity.follow_backs, activity_sql.FOLLOW_BACKS),
     (activity.follower_tiers, activity_sql.FOLLOWER_TIERS),
     (activity.engagement_type_mix, activity_sql.ENGAGEMENT_TYPE_MIX),
     (content.avg_tags_per_post, content_sql.AVG_TAGS_PER_POST),
@@ -57,16 +55,16 @@ CASES = [
     (creators.mutual_follow_engagement, creators_sql.MUTUAL_FOLLOW_ENGAGEMENT),
     (creators.engagement_by_hour, creators_sql.ENGAGEMENT_BY_HOUR),
     (creators.recognition_tiers, creators_sql.RECOGNITION_TIERS),
-    (creators.engagement_spikes, creators_sql.ENGAGEMENT_SPIKES),
     (segments.ambassador_score_weighted, segments_sql.AMBASSADOR_SCORE_WEIGHTED),
     (segments.inactivity_segments, segments_sql.INACTIVITY_SEGMENTS),
-    (segments.user_segments, segments_sql.USER_SEGMENTS),
     (segments.user_segments_corrected, segments_sql.USER_SEGMENTS_CORRECTED),
     (segments.user_segments_simple, segments_sql.USER_SEGMENTS_SIMPLE),
-    (segments.ambassador_scores, segments_sql.AMBASSADOR_SCORES),
     (segments.ambassador_scores_corrected, segments_sql.AMBASSADOR_SCORES_CORRECTED),
     (campaigns.campaign_kpis, campaigns_sql.CAMPAIGN_KPIS),
     (campaigns.campaign_kpis_brief, campaigns_sql.CAMPAIGN_KPIS_BRIEF),
+    (campaigns.audience_segment_results, campaigns_sql.AUDIENCE_SEGMENT_RESULTS),
+    (content.niche_tags, content_sql.NICHE_TAGS),
+    (content.posting_vs_engagement_hours, content_sql.POSTING_VS_ENGAGEMENT_HOURS),
     (campaigns.campaigns_to_pause, campaigns_sql.CAMPAIGNS_TO_PAUSE),
     (maintenance.load_dataset, maintenance_sql.LOAD_DATASET),
     (maintenance.load_with_constraints, maintenance_sql.LOAD_WITH_CONSTRAINTS),

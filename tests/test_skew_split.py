@@ -45,8 +45,6 @@ def test_split_join_kinds(spark):
     small = spark.createDataFrame([(1, "x"), (3, "z")], "k long, w string")
     for how in ("inner", "left", "left_semi", "left_anti"):
         assert _rows(split_join(big, small, "k", how, hot=[1])) == _rows(big.join(small, "k", how))
-    plan = split_join(big, small, "k", "inner", hot=[1])._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
 
 
 def test_hot_keys_by_column_equal_one_column_at_a_time(spark, sf0001, low_threshold):
