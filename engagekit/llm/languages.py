@@ -106,7 +106,8 @@ def fit_chain(passages: list[tuple[str, list[str]]], seed: int = 7) -> Model:
                 frequent[word] = 1 + k % 62
     vocabulary = sorted({word for _, words in passages for word in words})
     number = {word: k for k, word in enumerate(vocabulary)}
-    features = word_features(vocabulary, frequent)
+    parts = [word_features(vocabulary[k:k + 10_000], frequent).astype(np.int32) for k in range(0, len(vocabulary), 10_000)]
+    features = np.concatenate(parts) if parts else np.zeros((0, 1), np.int32)
     passages = sorted((lang, words) for lang, words in passages if len(words) == PASSAGE_WORDS)
     ids = np.array([[number[w] for w in words] for _, words in passages]).reshape(-1, PASSAGE_WORDS)
     gold = np.array([languages.index(lang) for lang, _ in passages], np.int64)
