@@ -48,10 +48,10 @@ def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         jumps.append(state.where("parent is not null").select("tree", "node", F.col("parent").alias("above")))
         above = state.select("tree", F.col("node").alias("parent"), F.col("parent").alias("next"),
                              F.col("score").alias("more"), F.col("depth").alias("higher"))
-        state = settled(state.join(above, ["tree", "parent"], "left").select(
-            "tree", "node", F.col("next").alias("parent"),
-            (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("higher", F.lit(0))).alias("depth")))
+        further = state.where("parent is not null").join(above, ["tree", "parent"]).select(
+            "tree", "node", F.col("next").alias("parent"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("depth") + F.col("higher")).alias("depth"))
+        state = settled(state.where("parent is null").select(*further.columns).union(further))
         left = state.where("parent is not null").count()
         if left == waiting:
             break
