@@ -129,6 +129,7 @@ class SocialTables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._supplied = frozenset(self._frames)
         self._derived: dict[str, DataFrame] = {}
         self._hot: dict[str, dict[str, dict]] = {}
 
@@ -173,7 +174,7 @@ class SocialTables:
         A table that is written again has another time or size and starts anew,
         and so do other partition counts, which decide what is hot.
         """
-        if self.root is None or table in self._frames and table not in schemas.SCHEMAS:
+        if self.root is None or table in self._supplied:
             return {}
         jvm, path = self.spark.sparkContext._jvm, table_path(self.root, table)
         place = jvm.org.apache.hadoop.fs.Path(path)
