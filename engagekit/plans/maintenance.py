@@ -21,6 +21,7 @@ from engagekit.operators.tables import assign_dense_ids as _dense_ids
 from engagekit.operators.tables import update_where
 from engagekit.session import new_work_dir
 from engagekit.sources.dataset import SocialTables, dataset_job
+from engagekit.sources.writer import write_and_read as _written
 from engagekit.sources.writer import write_table
 
 
@@ -166,12 +167,6 @@ def rename_engagement_type_in_place(spark, table_root: str, old: str = "Like",
     return replace_table(rename_values(current, "Engagement_Type", old, new), table_root)
 
 
-def _written(df: DataFrame, job: str, out_path: str | None) -> DataFrame:
-    path = out_path or new_work_dir(df.sparkSession, job)
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataset_job
 def build_photo_stats(t: SocialTables, out_path: str | None = None) -> DataFrame:
     """Write the per-photo count table (likers, comments, tags) and read it back."""

@@ -1,41 +1,48 @@
 """Engagement counts kept current while likes and comments arrive as streams.
 
 Both jobs read likes and comments with Structured Streaming (file sources
-here; any streaming source with the same columns works), drop rows naming
-users or photos that do not exist (stream-static semi joins), and count each
-like pair and comment id once however often or late it arrives.
-
-* ``start_photo_engagement``: streaming de-duplication, then a per-photo
-  count in update mode. Each micro-batch upserts the changed photos'
-  absolute counts into the photo table as one update set keyed by its batch
-  id; the current table is the latest row per photo. Replaying a batch
-  after a failure rewrites the same update set, so nothing is counted twice.
-* ``start_hourly_engagement``: a like counts in the hour of its *earliest*
-  timed copy, and an earlier copy may arrive after a later one. A streaming
-  aggregation keyed by like pair or comment id keeps the earliest time seen
-  (JVM state store, no Python); each micro-batch writes the keys whose
-  state it touched, with their earliest time so far, as one update set. The
-  hourly counts are one aggregation over the latest time of each key. Event
-  time carries a 30-day watermark; key state is kept without timeout, since
-  a repeated like may come any time later and must still count once.
-
-Progress lives in the checkpoint folder: restarting a job with the same
+here; any streaming source with the same columns works) and count each like
+pair and comment id once, however often or late it arrives. Nothing is
+dropped for naming a user or photo that does not exist yet: those tables are
+consulted when the counts are read, so a like that arrives before its photo
+or its author counts from the moment that row is there.
+
+* ``start_photo_engagement``: streaming de-duplication; each micro-batch adds
+  one set of counts per photo, and per user for users not yet known.
+* ``start_event_times``: a like counts at its *earliest* time, and an earlier
+  copy may arrive after a later one. A streaming aggregation keeps the
+  earliest time of each like pair and comment id (JVM state store, no
+  Python); each micro-batch adds one set with the keys it touched. Hourly
+  counts and each day's trending tags are read from it. Event time carries a
+  30-day watermark; key state is kept without timeout, since a repeated like
+  may come any time later and must still count once.
+
+Sets are keyed by batch id, so a batch that is replayed after a failure
+replaces its own set. Every ``MERGE_EVERY`` batches all sets are merged into
+one. Progress lives in the checkpoint folder: restarting a job with the same
 folders resumes where it stopped.
 """
 
 from __future__ import annotations
 
 import os
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from engagekit import schemas
-from engagekit.operators.skew import find_hot_keys, split_join
+from engagekit.operators import clean
 from engagekit.session import new_work_dir
-from engagekit.sources.dataset import read_table, table_path
+from engagekit.sources.dataset import SocialTables, dataset_job, read_table, table_path
 
 LATENESS = "30 days"
+#: Micro-batches after which their sets are merged into one.
+MERGE_EVERY = 60
+
+COUNTS = "photo_id long, unknown_user long, likes long, comments long"
+TIMES = "kind string, photo_id long, user_id long, member long, first_at timestamp_ntz"
 
 
 def stream_path(root: str, name: str) -> str:
@@ -61,136 +68,161 @@ def read_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def engagement_events(likes: DataFrame, comments: DataFrame, users: DataFrame,
-                      photos: DataFrame, hot_photos: list | None = None) -> DataFrame:
-    """(kind, photo_id, member, created_at) for likes and comments naming existing rows.
+def engagement_events(likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """(kind, photo_id, user_id, member, created_at) of every like and comment.
 
     ``member`` is the liker for a like and the comment id for a comment, so
     (kind, photo_id, member) identifies one like pair or one comment.
-    ``hot_photos`` (e.g. the hot keys of the stored likes) take the hot-key
-    split in the stream-static join, so the viral photo's rows of a
-    micro-batch do not all meet in one task.
     """
-    user_ids = users.select(F.col("id").alias("user_id"))
-    photo_ids = photos.join(user_ids, "user_id", "left_semi").select(F.col("id").alias("photo_id"))
+    def of(df: DataFrame, kind: str, member: str) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), "photo_id", "user_id", F.col(member).alias("member"), "created_at")
+    return of(likes, "like", "user_id").unionByName(of(comments, "comment", "id"))
 
-    def valid(df: DataFrame) -> DataFrame:
-        return split_join(df.join(user_ids, "user_id", "left_semi"), photo_ids, "photo_id",
-                          "left_semi", list(hot_photos or []))
 
-    like_events = valid(likes).select(F.lit("like").alias("kind"), "photo_id",
-                                      F.col("user_id").alias("member"), "created_at")
-    comment_events = valid(comments).select(F.lit("comment").alias("kind"), "photo_id",
-                                            F.col("id").alias("member"), "created_at")
-    return like_events.unionByName(comment_events)
+def _merged_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Last batch of every complete merged set below ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/merged/upto=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [int(f.getPath().getParent().getName().split("=")[1]) for f in found or []]
 
 
-def _batch_writer(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-    return write
+def _read_sets(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The newest merged set and the sets of later batches; empty before the first batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/sets")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    last = max(_merged_batches(spark, folder), default=-1)
+    later = (spark.read.schema(f"{schema}, batch_id long").parquet(f"{folder}/sets")
+             .filter(F.col("batch_id") > last).drop("batch_id"))
+    return later if last < 0 else later.unionByName(
+        spark.read.schema(schema).parquet(f"{folder}/merged/upto={last}"))
+
 
+def _start(df: DataFrame, mode: str, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+           checkpoint: str, available_now: bool, prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+           merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{folder}/sets/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0 and batch_id not in _merged_batches(batch.sparkSession, folder):
+            merge(_read_sets(batch.sparkSession, folder, schema)).write.mode("overwrite").parquet(
+                f"{folder}/merged/upto={batch_id}")
 
-def _start(df: DataFrame, mode: str, folder: str, checkpoint: str, available_now: bool,
-           name: str) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(_batch_writer(folder))
-              .option("checkpointLocation", checkpoint).queryName(name))
+    writer = (df.writeStream.outputMode(mode).foreachBatch(write)
+              .option("checkpointLocation", checkpoint).queryName(f"engagement_{os.path.basename(folder)}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
 
 
-def start_photo_engagement(events: DataFrame, table_root: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep (photo_id, likes, comments) current in the photo table at ``table_root``."""
-    distinct = events.dropDuplicates(["kind", "photo_id", "member"])
-    counts = distinct.groupBy("photo_id").agg(
-        F.count_if(F.col("kind") == "like").alias("likes"),
-        F.count_if(F.col("kind") == "comment").alias("comments"))
-    return _start(counts, "update", f"{table_root}/updates", checkpoint, available_now,
-                  f"photo_engagement_{os.path.basename(table_root)}")
+def _sum_counts(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
+
+
+def start_photo_engagement(events: DataFrame, read_users: Callable[[SparkSession], DataFrame], table_root: str,
+                           checkpoint: str, available_now: bool = True,
+                           merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep like and comment counts per photo at ``table_root``.
+
+    ``read_users`` opens the users table anew for each micro-batch. Counts are
+    combined before the shuffle by photo, so a viral photo is one row per task.
+    """
+    def counted(batch: DataFrame) -> DataFrame:
+        known = read_users(batch.sparkSession).select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
+        unknown = F.when(F.col("known").isNull(), F.col("user_id"))
+        return (batch.join(known, "user_id", "left").groupBy("photo_id", unknown.alias("unknown_user"))
+                .agg(F.count_if(F.col("kind") == "like").alias("likes"),
+                     F.count_if(F.col("kind") == "comment").alias("comments")))
+
+    distinct = events.drop("created_at").dropDuplicates(["kind", "photo_id", "member"])
+    return _start(distinct, "append", table_root, COUNTS, lambda df: _sum_counts(df, "photo_id", "unknown_user"),
+                  checkpoint, available_now, counted, merge_every)
+
+
+def read_photo_engagement(t: SocialTables, table_root: str) -> DataFrame:
+    """Current counts of every existing photo with a like or comment by an existing user."""
+    counts = _read_sets(t.spark, table_root, COUNTS)
+    waited = counts.filter("unknown_user IS NOT NULL").join(
+        clean.user_keys(t, "unknown_user"), "unknown_user", "left_semi")
+    total = _sum_counts(counts.filter("unknown_user IS NULL").unionByName(waited), "photo_id")
+    return total.join(clean.photo_keys(t), "photo_id", "left_semi").select("photo_id", "likes", "comments")
 
 
-def read_photo_engagement(spark: SparkSession, table_root: str) -> DataFrame:
-    """The photo table's current rows: the latest update of each photo."""
-    updates = _read_sets(spark, f"{table_root}/updates",
-                         "photo_id long, likes long, comments long, batch_id long")
-    latest = updates.groupBy("photo_id").agg(
-        F.max_by(F.struct("likes", "comments"), "batch_id").alias("_c"))
-    return latest.select("photo_id", F.col("_c.likes").alias("likes"),
-                         F.col("_c.comments").alias("comments"))
+def _earliest(times: DataFrame) -> DataFrame:
+    return times.groupBy("kind", "photo_id", "user_id", "member").agg(F.min("first_at").alias("first_at"))
 
 
-def start_hourly_engagement(events: DataFrame, table_root: str, checkpoint: str,
-                            available_now: bool = True, lateness: str = LATENESS) -> StreamingQuery:
+def start_event_times(events: DataFrame, table_root: str, checkpoint: str, available_now: bool = True,
+                      lateness: str = LATENESS, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Maintain the earliest time of every like pair and comment id at ``table_root``."""
     timed = (events.filter(F.col("created_at").isNotNull())
              .withColumn("event_time", F.col("created_at").cast("timestamp"))
-             .withWatermark("event_time", lateness))
-    earliest = timed.groupBy("kind", "photo_id", "member").agg(
-        F.min("created_at").alias("first_at"))
-    return _start(earliest, "update", f"{table_root}/keys", checkpoint, available_now,
-                  f"hourly_engagement_{os.path.basename(table_root)}")
+             .withWatermark("event_time", lateness).withColumnRenamed("created_at", "first_at"))
+    return _start(_earliest(timed), "update", table_root, TIMES, _earliest, checkpoint, available_now,
+                  merge_every=merge_every)
 
 
-def read_hourly_engagement(spark: SparkSession, table_root: str) -> DataFrame:
-    """window_start, likes, comments for every hour with at least one event.
+def _counts_by(t: SocialTables, table_root: str, period) -> DataFrame:
+    """(photo_id, period, likes, comments) by existing users; a key's time can only have moved earlier."""
+    times = _earliest(_read_sets(t.spark, table_root, TIMES)).join(clean.user_keys(t), "user_id", "left_semi")
+    return times.groupBy("photo_id", period.alias("period")).agg(
+        F.count_if(F.col("kind") == "like").alias("likes"), F.count_if(F.col("kind") == "comment").alias("comments"))
 
-    Each key's earliest time can only move earlier, so its current value is
-    the minimum over its update sets.
-    """
-    keys = _read_sets(spark, f"{table_root}/keys",
-                      "kind string, photo_id long, member long, first_at timestamp_ntz, "
-                      "batch_id long")
-    current = keys.groupBy("kind", "photo_id", "member").agg(F.min("first_at").alias("first_at"))
-    hourly = current.groupBy(F.date_trunc("hour", "first_at").cast("timestamp_ntz")
-                             .alias("window_start")).agg(
-        F.count_if(F.col("kind") == "like").alias("likes"),
-        F.count_if(F.col("kind") == "comment").alias("comments"))
-    return hourly.select("window_start", "likes", "comments")
 
+def read_hourly_engagement(t: SocialTables, table_root: str) -> DataFrame:
+    """window_start, likes, comments for every hour with at least one event."""
+    hour = F.date_trunc("hour", "first_at").cast("timestamp_ntz")
+    counts = _counts_by(t, table_root, hour).join(clean.photo_keys(t), "photo_id", "left_semi")
+    return _sum_counts(counts, "period").withColumnRenamed("period", "window_start")
 
-def _read_sets(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All per-batch sets below ``folder``; empty before the first batch."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder)
+
+def read_trending_tags(t: SocialTables, table_root: str, top: int = 10) -> DataFrame:
+    """Each day's tags with most likes plus comments on their photos; ties share a rank."""
+    per_tag = _sum_counts(_counts_by(t, table_root, F.to_date("first_at")).join(clean.tag_pairs(t), "photo_id"),
+                          "period", "tag_id")
+    most = Window.partitionBy("period").orderBy((F.col("likes") + F.col("comments")).desc())  # at most all tags
+    return (per_tag.withColumn("rank", F.rank().over(most)).filter(F.col("rank") <= top)
+            .join(t.tags.select(F.col("id").alias("tag_id"), "tag_name"), "tag_id")
+            .select(F.col("period").alias("day"), "tag_name", "likes", "comments", "rank"))
 
 
-def _events_from_folder(spark: SparkSession, data_dir: str,
-                        max_files_per_trigger: int | None) -> DataFrame:
-    likes = read_stream(spark, stream_path(data_dir, "likes"), "likes", max_files_per_trigger)
-    comments = read_stream(spark, stream_path(data_dir, "comments"), "comments",
-                           max_files_per_trigger)
-    # Likes already landed, read as the stream reads them, show the hot photos.
-    landed_likes = (spark.read.schema(schemas.SCHEMAS["likes"])
-                    .option("recursiveFileLookup", "true")
-                    .parquet(stream_path(data_dir, "likes")))
-    return engagement_events(likes, comments, read_table(spark, data_dir, "users"),
-                             read_table(spark, data_dir, "photos"),
-                             find_hot_keys(landed_likes, "photo_id"))
+def _events_from_folder(t: SocialTables, max_files_per_trigger: int | None) -> DataFrame:
+    likes, comments = (read_stream(t.spark, stream_path(t.root, name), name, max_files_per_trigger)
+                       for name in ("likes", "comments"))
+    return engagement_events(likes, comments)
 
 
-def live_photo_engagement(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+@dataset_job
+def live_photo_engagement(t: SocialTables, work_dir: str | None = None,
+                          max_files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Run the per-photo stream over the folder's likes and comments to the end.
 
     ``work_dir`` holds the photo table and the checkpoint; passing the same
     folder again resumes from the checkpoint.
     """
-    root = work_dir or new_work_dir(spark, "live_photo_engagement")
-    events = _events_from_folder(spark, data_dir, max_files_per_trigger)
-    start_photo_engagement(events, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return read_photo_engagement(spark, f"{root}/table")
-
-
-def live_hourly_engagement(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the hourly stream over the folder's likes and comments to the end."""
-    root = work_dir or new_work_dir(spark, "live_hourly_engagement")
-    events = _events_from_folder(spark, data_dir, max_files_per_trigger)
-    start_hourly_engagement(events, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return read_hourly_engagement(spark, f"{root}/table")
+    root = work_dir or new_work_dir(t.spark, "live_photo_engagement")
+    start_photo_engagement(_events_from_folder(t, max_files_per_trigger),
+                           lambda spark: read_table(spark, t.root, "users"), f"{root}/table", f"{root}/checkpoint",
+                           merge_every=merge_every).awaitTermination()
+    return read_photo_engagement(t, f"{root}/table")
+
+
+def _event_times(t: SocialTables, root: str, max_files_per_trigger: int | None, merge_every: int) -> str:
+    start_event_times(_events_from_folder(t, max_files_per_trigger), f"{root}/table", f"{root}/checkpoint",
+                      merge_every=merge_every).awaitTermination()
+    return f"{root}/table"
+
+
+@dataset_job
+def live_hourly_engagement(t: SocialTables, work_dir: str | None = None,
+                           max_files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Run the event-time stream over the folder's likes and comments to the end; hourly counts."""
+    root = work_dir or new_work_dir(t.spark, "live_hourly_engagement")
+    return read_hourly_engagement(t, _event_times(t, root, max_files_per_trigger, merge_every))
+
+
+@dataset_job
+def live_trending_tags(t: SocialTables, work_dir: str | None = None,
+                       max_files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Run the event-time stream over the folder's likes and comments to the end; each day's top tags."""
+    root = work_dir or new_work_dir(t.spark, "live_trending_tags")
+    return read_trending_tags(t, _event_times(t, root, max_files_per_trigger, merge_every))

@@ -15,3 +15,15 @@ SELECT CAST(h AS TIMESTAMP) AS window_start, CAST(SUM(is_like) AS BIGINT) AS lik
        CAST(SUM(1 - is_like) AS BIGINT) AS comments
 FROM events GROUP BY h
 """)
+
+LIVE_TRENDING_TAGS = reference("""
+, events AS (
+  SELECT photo_id, created_at, 1 AS is_like FROM v_likes WHERE created_at IS NOT NULL
+  UNION ALL
+  SELECT photo_id, created_at, 0 FROM v_comments WHERE created_at IS NOT NULL)
+SELECT CAST(e.created_at AS DATE) AS day, t.tag_name, CAST(SUM(is_like) AS BIGINT) AS likes,
+       CAST(SUM(1 - is_like) AS BIGINT) AS comments,
+       CAST(rank() OVER (PARTITION BY CAST(e.created_at AS DATE) ORDER BY COUNT(*) DESC) AS INTEGER) AS rank
+FROM events e JOIN v_photo_tags pt ON pt.photo_id = e.photo_id JOIN tags t ON t.id = pt.tag_id
+GROUP BY CAST(e.created_at AS DATE), t.tag_name QUALIFY rank <= 10
+""")

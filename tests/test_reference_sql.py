@@ -6,8 +6,9 @@ import pytest
 from conftest import assert_same_rows, data_root
 
 from engagekit.plans import (activity, activity_sql, campaigns, campaigns_sql, content,
-                             content_sql, creators, creators_sql, maintenance, maintenance_sql,
-                             segments, segments_sql)
+                             content_sql, creators, creators_sql, discovery, discovery_sql,
+                             maintenance, maintenance_sql, reports, reports_sql, segments,
+                             segments_sql)
 from engagekit.sources.dataset import SocialTables
 from engagekit.streaming import live, live_sql
 
@@ -66,6 +67,10 @@ CASES = [
     (content.niche_tags, content_sql.NICHE_TAGS),
     (content.posting_vs_engagement_hours, content_sql.POSTING_VS_ENGAGEMENT_HOURS),
     (campaigns.campaigns_to_pause, campaigns_sql.CAMPAIGNS_TO_PAUSE),
+    (reports.weekly_kpi_report, reports_sql.WEEKLY_KPI_REPORT),
+    (reports.creator_monthly_report, reports_sql.CREATOR_MONTHLY_REPORT),
+    (reports.signup_retention, reports_sql.SIGNUP_RETENTION),
+    (discovery.recommend_photos, discovery_sql.RECOMMEND_PHOTOS),
     (maintenance.load_dataset, maintenance_sql.LOAD_DATASET),
     (maintenance.load_with_constraints, maintenance_sql.LOAD_WITH_CONSTRAINTS),
     (maintenance.duplicate_keys, maintenance_sql.DUPLICATE_KEYS),
@@ -93,6 +98,7 @@ def test_matches_reference(spark, folder, query, sql):
 @pytest.mark.parametrize("query,sql", [
     (live.live_photo_engagement, live_sql.LIVE_PHOTO_ENGAGEMENT),
     (live.live_hourly_engagement, live_sql.LIVE_HOURLY_ENGAGEMENT),
-], ids=["live_photo_engagement", "live_hourly_engagement"])
+    (live.live_trending_tags, live_sql.LIVE_TRENDING_TAGS),
+], ids=["live_photo_engagement", "live_hourly_engagement", "live_trending_tags"])
 def test_stream_final_state_matches_reference(spark, sf0001, query, sql):
     assert_same_rows(query(spark, sf0001), sf0001, sql)

@@ -17,10 +17,11 @@ def _write(df, path):
 
 @pytest.fixture
 def arriving(spark, sf0001, tmp_path):
-    """A folder whose likes and comments arrive in two waves, out of order."""
+    """A folder whose likes and comments arrive in two waves, out of order, some before their photo and user."""
     src = tmp_path / "src"
-    for name in ("users", "photos"):
-        _write(read_table(spark, sf0001, name), str(src / f"{name}.parquet"))
+    parents = {name: read_table(spark, sf0001, name) for name in ("users", "photos")}
+    for name, df in parents.items():
+        _write(df.filter("id % 3 > 0"), str(src / f"{name}.parquet"))
     likes = read_table(spark, sf0001, "likes").withColumn("_h", F.abs(F.hash("user_id", "photo_id")) % 3)
     comments = read_table(spark, sf0001, "comments").withColumn("_h", F.abs(F.hash("id")) % 2)
     # Made up for the test: a late copy of an existing like, timed earlier than every other row.
@@ -34,6 +35,8 @@ def arriving(spark, sf0001, tmp_path):
         _write(comments.filter("_h = 1").drop("_h"), str(src / "comments" / "a"))
 
     def second_wave():
+        for name, df in parents.items():
+            df.filter("id % 3 = 0").write.mode("append").parquet(str(src / f"{name}.parquet"))
         _write(likes.filter("_h = 0").drop("_h"), str(src / "likes" / "c"))
         _write(likes.filter("_h = 1").drop("_h"), str(src / "likes" / "d"))  # replayed export
         _write(early, str(src / "likes" / "e"))
@@ -46,9 +49,9 @@ def test_photo_engagement_resumes_without_double_counting(spark, sf0001, tmp_pat
     src, first_wave, second_wave, _ = arriving
     work = str(tmp_path / "work")
     first_wave()
-    live.live_photo_engagement(spark, src, work_dir=work, max_files_per_trigger=1).count()
+    live.live_photo_engagement(spark, src, work_dir=work, max_files_per_trigger=1, merge_every=2).count()
     second_wave()
-    got = live.live_photo_engagement(spark, src, work_dir=work, max_files_per_trigger=1)
+    got = live.live_photo_engagement(spark, src, work_dir=work, max_files_per_trigger=1, merge_every=2)
     want = (photo_stats(SocialTables(spark, sf0001), ["likes", "comments"])
             .filter("likes > 0 OR comments > 0").select("photo_id", "likes", "comments"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -58,11 +61,11 @@ def test_hourly_engagement_moves_a_like_to_its_earliest_hour(spark, sf0001, tmp_
     src, first_wave, second_wave, pair = arriving
     work = str(tmp_path / "work")
     first_wave()
-    live.live_hourly_engagement(spark, src, work_dir=work, max_files_per_trigger=2).count()
+    live.live_hourly_engagement(spark, src, work_dir=work, max_files_per_trigger=2, merge_every=2).count()
     second_wave()
     got = {r.window_start: (r.likes, r.comments)
            for r in live.live_hourly_engagement(spark, src, work_dir=work,
-                                                max_files_per_trigger=2).collect()}
+                                                max_files_per_trigger=2, merge_every=2).collect()}
     t = SocialTables(spark, sf0001)
     from engagekit.operators import clean
     likes = clean.valid_likes(t)
@@ -76,15 +79,3 @@ def test_hourly_engagement_moves_a_like_to_its_earliest_hour(spark, sf0001, tmp_
     want = {h: (want_l.get(h, 0), want_c.get(h, 0)) for h in set(want_l) | set(want_c)}
     assert got == want
     assert got[dt.datetime(2016, 5, 1, 0, 0)][0] >= 1
-
-
-def test_photo_engagement_with_hot_photo_split(spark, sf0001, tmp_path):
-    spark.conf.set("engagekit.skew.hotKeyRows", "50")
-    try:
-        got = live.live_photo_engagement(spark, sf0001, work_dir=str(tmp_path / "w"))
-        rows = sorted(map(tuple, got.collect()))
-    finally:
-        spark.conf.unset("engagekit.skew.hotKeyRows")
-    want = (photo_stats(SocialTables(spark, sf0001), ["likes", "comments"])
-            .filter("likes > 0 OR comments > 0").select("photo_id", "likes", "comments"))
-    assert rows == sorted(map(tuple, want.collect()))
