@@ -5,6 +5,7 @@
   strings stay in the JVM; only the others go through an Arrow function.
 * ``at_least_one``: ``greatest(x, 1)``, the number of rows a left join emits
   for ``x`` matches.
+* ``exact``: a count whose products may pass 64 bits.
 * ``ratio``: a double quotient that is null on a zero or null divisor.
 * ``round_half_even``: rounding to ``n`` places with halves to even.
 """
@@ -46,6 +47,11 @@ def at_least_one(c: str | Column) -> Column:
     return F.greatest(_col(c), F.lit(1))
 
 
+def exact(c: str | Column) -> Column:
+    """A count as a decimal, so that products and their sums may pass 64 bits."""
+    return _col(c).cast("decimal(19,0)")
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` as a double, null when ``den`` is 0 or null."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

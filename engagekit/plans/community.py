@@ -1,9 +1,8 @@
 """Audience health: churn risk of active users and the tone of comments.
 
-Both are transparent rules over counts the other analyses already use, so a
-data team can read, tune and check them: churn risk compares a user's
-recent activity with the weeks before, and comment sentiment counts words
-from two short lists, turned around by negations.
+Churn risk is learned from who fell silent in the latest known period;
+comment sentiment counts words from two short lists, turned around by
+negations.
 """
 
 from __future__ import annotations
@@ -28,36 +27,64 @@ def _activity(t: SocialTables, end: dt.datetime) -> DataFrame:
     return posts.unionByName(likes).unionByName(comments)
 
 
+#: Windows in days, before a date, in which a user's actions are counted.
+ACTION_WINDOWS = (7, 30, 90, 365)
+
+
+def _habits(t: SocialTables, end: dt.datetime, dates: dict[str, dt.datetime]) -> DataFrame:
+    """Per user and each date: actions in the windows before it, days since the last one, years since sign-up."""
+    at = F.col("at")
+    measures = []
+    for name, date in dates.items():
+        measures += [F.count_if((at < F.lit(date)) & (at >= F.lit(date - dt.timedelta(days=days))))
+                     .alias(f"{name}_{days}") for days in ACTION_WINDOWS]
+        measures += [F.max(F.when(at < F.lit(date), at)).alias(f"{name}_last"),
+                     F.count_if(at >= F.lit(date)).alias(f"{name}_later")]
+    return (_activity(t, end).groupBy("user_id").agg(*measures)
+            .join(t.users.select(F.col("id").alias("user_id"), "created_at"), "user_id"))
+
+
+def _as_features(habits: DataFrame, name: str, date: dt.datetime) -> DataFrame:
+    """Users active in the 90 days before ``date``, with their habits as one vector."""
+    from pyspark.ml.functions import array_to_vector
+    idle = F.datediff(F.lit(date), F.col(f"{name}_last")).cast("double")
+    age = F.greatest(F.coalesce(F.datediff(F.lit(date), "created_at"), F.lit(0)), F.lit(0)).cast("double")
+    counts = [F.log1p(F.col(f"{name}_{days}").cast("double")) for days in ACTION_WINDOWS]
+    return habits.filter(F.col(f"{name}_90") > 0).withColumn(
+        "features", array_to_vector(F.array(*counts, F.log1p(idle), F.log1p(age))))
+
+
 @dataset_job
-def churn_risk(t: SocialTables, as_of="2025-01-01", active_days: int = 90,
-               recent_days: int = 30) -> DataFrame:
-    """Risk that an active user stops posting and engaging.
-
-    Active users acted (posted, liked or commented) in the ``active_days``
-    before ``as_of``. ``recent`` counts their actions in the last
-    ``recent_days``, ``earlier`` those in the rest of the active window.
-    risk_score = share of the window's actions that are *not* recent,
-    weighted for the recent part's shorter length, and 1.0 for a user silent
-    in the recent part: ``high`` if silent recently, ``medium`` if the recent
-    daily rate fell below half the earlier one, else ``low``.
+def churn_risk(t: SocialTables, as_of="2025-01-01", silent_days: int = 90,
+               high: float = 0.5, medium: float = 0.25) -> DataFrame:
+    """Probability that an active user stops posting and engaging.
+
+    Active users posted, liked or commented in the 90 days before ``as_of``.
+    ``risk_score`` is the probability of no such action in the
+    ``silent_days`` from ``as_of`` on, by a logistic regression on how much
+    and how lately they acted. It is fitted on all users active
+    ``silent_days`` earlier, of whom it is known who fell silent since.
+    ``risk`` is ``high`` or ``medium`` from those probabilities on, else
+    ``low``. Without any earlier active user there is nothing to learn from
+    and both are null.
     """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
     end = dt.datetime.fromisoformat(str(as_of))
-    start = end - dt.timedelta(days=active_days)
-    cut = end - dt.timedelta(days=recent_days)
-    acts = _activity(t, end).filter(F.col("at") >= F.lit(start))
-    per = acts.groupBy("user_id").agg(
-        F.max("at").alias("last_active"),
-        F.count_if(F.col("at") >= F.lit(cut)).alias("recent"),
-        F.count_if(F.col("at") < F.lit(cut)).alias("earlier"))
-    recent_rate = F.col("recent") / F.lit(float(recent_days))
-    earlier_rate = F.col("earlier") / F.lit(float(active_days - recent_days))
-    score = F.when(F.col("recent") == 0, F.lit(1.0)).otherwise(
-        earlier_rate / (earlier_rate + recent_rate))
-    risk = (F.when(F.col("recent") == 0, F.lit("high"))
-            .when(recent_rate * 2 < earlier_rate, F.lit("medium"))
-            .otherwise(F.lit("low")))
-    return per.select("user_id", "last_active", "recent", "earlier",
-                      score.alias("risk_score"), risk.alias("risk"))
+    dates = {"then": end - dt.timedelta(days=silent_days), "now": end}
+    habits = _habits(t, end, dates)
+    known = _as_features(habits, "then", dates["then"]).select(
+        "features", (F.col("then_later") == 0).cast("double").alias("label"))
+    active = _as_features(habits, "now", end)
+    if known.isEmpty():
+        scored = active.withColumn("risk_score", F.lit(None).cast("double"))
+    else:
+        model = LogisticRegression(regParam=1e-3).fit(known)
+        scored = model.transform(active).withColumn("risk_score", vector_to_array("probability")[1])
+    risk = (F.when(F.col("risk_score") >= high, F.lit("high")).when(F.col("risk_score") >= medium, F.lit("medium"))
+            .when(F.col("risk_score").isNotNull(), F.lit("low")))
+    return scored.select("user_id", F.col("now_last").alias("last_active"), F.col("now_30").alias("actions_30_days"),
+                         F.col("now_90").alias("actions_90_days"), "risk_score", risk.alias("risk"))
 
 
 # Words that mark a comment as positive or negative (lower case).

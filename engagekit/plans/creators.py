@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.functions import at_least_one, ratio
+from engagekit.functions import at_least_one, exact, ratio
 from engagekit.operators import clean
 from engagekit.operators.rank import rank_desc, top_share
 from engagekit.operators.stats import photo_stats, user_stats
@@ -118,10 +118,11 @@ def creator_overview(t: SocialTables, k: int = 10) -> DataFrame:
 
     Joining a photo to its l likes and c comments emits g(l)*g(c) rows, of
     which l*g(c) carry a like and c*g(l) a comment; the sums are taken in
-    that closed form instead of materialising the product.
+    that closed form instead of materialising the product. The order is that
+    of the exact sums; one of the k rows that passes BIGINT is an error.
     """
     ps = photo_stats(t, ["likes", "comments"])
-    l, c = F.col("likes"), F.col("comments")
+    l, c = exact("likes"), exact("comments")
     per = ps.groupBy("user_id").agg(
         F.sum(at_least_one(l) * at_least_one(c)).alias("total_posts_made"),
         F.sum(l * at_least_one(c)).alias("total_likes_received"),
@@ -129,8 +130,8 @@ def creator_overview(t: SocialTables, k: int = 10) -> DataFrame:
     names = t.users.select(F.col("id").alias("user_id"), "username")
     return (_top(per.join(names, "user_id"), k, F.col("total_posts_made").desc(),
                  F.col("total_likes_received").desc())
-            .select("username", "total_posts_made", "total_likes_received",
-                    "total_comments_received"))
+            .select("username", *[F.col(c).cast("long").alias(c) for c in (
+                "total_posts_made", "total_likes_received", "total_comments_received")]))
 
 
 @dataset_job

@@ -6,7 +6,9 @@ Those counts are computed in closed form from per-key counts: with ``l``
 likes, ``c`` comments and ``t`` tags on a photo, a left join emits
 ``g(l) g(c) g(t)`` rows, where ``g(x) = greatest(x, 1)``; ``l g(c) g(t)`` of
 them carry a like and ``c g(l) g(t)`` a comment. A photo with a million likes
-and fifty thousand comments therefore costs one row, not 5 x 10^10.
+and fifty thousand comments therefore costs one row, not 5 x 10^10. The products
+are exact decimals: labels, rates and order hold beyond 64 bits, and only a
+BIGINT column that cannot hold its value is an error.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions import at_least_one as g
-from engagekit.functions import ratio
+from engagekit.functions import exact, ratio
 from engagekit.operators.stats import photo_stats, user_stats
 from engagekit.sources.dataset import SocialTables, dataset_job
 
@@ -58,7 +60,7 @@ def _label(posts: Column, received: Column, given: Column, dormant: Column,
 
 def _received_multiplied(t: SocialTables) -> DataFrame:
     ps = photo_stats(t, ["likes", "comments"])
-    l, c = F.col("likes"), F.col("comments")
+    l, c = exact("likes"), exact("comments")
     return ps.groupBy("user_id").agg(F.sum(l * g(c) + c * g(l)).alias("_recv"))
 
 
@@ -91,7 +93,7 @@ def user_segments(t: SocialTables, as_of="2025-01-01",
     """
     s = user_stats(t, ["posts", "likes_given", "comments_given"], keep=["username", "created_at"])
     s = s.join(_received_multiplied(t), "user_id", "left")
-    lg, cg, p = F.col("likes_given"), F.col("comments_given"), F.col("posts")
+    lg, cg, p = exact("likes_given"), exact("comments_given"), F.col("posts")
     given = F.when(p == 0, lg * g(cg) + cg * g(lg)).otherwise(F.lit(0))
     s = s.select("user_id", "username", "created_at", p.alias("posts_made"),
                  F.coalesce("_recv", F.lit(0)).alias("engagement_received"),
@@ -101,7 +103,8 @@ def user_segments(t: SocialTables, as_of="2025-01-01",
                & (F.col("created_at") < F.lit(year_ago)))
     if k is not None:
         s = s.orderBy("user_id").limit(k)
-    return s.select("username", "posts_made", "engagement_received", "engagement_given",
+    return s.select("username", "posts_made", F.col("engagement_received").cast("long").alias("engagement_received"),
+                    F.col("engagement_given").cast("long").alias("engagement_given"),
                     _label(F.col("posts_made"), F.col("engagement_received"),
                            F.col("engagement_given"), F.coalesce(dormant, F.lit(False)),
                            thresholds).alias("user_segment"))
@@ -153,7 +156,9 @@ def _ambassador_top(s: DataFrame, k: int | None) -> DataFrame:
                       + F.col("Content_Volume")).cast("double") / F.lit(10.0))
     s = s.withColumn("Engagement_Rate", ratio("_R", "Content_Volume"))
     out = s.orderBy(F.col("Ambassador_Score").desc(), F.col("user_id"))
-    return (out if k is None else out.limit(k)).select(*_AMBASSADOR_COLS)
+    whole = ("Content_Volume", "Participation_Score")
+    return (out if k is None else out.limit(k)).select(
+        *[F.col(c).cast("long").alias(c) if c in whole else c for c in _AMBASSADOR_COLS])
 
 
 @dataset_job
@@ -164,12 +169,12 @@ def ambassador_scores(t: SocialTables, k: int = 10) -> DataFrame:
     G = Lg g(Cg) + Cg g(Lg); score = 0.3 R + 0.2 G + 0.1 V. Followers are shown.
     """
     ps = photo_stats(t, ["likes", "comments", "tags"])
-    l, c, tg = F.col("likes"), F.col("comments"), F.col("tags")
+    l, c, tg = exact("likes"), exact("comments"), exact("tags")
     per = ps.groupBy("user_id").agg(
         F.sum(g(l) * g(c) * g(tg)).alias("Content_Volume"),
         F.sum((l * g(c) + c * g(l)) * g(tg)).alias("_R"))
     s = user_stats(t, ["likes_given", "comments_given", "followers"], keep=["username"])
-    lg, cg = F.col("likes_given"), F.col("comments_given")
+    lg, cg = exact("likes_given"), exact("comments_given")
     s = s.select("user_id", "username", (lg * g(cg) + cg * g(lg)).alias("Participation_Score"),
                  F.col("followers").alias("Total_Followers"))
     return _ambassador_top(per.join(s, "user_id"), k)

@@ -15,20 +15,33 @@ def t(spark, sf001):
     return SocialTables(spark, sf001)
 
 
+def _auc(scored, score):
+    """Share of (silent, active) pairs that the score puts in the right order; ties count half."""
+    rows = scored.select("silent", score).toPandas()
+    ranks = rows[score].rank()
+    silent = rows.silent == 1
+    n, m = silent.sum(), (~silent).sum()
+    return (ranks[silent].sum() - n * (n + 1) / 2) / (n * m)
+
+
 def test_churn_risk_predicts_held_out_silence(t):
-    # Score as of 2024-10-03 and see who was silent in the 90 days that followed.
+    # Learned from what was known on 2024-10-03; judged by the 90 days that followed.
     as_of = dt.datetime(2024, 10, 3)
     risk = community.churn_risk(t, as_of=as_of.isoformat())
     later = community._activity(t, dt.datetime(2025, 1, 1)).filter(F.col("at") >= F.lit(as_of))
-    active_later = later.select("user_id").distinct().withColumn("stayed", F.lit(1))
-    scored = risk.join(active_later, "user_id", "left").fillna(0, subset=["stayed"])
-    rates = {r.risk: (r.n, r.churned) for r in scored.groupBy("risk").agg(
-        F.count("*").alias("n"), F.avg(1 - F.col("stayed")).alias("churned")).collect()}
-    assert set(rates) <= {"high", "medium", "low"} and rates
-    if "high" in rates and "low" in rates:
-        assert rates["high"][1] > rates["low"][1]
-    row = risk.agg(F.min("risk_score"), F.max("risk_score")).collect()[0]
-    assert 0.0 <= row[0] <= row[1] <= 1.0
+    stayed = later.select("user_id").distinct().withColumn("silent", F.lit(0))
+    scored = (risk.join(stayed, "user_id", "left").fillna(1, subset=["silent"])
+              .withColumn("quiet_month", -F.least("actions_30_days", F.lit(1))).persist())
+    learned, simple = _auc(scored, "risk_score"), _auc(scored, "quiet_month")
+    print("AUC", learned, simple)
+    assert learned > 0.65 and learned > simple + 0.05
+    assert scored.filter("risk_score BETWEEN 0 AND 1").count() == scored.count() > 0
+
+
+def test_churn_risk_without_earlier_activity(t):
+    first = t.photos.agg(F.min("created_dat")).first()[0]
+    rows = community.churn_risk(t, as_of=(first + dt.timedelta(days=1)).isoformat()).collect()
+    assert rows and all(r.risk_score is None and r.risk is None for r in rows)
 
 
 def test_comment_sentiment(spark, t):

@@ -167,3 +167,18 @@ def test_viral_photo_multiplied_counts_in_closed_form(spark):
     amb = segments.ambassador_scores(t).collect()[0]
     assert (amb.Content_Volume, amb.Participation_Score) == (180000, 0)
     assert amb.Ambassador_Score == (3 * 360000 + 180000) / 10
+
+
+def test_products_beyond_64_bits_still_label_and_rank(spark):
+    """Photo 1 has four billion likes and comments, made up as ready counts."""
+    t = edge_tables(spark)
+    counts = spark.createDataFrame([(p, u, 4 * 10 ** 9 if p == 1 else 1, 4 * 10 ** 9 if p == 1 else 1, 1)
+                                    for p, u in [(1, 2), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2), (7, 2)]],
+                                   "photo_id long, user_id long, likes long, comments long, tags long")
+    for measures in (("likes", "comments"), ("likes", "comments", "tags")):
+        t.derived(f"photo_stats:{measures}", lambda: counts)
+    assert by(segments.user_segments(t).select("username", "user_segment"), "username").keys() == {
+        "ann", "bob", "Ann", "dee", "eve"}
+    assert [r.username for r in creators.creator_overview(t).select("username").collect()] == ["bob", "ann"]
+    best = segments.ambassador_scores(t).select("username", "Engagement_Rate").collect()
+    assert best[0].username == "bob" and best[0].Engagement_Rate == pytest.approx(2.0)
