@@ -28,7 +28,7 @@ def _activity(t: SocialTables, end: dt.datetime) -> DataFrame:
 
 
 #: Windows in days, before a date, in which a user's actions are counted.
-ACTION_WINDOWS = (7, 30, 90, 365)
+ACTION_WINDOWS = (30, 90, 365, 3650)
 
 
 def _habits(t: SocialTables, end: dt.datetime, dates: dict[str, dt.datetime]) -> DataFrame:
