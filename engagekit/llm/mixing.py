@@ -133,7 +133,8 @@ def mix_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
                      (F.round("target").cast("long") - F.col("sure") - F.col("before")).alias("left"),
                      "words"))
     dealt = placed.join(spans, placed.source.eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in_bucket")))
-    split = (F.col("left") > 0) & (F.col("left") < F.col("words"))
+    # Rows without a chance take no further copy, so however many they are, they need no order.
+    split = (F.col("left") > 0) & (F.col("left") < F.col("words")) & (F.col("place") < 1)
     earlier = Window.partitionBy("of", "in_bucket").orderBy("place", "id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     inside = dealt.where(split).withColumn(
