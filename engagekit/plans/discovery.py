@@ -1,4 +1,4 @@
-"""What to show to whom: photo recommendations by favourite tags, and influence in the follow graph."""
+"""What to show to whom: photos by favourite tags or by users of similar taste, and influence in the follow graph."""
 
 from __future__ import annotations
 
@@ -14,6 +14,30 @@ from engagekit.sources.dataset import SocialTables, dataset_job
 
 #: Places of a tag that nearly every user of the tag looks up, and the salts that spread those rows.
 HEAD_PLACES, HEAD_SALTS = 64, 32
+#: Directions in which tastes are told apart, and how often each is averaged over the likes.
+TASTES, TASTE_PASSES = 3, 8
+
+
+def _first_unseen(lists: DataFrame, readers: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """At least ``k`` unseen photos for each reader of a list: ``(user_id, list_id, photo_id, likes)``.
+
+    ``lists`` has ``(list_id, photo_id, likes)``, most liked first; ``readers`` has ``(user_id, list_id,
+    seen)``, with at least as many ``seen`` as ``known`` pairs in the list. So the first k + seen places do.
+    """
+    ranked = assign_dense_ids(lists, [F.col("list_id"), F.col("likes").desc(), F.col("photo_id")], "position")
+    sizes = ranked.groupBy("list_id").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("photos"))
+    places = ranked.join(sizes, "list_id").select(
+        "list_id", "photo_id", "likes", (F.col("position") - F.col("first") + 1).alias("place"))
+    head = F.col("place") <= HEAD_PLACES
+    salts = F.when(head, F.sequence(F.lit(0), F.lit(HEAD_SALTS - 1))).otherwise(F.array(F.lit(0)))
+    wanted = (readers.join(sizes, "list_id")
+              .select("user_id", "list_id", F.explode(F.sequence(
+                  F.lit(1).cast("long"), F.least(F.col("seen") + k, F.col("photos")))).alias("place"))
+              .withColumn("salt", F.when(head, F.pmod(F.xxhash64("user_id"), F.lit(HEAD_SALTS)).cast("int"))
+                          .otherwise(0)))
+    return (wanted.join(places.withColumn("salt", F.explode(salts)), ["list_id", "place", "salt"])
+            .select("user_id", "list_id", "photo_id", "likes")
+            .join(known, ["user_id", "photo_id"], "left_anti"))
 
 
 @dataset_job
@@ -38,26 +62,83 @@ def recommend_photos(t: SocialTables, k: int = 10, tags: int = 3) -> DataFrame:
     favourites = (per.join(names, "tag_id").withColumn("_n", F.row_number().over(preferred))
                   .filter(F.col("_n") <= tags).select("user_id", "tag_id", "seen"))
 
-    ranked = assign_dense_ids(tagged.join(photo_stats(t, ["likes"]).select("photo_id", "likes"), "photo_id"),
-                              [F.col("tag_id"), F.col("likes").desc(), F.col("photo_id")], "position")
-    sizes = ranked.groupBy("tag_id").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("photos"))
-    places = ranked.join(sizes, "tag_id").select(
-        "tag_id", "photo_id", "likes", (F.col("position") - F.col("first") + 1).alias("place"))
-    head = F.col("place") <= HEAD_PLACES
-    salts = F.when(head, F.sequence(F.lit(0), F.lit(HEAD_SALTS - 1))).otherwise(F.array(F.lit(0)))
-    wanted = (favourites.join(sizes, "tag_id")
-              .select("user_id", "tag_id", F.explode(F.sequence(
-                  F.lit(1).cast("long"), F.least(F.col("seen") + k, F.col("photos")))).alias("place"))
-              .withColumn("salt", F.when(head, F.pmod(F.xxhash64("user_id"), F.lit(HEAD_SALTS)).cast("int"))
-                          .otherwise(0)))
-    found = (wanted.join(places.withColumn("salt", F.explode(salts)), ["tag_id", "place", "salt"])
-             .select("user_id", "photo_id", "likes").distinct()
-             .join(likes.unionByName(own), ["user_id", "photo_id"], "left_anti"))
+    lists = (tagged.join(photo_stats(t, ["likes"]).select("photo_id", "likes"), "photo_id")
+             .select(F.col("tag_id").alias("list_id"), "photo_id", "likes"))
+    found = (_first_unseen(lists, favourites.withColumnRenamed("tag_id", "list_id"), likes.unionByName(own), k)
+             .select("user_id", "photo_id", "likes").distinct())
     best = Window.partitionBy("user_id").orderBy(F.col("likes").desc(), "photo_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("user_id", "rank", "photo_id", "likes"))
 
 
+def _taste_groups(t: SocialTables, likes: DataFrame) -> DataFrame:
+    """``(user_id, taste)``: users who like the same photos, or photos of the same users, share a group.
+
+    Each user starts with ``TASTES`` pseudo-random numbers. A photo takes the mean of its likers, a user
+    the mean of the liked photos, again and again: numbers even out among users connected by many
+    likes and stay apart between others. Lying above or below the mean of all users halves them in
+    each direction. Groups are numbered as a binary tree: 1 holds everyone, and ``taste // 2`` is the
+    group around a group.
+    """
+    names = [f"x{n}" for n in range(TASTES)]
+    means = [F.avg(name).alias(name) for name in names]
+    hot = {column: t.hot_keys("likes", column) for column in ("user_id", "photo_id")}
+    users = likes.select("user_id").distinct().select(
+        "user_id", *[(F.xxhash64("user_id", F.lit(n)) / float(1 << 63)).alias(f"x{n}") for n in range(TASTES)])
+    for _ in range(TASTE_PASSES):
+        photos = split_join(likes, users, "user_id", "inner", hot["user_id"]).groupBy("photo_id").agg(*means)
+        users = (split_join(likes, photos, "photo_id", "inner", hot["photo_id"])
+                 .groupBy("user_id").agg(*means).checkpoint())
+    centre = users.agg(*means).first()
+    taste = F.lit(1)
+    for name in names:
+        taste = taste * 2 + (F.col(name) > F.lit(centre[name])).cast("int")
+    return users.select("user_id", taste.alias("taste"))
+
+
+@dataset_job
+def collaborative_recommendations(t: SocialTables, k: int = 10, withheld: int = 10) -> DataFrame:
+    """For each user the ``k`` photos most liked by users of similar taste that are new to them.
+
+    Where a taste group has too few photos the group around it adds more, in the end all users.
+    ``score`` is the depth of the group plus the photo's share of its likes. One in ``withheld`` likes,
+    chosen by its ids, is left out and may be recommended again, to measure how many are found; 0
+    uses all likes.
+    """
+    ensure_checkpoint_dir(t.spark)
+    likes = clean.valid_likes(t).select("user_id", "photo_id")
+    if withheld:
+        likes = likes.filter(F.pmod(F.col("user_id") + F.col("photo_id"), F.lit(withheld)) != 0)
+    likes = likes.checkpoint()
+    own = clean.photo_owners(t).select(F.col("owner_id").alias("user_id"), "photo_id")
+    known = likes.unionByName(own)
+    groups = _taste_groups(t, likes)
+    ups = F.sequence(F.lit(0), F.lit(TASTES))
+    shifted = lambda up: F.call_function("shiftright", F.col("taste"), up)
+    # Each group around a taste, with the next smaller one inside it.
+    around = F.explode(F.transform(ups, lambda up: F.struct(
+        shifted(up).alias("list_id"), F.when(up > 0, shifted(F.greatest(up - 1, F.lit(0)))).alias("inner_id"))))
+
+    lists = (split_join(likes, groups, "user_id", "inner", t.hot_keys("likes", "user_id"))
+             .groupBy("taste", "photo_id").agg(F.count(F.lit(1)).alias("likes"))
+             .select(around.alias("around"), "photo_id", "likes")
+             .groupBy("around.list_id", "photo_id").agg(F.sum("likes").alias("likes")).checkpoint())
+    sizes = lists.groupBy("list_id").agg(F.count(F.lit(1)).alias("photos"), F.sum("likes").alias("all_likes"))
+    inner = F.broadcast(sizes.select(F.col("list_id").alias("inner_id"), "photos"))  # a row per group
+    seen = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("seen"))
+    # The group around another is read only where the inner one may hold fewer than k new photos.
+    readers = (groups.join(seen, "user_id").select("user_id", "seen", around.alias("around"))
+               .select("user_id", "seen", "around.*").join(inner, "inner_id", "left")
+               .filter(F.col("photos").isNull() | (F.col("photos") < F.col("seen") + k))
+               .select("user_id", "list_id", "seen"))
+    share = F.col("likes") / F.col("all_likes") + F.floor(F.log2("list_id"))
+    scored = (_first_unseen(lists, readers, known, k).join(F.broadcast(sizes), "list_id")
+              .groupBy("user_id", "photo_id").agg(F.max(share).alias("score")))
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "photo_id")
+    return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("user_id", "rank", "photo_id", "score"))
+
+
 @dataset_job
 def influence_rank(t: SocialTables, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Every user's influence: follows count by the influence of the follower, shared among whom they follow.
