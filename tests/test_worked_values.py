@@ -89,3 +89,10 @@ def test_campaigns_to_pause(spark):
            ("c", "all", "video", 1, 1, 10, Decimal(100), Decimal(1000))]
     t = SocialTables(spark, frames={"ad_campaigns": spark.createDataFrame(ads, schemas.AD_CAMPAIGNS)})
     assert rows(campaigns.campaigns_to_pause(t)) == [("b", 1.0, 40.0, 20.0)]
+
+
+def test_user_segments_simple(t):
+    # Whoever neither posted nor engaged is dormant, however new the account.
+    casual, dormant = "Casual/General User", "Dormant User"
+    assert rows(segments.user_segments_simple(t)) == [
+        ("Ann", casual), ("ann", casual), ("bob", casual), ("dee", dormant), ("eve", dormant)]
