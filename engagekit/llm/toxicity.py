@@ -7,8 +7,9 @@ idiot", "not an idiot" and "he said idiot" count differently. How much each kind
 fitted on labelled texts, and so is the insult lexicon: words and word beginnings that are far more
 frequent in toxic texts than chance allows, which also covers inflected and newly coined forms.
 
-The model is fitted on a bounded sample (``MOST_TOXIC`` and ``MOST_CLEAN`` labelled texts); scoring
-reads every whole text once and shuffles nothing.
+The model is fitted on a bounded sample (``MOST_TOXIC`` and ``MOST_CLEAN`` labelled texts), in which each
+text counts for all labelled texts of its class that it stands for, so scores are chances at the labels'
+true toxic share. Scoring reads every whole text once and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -170,14 +171,15 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     return {row.feature: row.odds for row in rows}
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.5) -> np.ndarray:
-    """Coefficients, the intercept last, by Newton's method."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, ridge: float = 0.5) -> np.ndarray:
+    """Coefficients, the intercept last, by Newton's method; row ``k`` counts ``times[k]`` times."""
     x = np.hstack([x, np.ones((len(x), 1))])
     w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (p - y) + penalty * w)
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + np.diag(penalty),
+                               x.T @ (times * (p - y)) + penalty * w)
         w -= np.clip(step, -3, 3)
         if np.abs(step).max() < 1e-6:
             break
@@ -211,6 +213,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list[floa
     """
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    labelled = {row.toxic: row.texts for row in known.groupBy("toxic").agg(F.count("*").alias("texts")).collect()}
     order = F.xxhash64("doc_id")
     sample = (known.where("toxic = 1").orderBy(order, "doc_id").limit(MOST_TOXIC)
               .union(known.where("toxic = 0").orderBy(order, "doc_id").limit(MOST_CLEAN)))
@@ -231,7 +234,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list[floa
         return lexicon, [*signs, 0.0, -2.0]
     x = np.array(rows.x.tolist())
     order = np.lexsort((*x.T, rows.toxic))  # the same sums in every run
-    return lexicon, [round(float(w), 9) for w in fit_logistic(x[order], rows.toxic.to_numpy(float)[order])]
+    y = rows.toxic.to_numpy(float)[order]
+    times = np.where(y == 1, max(1, labelled[1] / MOST_TOXIC), max(1, labelled[0] / MOST_CLEAN))
+    return lexicon, [round(float(w), 9) for w in fit_logistic(x[order], y, times)]
 
 
 def reject_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -239,6 +239,24 @@ def test_toxicity_learns_words_and_reads_clauses(spark):
     assert told == {("insult", True, False, False), ("insult", True, True, False), ("insult", True, False, True), ("threat", True, False, False)}
 
 
+def test_toxicity_scores_keep_their_meaning_in_a_sample(spark, monkeypatch):
+    """Invented texts, a tenth toxic; a mild insult stands in most toxic and in some clean ones."""
+    rng = random.Random(4)
+    def text(toxic):
+        words = [rng.choice("abcdefgh") * 3 for _ in range(20)]
+        return " ".join([*words, "idiot"] if rng.random() < (0.7 if toxic else 0.1) else words)
+    rows = [(k, text(k % 10 == 0), int(k % 10 == 0)) for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    def scores():
+        scored = docs.select("doc_id", toxicity.toxicity_score(docs.text, *toxicity.fit(docs, docs)).alias("score"))
+        return np.array([row.score for row in scored.orderBy("doc_id").collect()])
+    whole = scores()
+    monkeypatch.setattr(toxicity, "MOST_TOXIC", 300)
+    monkeypatch.setattr(toxicity, "MOST_CLEAN", 600)
+    assert abs(whole.mean() - 0.1) < 0.02
+    assert np.abs(scores() - whole).max() < 0.1
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = tokenizer()
