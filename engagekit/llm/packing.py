@@ -1,13 +1,14 @@
 """Pack documents into training sequences next to lexically similar ones.
 
 Every document becomes its token ids and a closing id. Whole windows of a long document are sequences of
-their own. What is left of each document is packed by retrieval: a sharded BM25 index over token ids
-returns the unused neighbours of a seed, best first, which fill the seed's window; the one that no longer
-fits is cut there, and its rest seeds the next window. So windows are full but for the last of each shard.
+their own. What is left of each document is packed by retrieval: BM25 over its most telling terms returns
+the unused neighbours of a seed, best first, which fill the seed's window; the one that no longer fits is
+cut there, and its rest seeds the next window. So windows are full but for the last of each shard.
 
-Shards are ranges of a sort by MinHash signature, which brings documents with common tokens together.
-Ranges hold equally many rows whatever the signatures' frequencies, and each is read in index blocks of
-fixed size, so memory is bounded. Document frequencies are counted over all documents.
+An index holds a block of bounded size, so similar documents must meet in one. Each of several passes
+deals all rests anew, sorted by terms drawn at random but alike for like documents, the telling ones more
+often. The first passes join only close neighbours to groups, which then move as one; the last fills the
+windows. Passes move terms, not texts, and shards hold equally many rows however frequent a term is.
 """
 
 from __future__ import annotations
@@ -25,34 +26,46 @@ from engagekit.llm.components import settled
 from engagekit.llm.tokens import by_bytes, encoder, tokenizer_path
 
 END_ID = 0
-#: Rests of documents in one index block, and terms of a seed that are looked up in it.
-INDEX_ROWS, QUERY_TERMS = 2048, 32
+#: Groups of rests in one index block, terms kept of each, and terms of a seed that are looked up.
+INDEX_ROWS, TERMS, QUERY_TERMS = 2048, 64, 32
+#: Share of a seed's own score that a neighbour needs to join its group, by pass.
+NEAR = (0.6, 0.4, 0.3)
 K1, B = 1.2, 0.75
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
-                   ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
-PIECE_SQL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-             "offset long, ids binary")
+COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
+GROUP = pa.schema([("rests", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("terms", pa.binary()),
+                   ("weights", pa.binary()), ("low", pa.int64()), ("next", pa.int64())])
+GROUP_SQL = "rests array<long>, sizes array<long>, terms binary, weights binary, low long, next long"
+PLACE = pa.schema([(name, pa.int64()) for name in ("rest", "skipped", "size", "sequence", "offset")])
+PLACE_SQL = "rest long, skipped long, size long, sequence long, offset long"
 
 
-def signature(distinct: np.ndarray) -> tuple[int, int]:
-    """The two smallest hashes of a document's tokens: alike for documents with the same rare tokens."""
-    hashes = (distinct.astype(np.uint64) + np.uint64(1)) * MIX >> np.uint64(16)
-    if len(hashes) < 2:
-        return int(hashes[0]), 0
-    first, second = np.partition(hashes, 1)[:2]
-    return int(first), int(second)
+def signature(terms: np.ndarray, weights: np.ndarray, turn: int) -> tuple[int, int]:
+    """Two terms drawn by weight, the same ones for like documents, others in each ``turn``."""
+    hashes = (terms.astype(np.uint64) + np.uint64(1 + (turn << 32))) * MIX
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * MIX >> np.uint64(11)
+    order = np.argsort(-np.log((hashes + 1.0) / 2.0 ** 53) / weights.astype(float), kind="stable")[:2]
+    return tuple(int(term) for term in [*terms[order], 0, 0][:2])
+
+
+def group_row(rests: list[int], sizes: list[int], terms: np.ndarray, weights: np.ndarray, turn: int) -> tuple:
+    """A row of ``GROUP`` with the most telling terms, best first."""
+    best = np.argsort(-weights, kind="stable")[:TERMS]
+    best = best[weights[best] > 0]
+    terms, weights = terms[best].astype(np.uint32), weights[best].astype(np.float16)
+    return rests, sizes, terms.tobytes(), weights.tobytes(), *signature(terms, weights, turn)
 
 
 def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> DataFrame:
-    """Pieces of all documents: whole windows, done, and rests with ``ids`` and a signature.
+    """Pieces of all documents: whole windows, done, and rests with ``ids`` and a number of their own.
 
-    A last row of each task counts the documents that hold each token.
+    A last row of each task counts the documents that hold each token, and all tokens as token -1.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.uint32(END_ID).tobytes()
-        sequence, holding = TaskContext.get().partitionId() << 34, np.zeros(1 << 16, np.int64)
+        sequence = number = TaskContext.get().partitionId() << 34
+        holding, total = np.zeros(1 << 16, np.int64), 0
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 rows = []
@@ -63,15 +76,15 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> D
                     if distinct[-1] >= len(holding):
                         holding = np.pad(holding, (0, int(distinct[-1])))
                     holding[distinct] += 1
+                    total += n
                     for start in range(0, n - window + 1, window):
                         piece = ids[4 * start:4 * (start + window)]
                         rows.append((doc_id, start, window, zlib.crc32(piece), n, sequence,
-                                     piece if keep_ids else None, 0, 0))
+                                     piece if keep_ids else None, None))
                         sequence += 2
                     if start := n % window:
-                        rest = ids[-4 * start:]
-                        rows.append((doc_id, n - start, start, 0, n, None, rest,
-                                     *signature(np.unique(np.frombuffer(rest, np.uint32)))))
+                        rows.append((doc_id, n - start, start, 0, n, None, ids[-4 * start:], number))
+                        number += 1
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.binary()),
@@ -79,77 +92,105 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> D
                      pa.nulls(len(rows), pa.list_(pa.int64()))], names)
         held = np.flatnonzero(holding)
         yield pa.RecordBatch.from_arrays(
-            [*[pa.nulls(1, pa.int64())] * 6, pa.nulls(1, pa.binary()), *[pa.nulls(1, pa.int64())] * 2,
-             pa.array([held.tolist()], pa.list_(pa.int64())), pa.array([holding[held].tolist()], pa.list_(pa.int64()))], names)
+            [*[pa.nulls(1, pa.int64())] * 6, pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
+             pa.array([[-1, *held.tolist()]], pa.list_(pa.int64())),
+             pa.array([[total, *holding[held].tolist()]], pa.list_(pa.int64()))], names)
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "ids", "low", "next", "token", "held"]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "ids", "rest", "token", "held"]
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return rows.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-                                "ids binary, low long, next long, token array<long>, held array<long>")
+                                "ids binary, rest long, token array<long>, held array<long>")
 
 
 class IndexBlock:
-    """BM25 postings of a block of documents given by their token ids."""
-
-    def __init__(self, texts: list[np.ndarray], idf: np.ndarray):
-        terms = [np.unique(ids, return_counts=True) for ids in texts]
-        sizes = np.array([len(t) for t, _ in terms])
-        token = np.concatenate([t for t, _ in terms]).astype(np.int64)
-        times = np.concatenate([n for _, n in terms]).astype(np.float32)
-        lengths = np.array([len(ids) for ids in texts], np.float32)
-        norm = np.repeat(K1 * (1 - B + B * lengths / lengths.mean()), sizes)
+    """BM25 postings of a block of groups."""
+
+    def __init__(self, block: list[tuple]):
+        self.terms = [np.frombuffer(row[2], np.uint32).astype(np.int64) for row in block]
+        self.weights = [np.frombuffer(row[3], np.float16).astype(np.float32) for row in block]
+        self.own = np.array([w[:QUERY_TERMS].sum() for w in self.weights])
+        self.sizes = np.array([sum(row[1]) for row in block])
+        token = np.concatenate(self.terms)
         order = np.argsort(token, kind="stable")
-        self.weight = (idf[token] * times * (K1 + 1) / (times + norm))[order]
-        self.row = np.repeat(np.arange(len(texts)), sizes)[order]
-        self.ends = np.cumsum(np.bincount(token, minlength=len(idf)))
-        self.idf, self.rows = idf, len(texts)
+        self.token, self.weight = token[order], np.concatenate(self.weights)[order]
+        self.row = np.repeat(np.arange(len(block)), [len(t) for t in self.terms])[order]
 
     def scores(self, seed: np.ndarray) -> np.ndarray:
         """The score of every row for the seed's most telling terms."""
-        token, times = np.unique(seed, return_counts=True)
-        if len(token) > QUERY_TERMS:
-            telling = self.idf[token] * times / (times + K1)
-            token = token[np.argpartition(-telling, QUERY_TERMS)[:QUERY_TERMS]]
-        ends = self.ends[token]
-        starts = np.where(token > 0, self.ends[token.astype(np.int64) - 1], 0)
-        found = np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)])
-        return np.bincount(self.row[found], self.weight[found], minlength=self.rows)
-
-
-def fill_windows(rests: Iterator[list[tuple]], idf: np.ndarray, window: int, sequence: int,
-                 keep_ids: bool) -> Iterator[list[tuple]]:
-    """Pieces in full windows, from blocks of rests ``(doc_id, start, doc_tokens, ids)``."""
-    room, seed, rest = window, None, None
-    for block in rests:
-        texts = [np.frombuffer(row[3], np.uint32) for row in block]
-        index, unused, pieces = IndexBlock(texts, idf), np.ones(len(block), bool), []
-        scores, following = (None if seed is None else index.scores(seed)), 0
-        while True:
-            if rest is None:  # the next row: a neighbour of the open window's seed, or a new seed
-                while following < len(block) and not unused[following]:
-                    following += 1
-                if following == len(block):
-                    break
-                if scores is None:
-                    k, seed = following, texts[following]
-                    scores = index.scores(seed)
-                else:
-                    k = int(np.argmax(np.where(unused, scores, -1.0)))
-                unused[k] = False
-                rest = block[k]
-            doc_id, start, total, ids = rest
-            size = min(room, len(ids) // 4)
-            piece, ids = ids[:4 * size], ids[4 * size:]
-            pieces.append((doc_id, start, size, zlib.crc32(piece), total, sequence, window - room,
-                           piece if keep_ids else None))
-            room -= size
-            rest = (doc_id, start + size, total, ids) if ids else None
-            if not room:
-                room, sequence, seed, scores = window, sequence + 2, None, None
-                if rest:  # what was cut off seeds the next window
-                    seed = np.frombuffer(ids, np.uint32)
-                    scores = index.scores(seed)
-        yield pieces
+        wanted = np.sort(seed[:QUERY_TERMS])
+        starts, ends = np.searchsorted(self.token, wanted), np.searchsorted(self.token, wanted, side="right")
+        sizes = ends - starts
+        found = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.row[found], self.weight[found], minlength=len(self.terms))
+
+
+def join_near(block: list[tuple], window: int, near: float, turn: int) -> list[tuple]:
+    """The block's groups, each with its close neighbours until it fills a window."""
+    index, out = IndexBlock(block), []
+    unused, taken = index.sizes < window, np.zeros(len(block), bool)
+    for k, row in enumerate(block):
+        if taken[k]:
+            continue
+        members, size, unused[k] = [k], index.sizes[k], False
+        if size < window:
+            scores = index.scores(index.terms[k]) * unused
+            while size < window and scores[best := int(np.argmax(scores))] >= max(near * index.own[k], 1e-6):
+                scores[best], unused[best], taken[best] = 0, False, True
+                members.append(best)
+                size += index.sizes[best]
+        if len(members) == 1:
+            out.append((*row[:4], *signature(index.terms[k], index.weights[k], turn)))
+            continue
+        terms, place = np.unique(np.concatenate([index.terms[m] for m in members]), return_inverse=True)
+        weights = np.bincount(place, np.concatenate([index.weights[m] for m in members])) / len(members)
+        out.append(group_row([x for m in members for x in block[m][0]], [x for m in members for x in block[m][1]],
+                             terms, weights, turn))
+    return out
+
+
+def fill_windows(blocks: Iterator[list[tuple]], window: int, sequence: int) -> Iterator[list[tuple]]:
+    """Places ``(rest, skipped, size, sequence, offset)`` of all rests in full windows."""
+    room, seed = window, None
+    for block in blocks:
+        index, unused, places = IndexBlock(block), np.ones(len(block), bool), []
+        scores = None if seed is None else index.scores(seed)
+        for _ in block:
+            if seed is None:
+                k = int(np.argmax(unused))
+                seed = index.terms[k]
+                scores = index.scores(seed)
+            else:
+                k = int(np.argmax(np.where(unused, scores, -1.0)))
+            unused[k] = False
+            for rest, size in zip(*block[k][:2]):
+                skipped = 0
+                while skipped < size:
+                    part = min(room, size - skipped)
+                    places.append((rest, skipped, part, sequence, window - room))
+                    skipped, room = skipped + part, room - part
+                    if not room:
+                        room, sequence, seed = window, sequence + 2, None
+            if seed is None and room < window:  # what was cut off seeds the next window
+                seed = index.terms[k]
+                scores = index.scores(seed)
+        yield places
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[tuple]]:
+    block = []
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            block.append(row)
+            if len(block) == rows:
+                yield block
+                block = []
+    if block:
+        yield block
+
+
+def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, schema.types)], schema.names)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, keep_ids: bool = True) -> DataFrame:
@@ -162,37 +203,55 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, keep_
     cut = settled(tokenised(docs, tokenizer, window, keep_ids))
     held = (cut.where("token is not null").select(F.explode(F.arrays_zip("token", "held")).alias("t"))
             .groupBy("t.token").agg(F.sum("t.held").alias("held")).toPandas())  # at most one row per vocabulary entry
-    if held.empty:
-        return cut.where("doc_id is not null").select(*PIECE.names[:6], F.lit(0).cast("long").alias("offset"), "ids")
-    frequency = np.zeros(int(held.token.max()) + 1)
-    frequency[held.token] = held.held
-    documents = frequency[END_ID]
+    whole = cut.where("sequence_id is not null").select(
+        *COLUMNS[:6], F.lit(0).cast("long").alias("offset"), "ids")
+    counts = dict(zip(held.token, held.held))
+    if not counts.get(END_ID):
+        return whole
+    documents, mean = counts[END_ID], counts.pop(-1) / counts[END_ID]
+    frequency = np.zeros(max(counts) + 1)
+    frequency[list(counts)] = list(counts.values())
     idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+    idf[frequency < 2] = 0  # found in no other document
+    index_rows = INDEX_ROWS
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def blocks():
-            block = []
-            for batch in batches:
-                for row in zip(*(column.to_pylist() for column in batch.columns)):
-                    block.append(row)
-                    if len(block) == INDEX_ROWS:
-                        yield block
-                        block = []
-            if block:
-                yield block
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for rest, size, ids in zip(*(column.to_pylist() for column in batch.columns)):
+                terms, times = np.unique(np.frombuffer(ids, np.uint32), return_counts=True)
+                norm = K1 * (1 - B + B * times.sum() / mean)
+                rows.append(group_row([rest], [size], terms, idf[terms] * times * (K1 + 1) / (times + norm), 0))
+            yield as_batch(rows, GROUP)
 
+    def joined(near: float, turn: int):
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in in_blocks(batches, index_rows):
+                yield as_batch(join_near(block, window, near, turn), GROUP)
+        return join
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = (TaskContext.get().partitionId() << 34) + 1
-        for pieces in fill_windows(blocks(), idf, window, first, keep_ids):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(zip(*pieces), PIECE.types)], PIECE.names)
+        for places in fill_windows(in_blocks(batches, index_rows), window, first):
+            yield as_batch(places, PLACE)
 
-    order = ["low", "next", "doc_id", "start"]
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rests = (cut.where("sequence_id is null and length is not null").repartitionByRange(shards, *order)
-             .sortWithinPartitions(*order).select("doc_id", "start", "doc_tokens", "ids"))
-    whole = cut.where("sequence_id is not null").select(
-        *PIECE.names[:6], F.lit(0).cast("long").alias("offset"), "ids")
-    return rests.mapInArrow(fill, PIECE_SQL).union(whole)
+
+    def dealt(groups: DataFrame) -> DataFrame:
+        order = ["low", "next", F.col("rests")[0]]
+        return settled(groups).repartitionByRange(shards, *order).sortWithinPartitions(*order)
+
+    rests = cut.where("rest is not null")
+    groups = dealt(rests.select("rest", "length", "ids").mapInArrow(weigh, GROUP_SQL))
+    for turn, near in enumerate(NEAR, 1):
+        groups = dealt(groups.mapInArrow(joined(near, turn), GROUP_SQL))
+    places = groups.mapInArrow(fill, PLACE_SQL)
+    ids = F.substring("ids", (4 * F.col("skipped") + 1).cast("int"), (4 * F.col("size")).cast("int"))
+    packed = rests.select("rest", "doc_id", "start", "doc_tokens", "ids").join(places, "rest").select(
+        "doc_id", (F.col("start") + F.col("skipped")).alias("start"), F.col("size").alias("length"),
+        F.crc32(ids).alias("ids_crc32"), "doc_tokens", F.col("sequence").alias("sequence_id"), "offset",
+        (ids if keep_ids else F.lit(None).cast("binary")).alias("ids"))
+    return packed.union(whole)
 
 
 def documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,24 @@ def test_packing_places_every_id_once(docs):
     assert len(sequences) <= sum(p.length for p in pieces) / 64 + 9  # one open sequence per shard
 
 
+def test_packing_finds_neighbours_beyond_a_block(spark, monkeypatch):
+    """Invented texts on 300 subjects, two each; most of the words of a text are its subject's."""
+    monkeypatch.setattr(packing, "INDEX_ROWS", 40)
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(1500)]
+    subjects = [rng.sample(words, 12) for _ in range(300)]
+    rows = [(k, " ".join(rng.sample(subjects[k % 300], 9) + rng.sample(words, 3))) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = packing.pack_documents(docs, tokenizer(), window=128, keep_ids=False).collect()
+    windows = defaultdict(set)
+    for p in pieces:
+        windows[p.doc_id].add(p.sequence_id)
+    terms = [set(text.split()) for _, text in rows]
+    best = [max((j for j in range(600) if j != k), key=lambda j: len(terms[k] & terms[j])) for k in range(600)]
+    found = sum(bool(windows[k] & windows[j]) for k, j in enumerate(best)) / 600
+    assert found >= 0.5, found
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_documents(docs.select("doc_id", "text", "source")).collect()
     sizes = {k: len(re.findall(r"[^\x20\x09-\x0d]+", t)) for k, t in given(docs).items()}
