@@ -1,8 +1,8 @@
 """Pack documents into training sequences next to lexically similar ones.
 
 Every document becomes its token ids and a closing id. Whole windows of a long document are sequences of
-their own. What is left of each document is packed by retrieval: BM25 over its most telling terms returns
-the unused neighbours of a seed, best first, which fill the seed's window; the one that no longer fits is
+their own. What is left of each document is packed by retrieval: BM25 over the whole document's most
+telling terms returns the unused neighbours of a seed, best first, which fill the seed's window; the one that no longer fits is
 cut there, and its rest seeds the next window. So windows are full but for the last of each shard.
 
 An index holds a block of bounded size, so similar documents must meet in one. Each of several passes
@@ -60,7 +60,8 @@ def group_row(rests: list[int], sizes: list[int], terms: np.ndarray, weights: np
 def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> DataFrame:
     """Pieces of all documents: whole windows, done, and rests with ``ids`` and a number of their own.
 
-    A last row of each task counts the documents that hold each token, and all tokens as token -1.
+    Rests of documents longer than a window also have ``words``: the whole document's distinct tokens, then
+    how often each occurs. A last row of each task counts the documents that hold each token, and all tokens as token -1.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.uint32(END_ID).tobytes()
@@ -72,7 +73,7 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> D
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = encode(text) + end
                     n = len(ids) // 4
-                    distinct = np.unique(np.frombuffer(ids, np.uint32))
+                    distinct, times = np.unique(np.frombuffer(ids, np.uint32), return_counts=True)
                     if distinct[-1] >= len(holding):
                         holding = np.pad(holding, (0, int(distinct[-1])))
                     holding[distinct] += 1
@@ -80,26 +81,27 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> D
                     for start in range(0, n - window + 1, window):
                         piece = ids[4 * start:4 * (start + window)]
                         rows.append((doc_id, start, window, zlib.crc32(piece), n, sequence,
-                                     piece if keep_ids else None, None))
+                                     piece if keep_ids else None, None, None))
                         sequence += 2
                     if start := n % window:
-                        rows.append((doc_id, n - start, start, 0, n, None, ids[-4 * start:], number))
+                        words = distinct.tobytes() + times.astype(np.uint32).tobytes() if n > window else None
+                        rows.append((doc_id, n - start, start, 0, n, None, ids[-4 * start:], number, words))
                         number += 1
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.binary()),
-                     *(pa.array(c, pa.int64()) for c in columns[7:]), pa.nulls(len(rows), pa.list_(pa.int64())),
+                     pa.array(columns[7], pa.int64()), pa.array(columns[8], pa.binary()), pa.nulls(len(rows), pa.list_(pa.int64())),
                      pa.nulls(len(rows), pa.list_(pa.int64()))], names)
         held = np.flatnonzero(holding)
         yield pa.RecordBatch.from_arrays(
-            [*[pa.nulls(1, pa.int64())] * 6, pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
+            [*[pa.nulls(1, pa.int64())] * 6, pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
              pa.array([[-1, *held.tolist()]], pa.list_(pa.int64())),
              pa.array([[total, *holding[held].tolist()]], pa.list_(pa.int64()))], names)
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "ids", "rest", "token", "held"]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "ids", "rest", "words", "token", "held"]
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return rows.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-                                "ids binary, rest long, token array<long>, held array<long>")
+                                "ids binary, rest long, words binary, token array<long>, held array<long>")
 
 
 class IndexBlock:
@@ -218,8 +220,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, keep_
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for rest, size, ids in zip(*(column.to_pylist() for column in batch.columns)):
-                terms, times = np.unique(np.frombuffer(ids, np.uint32), return_counts=True)
+            for rest, size, ids, words in zip(*(column.to_pylist() for column in batch.columns)):
+                if words:
+                    terms, times = np.frombuffer(words, np.uint32).reshape(2, -1)
+                else:
+                    terms, times = np.unique(np.frombuffer(ids, np.uint32), return_counts=True)
                 norm = K1 * (1 - B + B * times.sum() / mean)
                 rows.append(group_row([rest], [size], terms, idf[terms] * times * (K1 + 1) / (times + norm), 0))
             yield as_batch(rows, GROUP)
@@ -242,7 +247,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, keep_
         return settled(groups).repartitionByRange(shards, *order).sortWithinPartitions(*order)
 
     rests = cut.where("rest is not null")
-    groups = dealt(rests.select("rest", "length", "ids").mapInArrow(weigh, GROUP_SQL))
+    groups = dealt(rests.select("rest", "length", F.when(F.col("words").isNull(), F.col("ids")), "words").mapInArrow(weigh, GROUP_SQL))
     for turn, near in enumerate(NEAR, 1):
         groups = dealt(groups.mapInArrow(joined(near, turn), GROUP_SQL))
     places = groups.mapInArrow(fill, PLACE_SQL)

@@ -186,6 +186,20 @@ def test_packing_finds_neighbours_beyond_a_block(spark, monkeypatch):
     assert found >= 0.5, found
 
 
+def test_packing_matches_long_documents_by_all_their_words(spark):
+    """Invented texts of over one window; the two on a subject end in the same words as all others."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(1500)]
+    subjects = [rng.sample(words, 30) for _ in range(100)]
+    rows = [(k, " ".join(rng.sample(subjects[k % 100], 25)) + " and so on" * 8) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = packing.pack_documents(docs, tokenizer(), window=64, keep_ids=False).collect()
+    windows = defaultdict(set)
+    for p in pieces:
+        windows[p.doc_id].add(p.sequence_id)
+    assert sum(bool(windows[k] & windows[k + 100]) for k in range(100)) >= 50
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_documents(docs.select("doc_id", "text", "source")).collect()
     sizes = {k: len(re.findall(r"[^\x20\x09-\x0d]+", t)) for k, t in given(docs).items()}
