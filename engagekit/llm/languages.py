@@ -94,7 +94,10 @@ def _chain(p: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_chain(passages: list[tuple[str, list[str]]], seed: int = 7) -> Model:
-    """Fits the field on ``(language, words)`` passages by stochastic gradient steps."""
+    """Fits the field on ``(language, words)`` passages by stochastic gradient steps.
+
+    Passages of another length than ``PASSAGE_WORDS`` are strung together by language and cut to it.
+    """
     languages = sorted({lang for lang, _ in passages})
     counts = {lang: Counter() for lang in languages}
     for lang, words in passages:
@@ -108,7 +111,14 @@ def fit_chain(passages: list[tuple[str, list[str]]], seed: int = 7) -> Model:
     number = {word: k for k, word in enumerate(vocabulary)}
     parts = [word_features(vocabulary[k:k + 10_000], frequent).astype(np.int32) for k in range(0, len(vocabulary), 10_000)]
     features = np.concatenate(parts) if parts else np.zeros((0, 1), np.int32)
-    passages = sorted((lang, words) for lang, words in passages if len(words) == PASSAGE_WORDS)
+    passages, others = sorted(passages), {lang: [] for lang in languages}
+    for lang, words in passages:
+        if len(words) != PASSAGE_WORDS:
+            others[lang] += words
+    passages = [(lang, words) for lang, words in passages if len(words) == PASSAGE_WORDS]
+    for lang, words in others.items():
+        again = words + words[:PASSAGE_WORDS] * PASSAGE_WORDS  # fills up the last passage
+        passages += [(lang, again[k:k + PASSAGE_WORDS]) for k in range(0, len(words), PASSAGE_WORDS)]
     ids = np.array([[number[w] for w in words] for _, words in passages]).reshape(-1, PASSAGE_WORDS)
     gold = np.array([languages.index(lang) for lang, _ in passages], np.int64)
     n = len(languages)

@@ -252,6 +252,17 @@ def test_languages_on_held_out_and_mixed_texts(spark):
     assert [(s.lang, s.words) for s in got[902].spans] == [("aa", 30), ("zz", 20)]
 
 
+def test_languages_learn_from_short_texts(spark):
+    """Invented languages; one has only texts of a single word, one only of three."""
+    rng = random.Random(5)
+    letters = {"aa": ("abcde", 20), "bb": ("fghij", 1), "cc": ("klmno", 3)}
+    rows = [(k, " ".join("".join(rng.choices(letters[lang][0], k=5)) for _ in range(letters[lang][1])), lang)
+            for k, lang in enumerate(sorted(letters) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = by_id(languages.label_texts(docs, languages.fit(docs)))
+    assert {k: row.lang_pred for k, row in got.items()} == {k: lang for k, _, lang in rows}
+
+
 def test_toxicity_learns_words_and_reads_clauses(spark):
     """Invented insults in invented texts; none of it is real."""
     rng = random.Random(2)
