@@ -6,7 +6,7 @@ fingerprint without the rest of the text (``merged``, ``removed``), and document
 in any order have the same fingerprint.
 
 A vector has two parts. Eight lanes modulo 2^64 come from the paragraph's BLAKE2 digest and decide
-equality. In 128 lanes modulo 2^16 each word, with the word before it, adds or subtracts one; their
+equality. In 128 lanes modulo 2^32 each word, with the word before it, adds or subtracts one; their
 inner product estimates how many word pairs two documents share.
 """
 
@@ -37,7 +37,7 @@ def _word_lanes(texts: list[bytes]) -> np.ndarray:
     edge = np.diff(np.concatenate([[True], IS_WHITE[data]]).astype(np.int8))
     starts, stops = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     if not len(starts):
-        return np.zeros((len(texts), WORD_LANES), np.int16)
+        return np.zeros((len(texts), WORD_LANES), np.int32)
     sizes = stops - starts
     first = np.cumsum(sizes) - sizes
     place = np.arange(sizes.sum()) - np.repeat(first, sizes)
@@ -51,7 +51,7 @@ def _word_lanes(texts: list[bytes]) -> np.ndarray:
     lane = (pairs >> np.uint64(57)).astype(np.int64) + WORD_LANES * np.searchsorted(ends, starts, side="right")
     sign = ((pairs >> np.uint64(56)) & np.uint64(1)).astype(np.float64) * 2 - 1
     sums = np.bincount(lane, sign, WORD_LANES * len(texts)).astype(np.int64)
-    return sums.astype(np.int16).reshape(-1, WORD_LANES)
+    return sums.astype(np.int32).reshape(-1, WORD_LANES)
 
 
 def fingerprint_texts(texts: list[bytes]) -> list[bytes]:
@@ -75,7 +75,7 @@ def fingerprint_texts(texts: list[bytes]) -> list[bytes]:
 def _parts(prints: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b"".join(prints), np.uint8).reshape(len(prints), -1)
     cut = 8 * DIGEST_LANES
-    return (np.ascontiguousarray(raw[:, :cut]).view(np.uint64), np.ascontiguousarray(raw[:, cut:]).view(np.int16))
+    return (np.ascontiguousarray(raw[:, :cut]).view(np.uint64), np.ascontiguousarray(raw[:, cut:]).view(np.int32))
 
 
 @F.pandas_udf(BinaryType())

@@ -130,6 +130,12 @@ def test_fingerprints_ignore_order_and_update(spark):
     assert row.same == 1 and 0.3 < row.half < 1
 
 
+def test_fingerprints_of_very_repetitive_texts(spark):
+    pair = spark.createDataFrame([("word " * 40_000, "word " * 20_000)], "one string, other string")
+    near = pair.select(fingerprints.likeness(fingerprints.fingerprint("one"), fingerprints.fingerprint("other"))).first()[0]
+    assert abs(near - 0.8) < 0.01
+
+
 def tokenizer(name="byte_bpe_50k.json"):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
