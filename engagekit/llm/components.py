@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.session import ensure_checkpoint_dir
 
 
+def whole_rows(df: DataFrame, **keys: Column) -> DataFrame:
+    """The rows as one column ``row`` beside ``keys``, so that no column of theirs can clash with a key."""
+    return df.select(F.struct(*[F.col(f"`{name}`") for name in df.columns]).alias("row"),
+                     *[key.alias(name) for name, key in keys.items()])
+
+
 def settled(df: DataFrame) -> DataFrame:
     """The same rows, stored in the shared checkpoint folder and read from there."""
     ensure_checkpoint_dir(df.sparkSession)

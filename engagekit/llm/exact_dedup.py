@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagekit.llm.components import whole_rows
+
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -48,10 +50,10 @@ def duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 def drop_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, with all their columns; of rows repeating an id and text one stays."""
     kept = (duplicate_groups(docs, id_col=id_col, text_col=text_col).where("kept")
-            .select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_sha")).distinct())
-    marked = docs.withColumn("_sha", F.sha2(normalised(F.col(text_col)), 256))
-    same = F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha"))
-    return (marked.join(kept, same, "left_semi").dropDuplicates([id_col, "_sha"]).drop("_sha"))
+            .select(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha")).distinct())
+    rows = whole_rows(docs, id=F.col(id_col), sha=F.sha2(normalised(F.col(text_col)), 256))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha") == F.col("kept_sha"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "sha"]).select("row.*")
 
 
 def documents_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

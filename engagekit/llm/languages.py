@@ -12,6 +12,7 @@ joined at random into sequences that switch language. Scoring shuffles nothing.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,34 +34,32 @@ KEPT_WORDS = 400_000
 BLOCK = 32  # words whose transitions are multiplied together
 SLICE_BYTES = 2 << 20
 
-WORDS = re.compile(r"[^\W\d_]+").findall
+#: Characters such as ½ and Ⅷ, which ``\\w`` takes and which are no letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+#: Runs of letters; where words are not set apart, pieces of them.
+WORDS = re.compile(rf"[^\W_{NUMBERS}]{{1,{LETTERS}}}").findall
 MIX = np.uint32(0x9E3779B1)
 
 
 def word_features(words: list[str], frequent: dict[str, int]) -> np.ndarray:
-    """Feature numbers of each word, shape (words, n); 0 stands for none.
-
-    Of words over 24 letters the first and last twelve count.
-    """
-    half = LETTERS // 2
-    short = [w if len(w) <= LETTERS else w[:half] + w[-half:] for w in words]
-    codes = np.frombuffer("".join(w.ljust(LETTERS, "\0") for w in short).encode("utf-32-le"), np.uint32)
+    """Feature numbers of each word of at most ``LETTERS`` letters, shape (words, n); 0 stands for none."""
+    codes = np.frombuffer("".join(w.ljust(LETTERS, "\0") for w in words).encode("utf-32-le"), np.uint32)
     codes = codes.reshape(-1, LETTERS)
-    size = np.fromiter(map(len, short), np.int64, len(short))
+    size = np.fromiter(map(len, words), np.int64, len(words))
     padded = np.pad(codes, ((0, 0), (1, 1)))
     padded[:, 0] = 1
-    padded[np.arange(len(short)), size + 1] = 2  # marks both ends
+    padded[np.arange(len(words)), size + 1] = 2  # marks both ends
     inside = np.arange(LETTERS + 2) <= size[:, None] + 1
 
     def grams(n: int) -> np.ndarray:
         width = LETTERS + 3 - n
-        mixed = np.full((len(short), width), n, np.uint32)
+        mixed = np.full((len(words), width), n, np.uint32)
         for k in range(n):
             mixed = (mixed ^ padded[:, k:k + width]) * MIX
             mixed ^= mixed >> np.uint32(15)
         return np.where(inside[:, n - 1:], mixed % np.uint32(FEATURES - 64) + np.uint32(64), 0)
 
-    whole = np.zeros(len(short), np.uint32)
+    whole = np.zeros(len(words), np.uint32)
     for k in range(LETTERS):
         whole = (whole ^ codes[:, k]) * MIX
         whole ^= whole >> np.uint32(13)
@@ -238,7 +237,7 @@ def label_texts(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_c
                 spans: bool = True) -> DataFrame:
     """``(id, lang_pred, score, spans)`` for every whole text.
 
-    ``spans`` are runs of words in one language: ``(lang, first_word, words)``, words being runs of letters;
+    ``spans`` are runs of words in one language: ``(lang, first_word, words)``, words being runs of at most 24 letters;
     null without ``spans``. A text that is null or has no letter is ``und`` with score 0.
     """
     span = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("words", pa.int64())])

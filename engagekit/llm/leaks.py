@@ -19,7 +19,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm.components import settled
+from engagekit.llm.components import settled, whole_rows
 
 WINDOW = 10
 #: Words consist of ASCII letters and digits and of everything beyond ASCII; this lies between them.
@@ -71,9 +71,9 @@ def _worth_a_look(pieces: DataFrame, windows: DataFrame, lengths: list[int]) ->
     return reduce(DataFrame.union, seen).drop("half").distinct()
 
 
-def _key(id_col: str, text_col: str) -> list[Column]:
+def _key(id_col: str, text_col: str) -> dict[str, Column]:
     """Rows are told apart by id and text, since ids may be absent or repeated."""
-    return [F.col(id_col).alias("_id"), F.sha2(plain(F.col(text_col)), 256).alias("_sha")]
+    return {"_id": F.col(id_col), "_sha": F.sha2(plain(F.col(text_col)), 256)}
 
 
 def _matching(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -93,7 +93,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text
     lengths = [row.length for row in windows.select("length").distinct().collect()]  # at most ``window``
     runs = windows.select("run").distinct()
 
-    texts = docs.select(*_key(id_col, text_col), words_of(F.col(text_col)).alias("words"))
+    texts = docs.select(*[key.alias(name) for name, key in _key(id_col, text_col).items()], words_of(F.col(text_col)).alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PIECE))
     cuts = F.transform(starts, lambda start: F.struct(start.alias("start"), F.slice("words", start + 1, PIECE + window - 1).alias("words")))
     pieces = texts.select("_id", "_sha", F.inline(cuts))
@@ -117,7 +117,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text
 def leak_report(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                 window: int = WINDOW) -> DataFrame:
     """Per row of ``docs``: its id, ``n_words``, and the ``hit_words`` and ``items`` found in it, if any."""
-    counted = docs.select(*_key(id_col, text_col), F.size(words_of(F.col(text_col))).cast("long").alias("n_words"))
+    counted = docs.select(*[key.alias(name) for name, key in _key(id_col, text_col).items()], F.size(words_of(F.col(text_col))).cast("long").alias("n_words"))
     found = leaks(docs, benchmark, id_col=id_col, text_col=text_col, window=window)
     return _matching(counted, found, "left").drop("_sha").withColumnRenamed("_id", id_col)
 
@@ -129,7 +129,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, *, whole: bool = False,
     A passage is cut from the first to the last letter of its words; everything around it stays.
     """
     found = leaks(docs, benchmark, id_col=id_col, text_col=text_col, window=window)
-    given = docs.select(F.struct(*docs.columns).alias("row"), *_key(id_col, text_col))
+    given = whole_rows(docs, **_key(id_col, text_col))
     if whole:
         return _matching(given, found, "left_anti").select("row.*")
     text = plain(F.col(f"row.{text_col}"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from engagekit.llm.components import settled
+from engagekit.llm.components import settled, whole_rows
 from engagekit.operators.tables import assign_dense_ids
 
 #: Weights given to the sources in the order of their names, again and again.
@@ -155,11 +155,10 @@ def repeat_documents(docs: DataFrame, *, id_col: str = "doc_id", **options) -> D
     """
     taken = mix_documents(docs, id_col=id_col, **options)
     times = F.when(F.col("size") > 0, F.col("copies") + (F.col("part") * 2 >= F.greatest("size", F.lit(1))).cast("long"))
-    taken = taken.select(F.col(id_col).alias("_id"), times.alias("_times")).where("_times > 0")
-    taken = taken.groupBy("_id").agg(F.max("_times").alias("_times"))
-    return (docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_times")))
-            .select(*docs.columns))
+    taken = taken.select(F.col(id_col).alias("id"), times.alias("times")).where("times > 0")
+    taken = taken.groupBy("id").agg(F.max("times").alias("times")).withColumnRenamed("id", "taken_id")
+    return (whole_rows(docs, id=F.col(id_col)).join(taken, F.col("id").eqNullSafe(F.col("taken_id")))
+            .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("copy")).select("row.*"))
 
 
 def documents_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ cut there, and its rest seeds the next window. So windows are full but for the l
 An index holds a block of bounded size, so similar documents must meet in one. Each of several passes
 deals all rests anew, sorted by terms drawn at random but alike for like documents, the telling ones more
 often. The first passes join only close neighbours to groups, which then move as one; the last fills the
-windows. Passes move terms, not texts, and shards hold equally many rows however frequent a term is.
+windows. Passes move terms, not texts, and shards hold equally many rows however frequent a term is. Each
+shard fills at least about ``SHARD_WINDOWS`` windows, so the one it leaves open hardly counts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ END_ID = 0
 INDEX_ROWS, TERMS, QUERY_TERMS = 2048, 64, 32
 #: Share of a seed's own score that a neighbour needs to join its group, by pass.
 NEAR = (0.6, 0.4, 0.3)
+SHARD_WINDOWS = 100
 K1, B = 1.2, 0.75
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,12 +63,13 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> D
     """Pieces of all documents: whole windows, done, and rests with ``ids`` and a number of their own.
 
     Rests of documents longer than a window also have ``words``: the whole document's distinct tokens, then
-    how often each occurs. A last row of each task counts the documents that hold each token, and all tokens as token -1.
+    how often each occurs. A last row of each task counts the documents that hold each token, all tokens as token -1
+    and those of rests as token -2.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.uint32(END_ID).tobytes()
         sequence = number = TaskContext.get().partitionId() << 34
-        holding, total = np.zeros(1 << 16, np.int64), 0
+        holding, total, left = np.zeros(1 << 16, np.int64), 0, 0
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 rows = []
@@ -77,7 +80,7 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> D
                     if distinct[-1] >= len(holding):
                         holding = np.pad(holding, (0, int(distinct[-1])))
                     holding[distinct] += 1
-                    total += n
+                    total, left = total + n, left + n % window
                     for start in range(0, n - window + 1, window):
                         piece = ids[4 * start:4 * (start + window)]
                         rows.append((doc_id, start, window, zlib.crc32(piece), n, sequence,
@@ -95,8 +98,8 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> D
         held = np.flatnonzero(holding)
         yield pa.RecordBatch.from_arrays(
             [*[pa.nulls(1, pa.int64())] * 6, pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
-             pa.array([[-1, *held.tolist()]], pa.list_(pa.int64())),
-             pa.array([[total, *holding[held].tolist()]], pa.list_(pa.int64()))], names)
+             pa.array([[-2, -1, *held.tolist()]], pa.list_(pa.int64())),
+             pa.array([[left, total, *holding[held].tolist()]], pa.list_(pa.int64()))], names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "ids", "rest", "words", "token", "held"]
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -211,6 +214,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, keep_
     if not counts.get(END_ID):
         return whole
     documents, mean = counts[END_ID], counts.pop(-1) / counts[END_ID]
+    most_shards = counts.pop(-2) // (window * SHARD_WINDOWS)
     frequency = np.zeros(max(counts) + 1)
     frequency[list(counts)] = list(counts.values())
     idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
@@ -240,7 +244,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, keep_
         for places in fill_windows(in_blocks(batches, index_rows), window, first):
             yield as_batch(places, PLACE)
 
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(1, min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), most_shards))
 
     def dealt(groups: DataFrame) -> DataFrame:
         order = ["low", "next", F.col("rests")[0]]

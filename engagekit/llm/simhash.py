@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm.components import settled, smallest_reachable
+from engagekit.llm.components import settled, smallest_reachable, whole_rows
 from engagekit.llm.tokens import by_bytes
 
 SEED = 42
@@ -137,11 +137,15 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 3, id_col: str = "doc_
                          text_col: str = "text") -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, all columns kept.
 
-    Rows without an id have nothing to be told apart by and stay.
+    Documents are told apart by id and text, so of different ones that share an id each is judged on its
+    own. One without an id stays only in a group without any other.
     """
-    gone = (near_duplicates(docs, words=words, id_col=id_col, text_col=text_col)
-            .where(F.col(id_col) != F.col("component_id")).select(id_col))
-    return docs.join(gone, id_col, "left_anti")
+    key = F.struct(F.col(id_col).isNull().alias("absent"), F.col(id_col).alias("id"),
+                   F.md5(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"))
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    gone = (near_duplicates(keyed, words=words, id_col="key", text_col="text")
+            .where(F.col("key") != F.col("component_id")).select("key"))
+    return whole_rows(docs, key=key).join(gone, "key", "left_anti").select("row.*")
 
 
 def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

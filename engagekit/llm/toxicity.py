@@ -3,7 +3,8 @@
 Words become classes (insult, threat, target, negation, reporting verb, clause end). Five small
 transducers read the classes: insults, threats against a target, addressed targets, the scope of a
 negation and reported speech. Composed into one machine they label each match by its clause, so "you
-idiot", "not an idiot" and "he said idiot" count differently. How much each kind of match counts is
+idiot", "not an idiot" and "he said idiot" count differently. Negations and reporting verbs may also
+follow ("idiot, he said", "ich töte dich nicht"), so those two read matching texts backwards too. How much each kind of match counts is
 fitted on labelled texts, and so is the insult lexicon: words and word beginnings that are far more
 frequent in toxic texts than chance allows, which also covers inflected and newly coined forms.
 
@@ -30,11 +31,11 @@ from pyspark.sql.types import DoubleType
 #: Labelled texts that a model is fitted on at most.
 MOST_TOXIC, MOST_CLEAN = 5_000, 15_000
 THRESHOLD = 0.3
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS, TESTED_TEXTS = (4, 5, 6, 7, 8), 5
 KEPT_WORDS = 500_000
 
 INSULTS = "idiot moron stupid imbecile scum trash loser pathetic worthless dumm trottel abschaum imbécile crétin ordure estúpido imbécil basura"
-THREATS = "kill hurt destroy beat shoot stab burn töten umbringen schlagen tuer frapper détruire matar golpear destruir"
+THREATS = "kill hurt destroy beat shoot stab burn töte töten umbringen schlage schlagen tuer frapper détruire matar golpear destruir"
 TARGETS = "you your yourself they them he she dich du euch ihr sie toi tu vous te ti usted ustedes vosotros"
 NEGATIONS = "not no never neither don isn aren nicht kein keine nie pas jamais ne nunca ni tampoco"
 REPORTS = "said says wrote claimed quoted called sagte schrieb nannte dit écrit appelé dijo escribió llamó"
@@ -89,6 +90,7 @@ def compose(*steps: Step) -> dict[tuple[tuple, str], tuple[tuple, frozenset]]:
 
 
 GRAMMAR = compose(_insult, _threat, _target, _negation, _report)
+BACKWARDS = compose(_negation, _report)
 MATCHES = [(what, *how) for what in ("insult", "threat")
            for how in product((False, True), repeat=3)]  # addressed, negated, reported
 
@@ -103,7 +105,7 @@ class WordClasses(dict):
                                                      (REPORT, REPORTS), (END, ". ! ? ; \n")) for word in words.split(" ")}
 
     def weight(self, word: str) -> float:
-        return max(self.lexicon.get(part, 0.0) for part in {word, *(word[:n] + "*" for n in STEM_LETTERS)})
+        return max(self.lexicon.get(part, 0.0) for part in _features_of(word))
 
     def __missing__(self, word: str) -> str:
         kind = self.fixed.get(word) or (INSULT if self.weight(word) else OTHER)
@@ -120,25 +122,33 @@ def text_features(text: str, classes: WordClasses) -> list[float]:
     kinds = "".join(map(classes.__getitem__, words))
     sums = dict.fromkeys(MATCHES, 0.0)
     if INSULT in kinds or THREAT in kinds:
+        later, states = [], (0, 0)
+        for kind in reversed(kinds):
+            states, said = BACKWARDS[states, kind]
+            later.append(said)
         states = start = (0,) * 5
-        for word, kind in zip(words, kinds):
+        for word, kind, after in zip(words, kinds, reversed(later)):
             if states == start and kind in (OTHER, END):
                 continue
             states, said = GRAMMAR[states, kind]
             for what in said & {"insult", "threat"}:
-                match = (what, "addressed" in said, "negated" in said, "reported" in said)
+                # Verbs are negated from behind in some languages, nouns are not.
+                negated = "negated" in said or what == "threat" and "negated" in after
+                match = (what, "addressed" in said, negated, "reported" in said | after)
                 sums[match] += classes.weight(word) if what == "insult" else 1.0
     return [*(math.log1p(value) for value in sums.values()), math.log1p(len(words)) / 10]
 
 
 def _features_of(word: str) -> list[str]:
-    return [word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) >= n)]
+    """The word and its beginnings; a word is no beginning of itself, as its longer forms may be far worse."""
+    return [word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) > n)]
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Words and beginnings (``abcd*``) bound to toxic texts, with their log odds; from ``(text, toxic)``.
 
-    A feature counts if a G test rejects chance at a level that allows about one false feature.
+    A feature counts if a G test rejects chance at a level that allows about one false feature among
+    those in ``TESTED_TEXTS`` or more texts; rarer ones tell nothing.
     """
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {0: Counter(), 1: Counter()}
@@ -155,7 +165,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     table = (labelled.select("text", "toxic").mapInArrow(counts, "feature string, toxic long, clean long")
              .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     table = table.persist()
-    features, total = table.count(), table.where("feature = '\n'").first()
+    features, total = table.where(F.col("toxic") + F.col("clean") >= TESTED_TEXTS).count(), table.where("feature = '\n'").first()
     if not total or not total.toxic or not total.clean:
         table.unpersist()
         return {}
@@ -166,7 +176,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     odds = log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (total.clean / total.toxic))
     rows = (table.where((F.col("toxic") > 0) & (F.col("feature") != "\n"))
             .select("feature", g.alias("g"), F.least(odds, F.lit(6.0)).alias("odds"))
-            .where((F.col("g") > 2 * math.log(features)) & (F.col("odds") > 2)).collect())
+            .where((F.col("toxic") + F.col("clean") >= TESTED_TEXTS) & (F.col("g") > 2 * math.log(features)) & (F.col("odds") > 2)).collect())
     table.unpersist()
     return {row.feature: row.odds for row in rows}
 

@@ -174,6 +174,20 @@ def test_packing_places_every_id_once(docs):
     assert len(sequences) <= sum(p.length for p in pieces) / 64 + 9  # one open sequence per shard
 
 
+def test_packing_leaves_little_room_at_any_partition_count(spark):
+    """Made-up texts, packed with far more partitions than there are windows."""
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(["one", "two", "three"], k=rng.randint(1, 90)))) for k in range(1500)],
+                                 "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        pieces = packing.pack_documents(docs, tokenizer(), window=128, keep_ids=False).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert pieces.length.sum() >= 0.98 * 128 * pieces.sequence_id.nunique()
+
+
 def test_packing_finds_neighbours_beyond_a_block(spark, monkeypatch):
     """Invented texts on 300 subjects, two each; most of the words of a text are its subject's."""
     monkeypatch.setattr(packing, "INDEX_ROWS", 40)
@@ -269,6 +283,19 @@ def test_languages_learn_from_short_texts(spark):
     assert {k: row.lang_pred for k, row in got.items()} == {k: lang for k, _, lang in rows}
 
 
+def test_languages_read_long_runs_whole_and_only_letters(spark):
+    """Invented languages without spaces; they differ only in the middle of their sentences."""
+    rng = random.Random(9)
+    middle = {"aa": "bcdfg", "bb": "hjklm"}
+    text = lambda lang: "".join(rng.choices("xyz", k=40) + rng.choices(middle[lang], k=60) + rng.choices("xyz", k=40))
+    rows = [(k, text(lang), lang) for k, lang in enumerate(["aa", "bb"] * 40)]
+    odd = [(900, "½ ² ① Ⅷ 12 ٣", None), (901, "ª", None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    got = by_id(languages.label_texts(docs, languages.fit(docs)))
+    assert {k: got[k].lang_pred for k, *_ in rows} == {k: lang for k, _, lang in rows}
+    assert got[900].lang_pred == "und" and got[901].lang_pred != "und"
+
+
 def test_toxicity_learns_words_and_reads_clauses(spark):
     """Invented insults in invented texts; none of it is real."""
     rng = random.Random(2)
@@ -288,6 +315,27 @@ def test_toxicity_learns_words_and_reads_clauses(spark):
     assert told == {("insult", True, False, False), ("insult", True, True, False), ("insult", True, False, True), ("threat", True, False, False)}
 
 
+def test_toxicity_grammar_equals_its_transducers_run_one_by_one():
+    rng = random.Random(3)
+    steps = (toxicity._insult, toxicity._threat, toxicity._target, toxicity._negation, toxicity._report)
+    for _ in range(200):
+        together, alone = (0,) * 5, [0] * 5
+        for kind in rng.choices("ihtnre.", k=40):
+            together, said = toxicity.GRAMMAR[together, kind]
+            alone, outputs = zip(*(step(state, kind) for step, state in zip(steps, alone)))
+            assert said == {output for output in outputs if output}
+
+
+@pytest.mark.parametrize("text,match", [
+    ("Idiot, he said.", ("insult", False, False, True)), ("Idiot. He said no.", ("insult", False, False, False)),
+    ("Ich töte dich nicht!", ("threat", True, True, False)), ("Ich töte dich. Nicht heute.", ("threat", True, False, False)),
+    ("Idiot, not a friend.", ("insult", False, False, False))])
+def test_toxicity_reads_what_follows_in_the_clause(text, match):
+    """Made-up sentences."""
+    values = toxicity.text_features(text, toxicity.WordClasses({}))
+    assert [m for m, value in zip(toxicity.MATCHES, values) if value] == [match]
+
+
 def test_toxicity_scores_keep_their_meaning_in_a_sample(spark, monkeypatch):
     """Invented texts, a tenth toxic; a mild insult stands in most toxic and in some clean ones."""
     rng = random.Random(4)
