@@ -11,11 +11,13 @@ from engagekit.operators.stats import photo_stats
 from engagekit.operators.tables import assign_dense_ids
 from engagekit.session import ensure_checkpoint_dir
 from engagekit.sources.dataset import SocialTables, dataset_job
+from engagekit.sources.writer import write_and_read
 
 #: Places of a tag that nearly every user of the tag looks up, and the salts that spread those rows.
 HEAD_PLACES, HEAD_SALTS = 64, 32
 #: Directions in which tastes are told apart, and how often each is averaged over the likes.
 TASTES, TASTE_PASSES = 3, 8
+LIST_FOLLOWS = 1000
 
 
 def _first_unseen(lists: DataFrame, readers: DataFrame, known: DataFrame, k: int) -> DataFrame:
@@ -140,31 +142,35 @@ def collaborative_recommendations(t: SocialTables, k: int = 10, withheld: int =
 
 
 @dataset_job
-def influence_rank(t: SocialTables, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def influence_rank(t: SocialTables, damping: float = 0.85, tolerance: float = 1.5e-3) -> DataFrame:
     """Every user's influence: follows count by the influence of the follower, shared among whom they follow.
 
-    The scores sum to one. They are improved until none changes by more than ``tolerance`` of its size;
-    each pass is kept in the shared checkpoint folder, so a lost executor repeats at most one. Only the
-    score of the users who follow nobody, one number, passes through the driver.
+    The scores sum to one. They are improved until none changes by more than ``tolerance`` of its size,
+    which leaves them within ``damping / (1 - damping)`` times that of the solution.
+    Every user's follows are grouped in lists of about ``LIST_FOLLOWS`` and dealt by user once, so a pass
+    moves scores only. Each pass is stored in the shared folder, and a lost executor repeats at most one.
+    Only the score of the users who follow nobody, one number, passes through the driver.
     """
-    ensure_checkpoint_dir(t.spark)
-    hot = t.hot_keys("follows", "follower_id")
     edges = clean.valid_follows(t).filter("follower_id <> followee_id").select("follower_id", "followee_id")
-    edges = edges.checkpoint()
+    edges = write_and_read(edges, "influence")
     followings = edges.groupBy(F.col("follower_id").alias("user_id")).agg(F.count(F.lit(1)).alias("followings"))
     users = t.users.count()
-    scores = (t.users.select(F.col("id").alias("user_id")).join(followings, "user_id", "left")
-              .withColumn("score", F.lit(1.0 / max(users, 1))).checkpoint())
-    change = 1.0
+    scores = write_and_read(t.users.select(F.col("id").alias("user_id")).join(followings, "user_id", "left")
+                            .withColumn("score", F.lit(1.0 / max(users, 1))), "influence")
+    part = F.pmod(F.xxhash64("followee_id"), F.ceil(F.col("followings") / LIST_FOLLOWS))
+    lists = (edges.withColumnRenamed("follower_id", "user_id").join(followings, "user_id")
+             .groupBy("user_id", part.alias("part")).agg(F.collect_list("followee_id").alias("followees"))
+             .select("user_id", "followees").repartition("user_id").persist())
+    idle_score = F.coalesce(F.sum(F.when(F.col("followings").isNull(), F.col("score"))), F.lit(0.0))
+    change, idle = 1.0, scores.agg(idle_score).first()[0]
     while users and change > tolerance:
-        idle = scores.filter("followings IS NULL").agg(F.sum("score")).first()[0] or 0.0
-        given = scores.filter("followings > 0").select(
-            F.col("user_id").alias("follower_id"), (F.col("score") / F.col("followings")).alias("given"))
-        received = (split_join(edges, given, "follower_id", "inner", hot)
-                    .groupBy(F.col("followee_id").alias("user_id")).agg(F.sum("given").alias("received")))
+        given = scores.filter("followings > 0").select("user_id", (F.col("score") / F.col("followings")).alias("given"))
+        received = (lists.join(given, "user_id").select(F.explode("followees").alias("user_id"), "given")
+                    .groupBy("user_id").agg(F.sum("given").alias("received")))
         score = (1 - damping + damping * idle) / users + damping * F.coalesce("received", F.lit(0.0))
-        scores = (scores.withColumnRenamed("score", "before").join(received, "user_id", "left")
-                  .select("user_id", "followings", "before", score.alias("score")).checkpoint())
-        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
-        scores = scores.drop("before")
+        passed = write_and_read(scores.withColumnRenamed("score", "before").join(received, "user_id", "left")
+                                .select("user_id", "followings", "before", score.alias("score")), "influence")
+        change, idle = passed.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")), idle_score).first()
+        scores = passed.drop("before")
+    lists.unpersist()
     return scores.select("user_id", "score")
