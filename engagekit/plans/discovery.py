@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from engagekit.operators import clean
@@ -17,6 +20,8 @@ from engagekit.sources.writer import write_and_read
 HEAD_PLACES, HEAD_SALTS = 64, 32
 #: Directions in which tastes are told apart, and how often each is averaged over the likes.
 TASTES, TASTE_PASSES = 3, 8
+#: One in so many likes plays no part in finding tastes and judges them.
+JUDGED = 5
 LIST_FOLLOWS = 1000
 
 
@@ -98,44 +103,84 @@ def _taste_groups(t: SocialTables, likes: DataFrame) -> DataFrame:
     return users.select("user_id", taste.alias("taste"))
 
 
+def _trust(groups: dict[int, Row]) -> dict[int, float]:
+    """Groups whose likes truly differ from those around them, each with the weight of the likes around it.
+
+    ``groups`` are numbered as in ``_taste_groups`` and hold sums over photos: ``learned`` and ``judged``
+    likes, their product and that product times ``learned``. The judged likes played no part in forming the
+    groups: only where they agree with the learned ones more often than in the group around, beyond what
+    chance explains, is there a taste. The more they do, the less a photo's likes outside the group count.
+    """
+    trusted, agreement = {}, {}
+    for number in sorted(groups):
+        row = groups[number]
+        if not row.learned or not row.judged:
+            continue
+        agreement[number] = mean = row.both / row.learned / row.judged
+        error = math.sqrt(max(row.spread / row.learned ** 2 / row.judged - mean ** 2, 0.0) / row.judged)
+        around = agreement.get(number // 2)
+        if around is not None and mean - around > 2 * error + 1e-9:
+            trusted[number] = max((1 - around) / (mean - around) - 1, 0.0)
+    return trusted
+
+
 @dataset_job
 def collaborative_recommendations(t: SocialTables, k: int = 10, withheld: int = 10) -> DataFrame:
-    """For each user the ``k`` photos most liked by users of similar taste that are new to them.
+    """For each user the ``k`` photos that users of similar taste like most and that are new to them.
 
-    Where a taste group has too few photos the group around it adds more, in the end all users.
-    ``score`` is the depth of the group plus the photo's share of its likes. One in ``withheld`` likes,
-    chosen by its ids, is left out and may be recommended again, to measure how many are found; 0
-    uses all likes.
+    ``score`` is the chance that a like in the user's taste group goes to the photo. It is estimated from the
+    group's likes and, where those say little, from the likes around the group, in the end from all: where
+    tastes don't differ, everyone gets what is popular. One in ``withheld`` likes, chosen by its ids, is left
+    out and may be recommended again, to measure how many are found; 0 uses all likes.
     """
     ensure_checkpoint_dir(t.spark)
     likes = clean.valid_likes(t).select("user_id", "photo_id")
     if withheld:
         likes = likes.filter(F.pmod(F.col("user_id") + F.col("photo_id"), F.lit(withheld)) != 0)
-    likes = likes.checkpoint()
+    judged = F.pmod(F.xxhash64("user_id", "photo_id"), F.lit(JUDGED)) == 0
+    likes = write_and_read(likes.withColumn("judged", judged.cast("long")), "tastes")
     own = clean.photo_owners(t).select(F.col("owner_id").alias("user_id"), "photo_id")
-    known = likes.unionByName(own)
-    groups = _taste_groups(t, likes)
-    ups = F.sequence(F.lit(0), F.lit(TASTES))
-    shifted = lambda up: F.call_function("shiftright", F.col("taste"), up)
-    # Each group around a taste, with the next smaller one inside it.
-    around = F.explode(F.transform(ups, lambda up: F.struct(
-        shifted(up).alias("list_id"), F.when(up > 0, shifted(F.greatest(up - 1, F.lit(0)))).alias("inner_id"))))
-
-    lists = (split_join(likes, groups, "user_id", "inner", t.hot_keys("likes", "user_id"))
-             .groupBy("taste", "photo_id").agg(F.count(F.lit(1)).alias("likes"))
-             .select(around.alias("around"), "photo_id", "likes")
-             .groupBy("around.list_id", "photo_id").agg(F.sum("likes").alias("likes")).checkpoint())
-    sizes = lists.groupBy("list_id").agg(F.count(F.lit(1)).alias("photos"), F.sum("likes").alias("all_likes"))
-    inner = F.broadcast(sizes.select(F.col("list_id").alias("inner_id"), "photos"))  # a row per group
+    known = likes.select("user_id", "photo_id").unionByName(own)
+    found = _taste_groups(t, likes.filter("judged = 0").select("user_id", "photo_id"))
     seen = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("seen"))
-    # The group around another is read only where the inner one may hold fewer than k new photos.
-    readers = (groups.join(seen, "user_id").select("user_id", "seen", around.alias("around"))
-               .select("user_id", "seen", "around.*").join(inner, "inner_id", "left")
-               .filter(F.col("photos").isNull() | (F.col("photos") < F.col("seen") + k))
-               .select("user_id", "list_id", "seen"))
-    share = F.col("likes") / F.col("all_likes") + F.floor(F.log2("list_id"))
-    scored = (_first_unseen(lists, readers, known, k).join(F.broadcast(sizes), "list_id")
-              .groupBy("user_id", "photo_id").agg(F.max(share).alias("score")))
+    groups = write_and_read(likes.select("user_id").distinct().join(found, "user_id", "left").join(seen, "user_id")
+                            .fillna(1 << TASTES, ["taste"]), "tastes")
+
+    around = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TASTES)),
+                                   lambda up: F.call_function("shiftright", F.col("taste"), up)))
+    lists = write_and_read(
+        split_join(likes, groups.drop("seen"), "user_id", "inner", t.hot_keys("likes", "user_id"))
+        .groupBy("taste", "photo_id").agg(F.count(F.lit(1)).alias("likes"), F.sum("judged").alias("judged"))
+        .select(around.alias("list_id"), "photo_id", "likes", "judged")
+        .groupBy("list_id", "photo_id").agg(F.sum("likes").alias("likes"), F.sum("judged").alias("judged")), "tastes")
+    learned, judged = (F.col("likes") - F.col("judged")).cast("double"), F.col("judged")
+    sums = {row.list_id: row for row in lists.groupBy("list_id").agg(
+        F.sum("likes").alias("likes"), F.sum(learned).alias("learned"), F.sum(judged).alias("judged"),
+        F.sum(learned * judged).alias("both"), F.sum(learned * learned * judged).alias("spread")).collect()}
+    if not sums:
+        return t.spark.createDataFrame([], "user_id long, rank int, photo_id long, score double")
+    trusted = _trust(sums)
+
+    # From all users down: a group's chances are its own likes plus the chances around it, by weight.
+    chances = {1: lists.filter("list_id = 1").select("list_id", "photo_id", (F.col("likes") / sums[1].likes).alias("likes"))}
+    places = [[taste, 1, 1.0] for taste in range(1 << TASTES, 2 << TASTES)]  # taste, list to read, weight of its chances
+    for number in sorted(trusted):
+        outer = next(n for n in (number >> up for up in range(1, TASTES + 1)) if n in chances)
+        weight, size = trusted[number], sums[number].likes
+        before = chances[outer].select("photo_id", F.col("likes").alias("around"))
+        chances[number] = (lists.filter(F.col("list_id") == number).join(before, "photo_id")
+                           .select("list_id", "photo_id", ((F.col("likes") + weight * F.col("around")) / (size + weight)).alias("likes")))
+        inside = [taste for taste in range(1 << TASTES, 2 << TASTES) if number in [taste >> up for up in range(TASTES + 1)]]
+        for place in places:
+            if place[0] in inside:
+                place[2] *= weight / (size + weight)
+        places += [[taste, number, 1.0] for taste in inside]
+    read = t.spark.createDataFrame([tuple(place) for place in places], "taste int, list_id int, weight double")
+    read = F.broadcast(read)  # at most a row per taste and group around it
+    readers = groups.join(read, "taste")
+    scored = (_first_unseen(reduce(DataFrame.union, chances.values()), readers.select("user_id", "list_id", "seen"), known, k)
+              .join(groups.select("user_id", "taste"), "user_id").join(read, ["taste", "list_id"])
+              .groupBy("user_id", "photo_id").agg(F.max(F.col("likes") * F.col("weight")).alias("score")))
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "photo_id")
     return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("user_id", "rank", "photo_id", "score"))

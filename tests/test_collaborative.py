@@ -1,6 +1,7 @@
 """Recommendations learned from likes: how many withheld likes they find, and that separate tastes stay apart."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,8 +33,30 @@ def test_finds_withheld_likes(spark, sf001):
     assert rows.join(known, "photo_id", "left_anti").isEmpty()
     found = rows.join(likes.filter(withheld), ["user_id", "photo_id"]).count()
     by_chance = rows.count() * likes.filter(withheld).count() / (users * clean.valid_photos(t).count())
-    print("found", found, "by chance", by_chance)
     assert found > 50 * by_chance
+    # In these tables likes follow no taste, so nothing can beat the photos everyone likes.
+    unseen = known.unionByName(clean.photo_owners(t).select(F.col("owner_id").alias("user_id"), "photo_id"))
+    popular = known.groupBy("photo_id").count().orderBy(F.desc("count"), "photo_id").limit(100).collect()
+    own = {r.user_id: set(r.photos) for r in unseen.groupBy("user_id").agg(F.collect_set("photo_id").alias("photos")).collect()}
+    wanted = {(r.user_id, r.photo_id) for r in likes.filter(withheld).collect()}
+    plain = sum((user, photo) in wanted for user in {r.user_id for r in known.select("user_id").distinct().collect()}
+                for photo in [r.photo_id for r in popular if r.photo_id not in own[user]][:10])
+    assert found >= 0.97 * plain, (found, plain)
+
+
+def test_learned_tastes_beat_popularity(spark):
+    """Made-up users of four tastes; most likes go to photos of their own taste, some to a few popular ones."""
+    draw = random.Random(2)
+    like = lambda u: draw.randrange(20) if draw.random() < .3 else 20 + 4 * int(60 * draw.random() ** 2) + u % 4
+    likes = {(u, like(u)) for u in range(600) for _ in range(14)}
+    t = made_up(spark, range(600), [(p, 1) for p in range(260)], likes)
+    rows = discovery.collaborative_recommendations(t).collect()
+    wanted = {(u, p) for u, p in likes if (u + p) % 10 == 0}
+    seen, counts = likes - wanted, Counter(p for u, p in likes - wanted)
+    popular = [p for p, _ in counts.most_common()]
+    plain = sum((u, p) in wanted for u in range(600) for p in [p for p in popular if (u, p) not in seen and u != 1][:10])
+    found = sum((r.user_id, r.photo_id) in wanted for r in rows)
+    assert found > 1.3 * plain, (found, plain)
 
 
 @pytest.mark.parametrize("size,photos,each", [(40, 60, 12), (150, 300, 8)])
