@@ -12,7 +12,6 @@ joined at random into sequences that switch language. Scoring shuffles nothing.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,13 +33,18 @@ KEPT_WORDS = 400_000
 BLOCK = 32  # words whose transitions are multiplied together
 SLICE_BYTES = 2 << 20
 
-#: Characters such as ½ and Ⅷ, which ``\\w`` takes and which are no letters.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-#: Runs of letters; where words are not set apart, pieces of them.
-WORDS = re.compile(rf"[^\W_{NUMBERS}]{{1,{LETTERS}}}").findall
+RUNS = re.compile(rf"[^\W\d_]{{1,{LETTERS}}}").findall
 MIX = np.uint32(0x9E3779B1)
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case; where words are not set apart, pieces of at most ``LETTERS`` of them."""
+    found = RUNS(text := text.lower())
+    if found and not "".join(found).isalpha():  # ½ and Ⅷ count as parts of words, but are no letters
+        found = RUNS("".join(" " if c.isalnum() and not c.isalpha() else c for c in text))
+    return found
+
+
 def word_features(words: list[str], frequent: dict[str, int]) -> np.ndarray:
     """Feature numbers of each word of at most ``LETTERS`` letters, shape (words, n); 0 stands for none."""
     codes = np.frombuffer("".join(w.ljust(LETTERS, "\0") for w in words).encode("utf-32-le"), np.uint32)
@@ -215,7 +219,7 @@ class Labeller:
             self.rows.update(zip(part, range(at, at + len(part))))
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [WORDS(text.lower()) for text in texts]
+        found = [words_of(text) for text in texts]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         words = [word for text in found for word in text]
         parts = []
@@ -293,7 +297,7 @@ def fit(docs: DataFrame) -> Model:
         for batch in batches:
             langs, found = [], []
             for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                words = WORDS(text.lower())
+                words = words_of(text)
                 count = min(PASSAGES, max(1, len(words) // PASSAGE_WORDS))
                 for k in range(count):  # evenly over the whole text
                     start = (len(words) - PASSAGE_WORDS) * k // max(1, count - 1) if count > 1 else 0
