@@ -253,3 +253,34 @@ def posting_vs_engagement_hours(t: SocialTables) -> DataFrame:
     return per.select("day", "hour", "photos", "likes", "comments",
                       ratio("photos", F.sum("photos").over(whole)).alias("post_share"),
                       ratio(made, F.sum(made).over(whole)).alias("engagement_share"))
+
+
+#: Tags on a photo: the least and the most of each band (untagged photos first).
+TAG_BANDS = {"0": (0, 0), "1-2": (1, 2), "3-5": (3, 5), "6+": (6, None)}
+
+
+@dataset_job
+def hashtag_effect(t: SocialTables) -> DataFrame:
+    """What hashtags add to the likes plus comments of a photo, by band of tags on it.
+
+    ``plain_difference`` compares with all untagged photos, so it also shows that busy authors tag more.
+    ``matched_difference`` compares each photo only with the untagged ones of its author and calendar
+    year, if there are any. One pass counts photos and engagement per author, year and band; no photo
+    meets another.
+    """
+    photos = photo_stats(t, ["likes", "comments", "tags"]).filter(F.col("created_dat").isNotNull())
+    engagement, sums, totals, rows = F.col("likes") + F.col("comments"), [], [], []
+    for n, (least, most) in enumerate(TAG_BANDS.values()):
+        inside = F.col("tags") >= least if most is None else F.col("tags").between(least, most)
+        sums += [F.count_if(inside).alias(f"photos_{n}"), F.sum(F.when(inside, engagement).otherwise(0)).alias(f"got_{n}")]
+    for n, band in enumerate(TAG_BANDS):
+        matched = F.when(F.col("photos_0") > 0, F.col(f"photos_{n}")).otherwise(0)
+        usual = ratio("got_0", "photos_0") * F.col(f"photos_{n}")  # null where the author has no untagged photo
+        totals += [F.sum(f"photos_{n}").alias(f"photos_{n}"), F.sum(f"got_{n}").alias(f"got_{n}"),
+                   F.sum(matched).alias(f"matched_{n}"), F.sum(F.col(f"got_{n}") - usual).alias(f"gain_{n}")]
+        rows.append(F.struct(F.lit(band).alias("band"), F.col(f"photos_{n}").alias("photos"),
+                             F.col(f"matched_{n}").alias("matched_photos"),
+                             (ratio(f"got_{n}", f"photos_{n}") - ratio("got_0", "photos_0")).alias("plain_difference"),
+                             ratio(f"gain_{n}", f"matched_{n}").alias("matched_difference")))
+    per_author = photos.groupBy("user_id", F.year("created_dat").alias("year")).agg(*sums)
+    return per_author.agg(*totals).select(F.inline(F.array(*rows[1:]))).filter("photos > 0")

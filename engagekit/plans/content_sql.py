@@ -157,3 +157,16 @@ SELECT *, photos / NULLIF(SUM(photos) OVER (), 0)::DOUBLE AS post_share,
        (likes + comments) / NULLIF(SUM(likes + comments) OVER (), 0)::DOUBLE AS engagement_share
 FROM slots
 """)
+
+HASHTAG_EFFECT = reference("""
+, timed AS (
+  SELECT user_id, year(created_dat) AS y, l + c AS e,
+         CASE WHEN t = 0 THEN '0' WHEN t <= 2 THEN '1-2' WHEN t <= 5 THEN '3-5' ELSE '6+' END AS band
+  FROM v_photo_stats WHERE created_dat IS NOT NULL),
+untagged AS (SELECT user_id, y, AVG(e) AS usual FROM timed WHERE band = '0' GROUP BY user_id, y)
+SELECT p.band, COUNT(*) AS photos, COUNT(u.usual) AS matched_photos,
+       AVG(p.e) - (SELECT AVG(e) FROM timed WHERE band = '0') AS plain_difference,
+       AVG(p.e - u.usual) AS matched_difference
+FROM timed p LEFT JOIN untagged u ON u.user_id = p.user_id AND u.y = p.y
+WHERE p.band <> '0' GROUP BY p.band
+""")

@@ -111,3 +111,49 @@ def photo_engagement_prediction(t: SocialTables, learn_until="2024-01-01", days:
         new = model.fit(past.select("features", F.log1p(F.col(f"got_{kind}").cast("double")).alias("label"))).transform(new)
     return new.select("photo_id", "user_id", "posted_at",
                       *[F.greatest(F.expm1(f"log_{kind}"), F.lit(0.0)).alias(f"expected_{kind}") for kind in KINDS])
+
+
+#: Hours of a week, and weeks of history that the hourly forecast looks at.
+WEEK, PAST_WEEKS = 168, 8
+
+
+@dataset_job
+def hourly_engagement_forecast(t: SocialTables, start="2024-12-01") -> DataFrame:
+    """Likes plus comments each creator can expect in every hour of the week from ``start`` on.
+
+    A creator's own mean of an hour over the last ``PAST_WEEKS`` weeks is drawn towards the creator's weekly
+    total spread like everyone's engagement, the more so the less the weeks agree: with few events the
+    own means are mostly chance, with steady weeks they are kept as they are. Only events before
+    ``start`` are read. A creator is one row from the second grouping on, however popular.
+    """
+    begin = dt.datetime.fromisoformat(str(start))
+    start_at, first_at = (F.lit(str(time)).cast("timestamp_ntz") for time in (begin, begin - dt.timedelta(weeks=PAST_WEEKS)))
+    events = (clean.like_pairs(t, before=begin).select("photo_id", "created_at")
+              .unionByName(clean.comment_rows(t, before=begin).select("photo_id", "created_at")))
+    # Older events only tell that the creator exists: they share one row without an hour.
+    hour = F.when(F.col("created_at") >= first_at, F.timestamp_diff("HOUR", first_at, "created_at"))
+    hourly = (events.groupBy("photo_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+              .join(clean.photo_owners(t), "photo_id")
+              .groupBy("owner_id", "hour").agg(F.sum("events").cast("double").alias("events")))
+    own = write_and_read(hourly.groupBy("owner_id", (F.col("hour") % WEEK).cast("int").alias("slot")).agg(
+        (F.sum("events") / PAST_WEEKS).alias("mean"), F.sum(F.col("events") * F.col("events")).alias("squares")), "forecast")
+
+    timed = own.filter("slot IS NOT NULL")
+    everyone = dict(timed.groupBy("slot").agg(F.sum("mean")).collect())  # at most 168 rows
+    total = sum(everyone.values()) or 1.0
+    shares = [everyone.get(slot, 0.0) / total for slot in range(WEEK)]
+    shape, mean = F.array(*map(F.lit, shares)), F.when(F.col("slot").isNotNull(), F.col("mean")).otherwise(0.0)
+    sums = own.groupBy("owner_id").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "mean")))).alias("means"),
+        F.sum(mean).alias("weekly"), F.sum(mean * mean).alias("own_squares"),
+        F.sum(F.when(F.col("slot").isNotNull(), F.col("squares")).otherwise(0.0)).alias("squares"),
+        F.sum(mean * F.coalesce(F.get(shape, F.col("slot")), F.lit(0.0))).alias("shared"))
+    # Squared errors of the own means by chance, and their squared distance from the usual course, all hours together.
+    chance = (F.col("squares") - PAST_WEEKS * F.col("own_squares")) / (PAST_WEEKS * (PAST_WEEKS - 1))
+    apart = (F.col("own_squares") - 2 * F.col("weekly") * F.col("shared")
+             + F.col("weekly") * F.col("weekly") * sum(share * share for share in shares))
+    pull = F.when((chance > 1e-9) & (apart > 0), F.least(F.try_divide(chance, apart), F.lit(1.0))).otherwise(0.0)
+    hours = (sums.select("owner_id", "means", "weekly", pull.alias("pull"), F.posexplode(shape).alias("slot", "share"))
+             .withColumn("mean", F.coalesce(F.try_element_at("means", "slot"), F.lit(0.0))))
+    return hours.select(F.col("owner_id").alias("user_id"), F.timestamp_add("HOUR", "slot", start_at).alias("hour"),
+                        (F.col("mean") + F.col("pull") * (F.col("weekly") * F.col("share") - F.col("mean"))).alias("expected"))

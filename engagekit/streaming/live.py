@@ -16,6 +16,9 @@ or its author counts from the moment that row is there.
   counts and each day's trending tags are read from it. Event time carries a
   30-day watermark; key state is kept without timeout, since a repeated like
   may come any time later and must still count once.
+* ``start_visits``: each micro-batch adds the visits of its own new actions.
+  Visits that come close enough are one visit, in whatever order they are
+  joined, so a late action may close the gap between two earlier ones.
 
 Sets are keyed by batch id, so a batch that is replayed after a failure
 replaces its own set. Every ``MERGE_EVERY`` batches all sets are merged into
@@ -42,6 +45,9 @@ LATENESS = "30 days"
 MERGE_EVERY = 60
 
 COUNTS = "photo_id long, unknown_user long, likes long, comments long"
+VISITS = "user_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, posts long, likes long, comments long"
+#: A visit ends when its user does nothing for this many minutes.
+PAUSE_MINUTES = 30
 TIMES = "kind string, photo_id long, user_id long, member long, first_at timestamp_ntz"
 
 
@@ -226,3 +232,59 @@ def live_trending_tags(t: SocialTables, work_dir: str | None = None,
     """Run the event-time stream over the folder's likes and comments to the end; each day's top tags."""
     root = work_dir or new_work_dir(t.spark, "live_trending_tags")
     return read_trending_tags(t, _event_times(t, root, max_files_per_trigger, merge_every))
+
+
+def user_actions(photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """(user_id, kind, item_id, at) of every timed post, like and comment; copies of a row are equal here too."""
+    def of(df: DataFrame, kind: str, item: str, at: str) -> DataFrame:
+        return df.filter(F.col(at).isNotNull()).select(
+            "user_id", F.lit(kind).alias("kind"), F.col(item).alias("item_id"), F.col(at).alias("at"))
+    return (of(photos, "posts", "id", "created_dat").unionByName(of(likes, "likes", "photo_id", "created_at"))
+            .unionByName(of(comments, "comments", "id", "created_at")))
+
+
+def join_visits(visits: DataFrame) -> DataFrame:
+    """Visits with less than the pause between them made one; the order in which this is done doesn't matter."""
+    earlier = Window.partitionBy("user_id").orderBy("visit_start", "visit_end")
+    ended = F.max("visit_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("visit_start") >= ended + F.make_dt_interval(mins=F.lit(PAUSE_MINUTES)), F.lit(True))
+    number = F.sum(F.col("new").cast("long")).over(earlier.rowsBetween(Window.unboundedPreceding, 0))
+    return (visits.withColumn("new", new).withColumn("number", number).groupBy("user_id", "number")
+            .agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+                 *[F.sum(kind).alias(kind) for kind in ("posts", "likes", "comments")]).drop("number"))
+
+
+def visits_of(actions: DataFrame) -> DataFrame:
+    """The visits that distinct ``actions`` make.
+
+    Actions in the same half hour of the clock always share a visit. They are counted first, so that even
+    an account that never rests has only one row for each of them when its actions are put in order.
+    """
+    slot = F.floor(F.unix_seconds(F.col("at").cast("timestamp")) / (60 * PAUSE_MINUTES))
+    return join_visits(actions.groupBy("user_id", slot.alias("slot")).agg(
+        F.min("at").alias("visit_start"), F.max("at").alias("visit_end"),
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("posts", "likes", "comments")]).drop("slot"))
+
+
+def start_visits(actions: DataFrame, table_root: str, checkpoint: str, available_now: bool = True,
+                 merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep the visits of every user at ``table_root``; a repeated action counts once, however late."""
+    return _start(actions.dropDuplicates(["kind", "user_id", "item_id", "at"]), "append", table_root, VISITS, join_visits,
+                  checkpoint, available_now, visits_of, merge_every)
+
+
+def read_visits(t: SocialTables, table_root: str) -> DataFrame:
+    """Current visits of existing users."""
+    return (join_visits(_read_sets(t.spark, table_root, VISITS)).join(clean.user_keys(t), "user_id", "left_semi")
+            .select("user_id", "visit_start", "visit_end", "posts", "likes", "comments"))
+
+
+@dataset_job
+def live_user_visits(t: SocialTables, work_dir: str | None = None,
+                     max_files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Run the visits stream over the folder's photos, likes and comments to the end; every user's visits."""
+    root = work_dir or new_work_dir(t.spark, "live_user_visits")
+    actions = user_actions(*[read_stream(t.spark, stream_path(t.root, name), name, max_files_per_trigger)
+                             for name in ("photos", "likes", "comments")])
+    start_visits(actions, f"{root}/table", f"{root}/checkpoint", merge_every=merge_every).awaitTermination()
+    return read_visits(t, f"{root}/table")

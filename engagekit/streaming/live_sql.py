@@ -27,3 +27,18 @@ SELECT CAST(e.created_at AS DATE) AS day, t.tag_name, CAST(SUM(is_like) AS BIGIN
 FROM events e JOIN v_photo_tags pt ON pt.photo_id = e.photo_id JOIN tags t ON t.id = pt.tag_id
 GROUP BY CAST(e.created_at AS DATE), t.tag_name QUALIFY rank <= 10
 """)
+
+LIVE_USER_VISITS = """
+WITH actions AS (
+  SELECT user_id, created_dat AS acted, 'post' AS kind FROM photos
+  UNION ALL SELECT user_id, created_at, 'like' FROM (SELECT DISTINCT user_id, photo_id, created_at FROM likes)
+  UNION ALL SELECT user_id, created_at, 'comment' FROM (SELECT DISTINCT id, user_id, created_at FROM comments)),
+known AS (SELECT * FROM actions WHERE acted IS NOT NULL AND user_id IN (SELECT id FROM users)),
+started AS (
+  SELECT *, COALESCE(acted - lag(acted) OVER (PARTITION BY user_id ORDER BY acted) >= INTERVAL 30 MINUTE, TRUE) AS new FROM known),
+numbered AS (
+  SELECT *, SUM(CAST(new AS INTEGER)) OVER (PARTITION BY user_id ORDER BY acted RANGE UNBOUNDED PRECEDING) AS visit FROM started)
+SELECT user_id, MIN(acted) AS visit_start, MAX(acted) AS visit_end, COUNT(*) FILTER (kind = 'post') AS posts,
+       COUNT(*) FILTER (kind = 'like') AS likes, COUNT(*) FILTER (kind = 'comment') AS comments
+FROM numbered GROUP BY user_id, visit
+"""

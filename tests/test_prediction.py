@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from engagekit import schemas
+from engagekit.operators import clean
 from engagekit.plans import prediction
 from engagekit.sources.dataset import SocialTables
 
@@ -67,3 +68,34 @@ def test_nothing_to_learn_from(spark):
     _, t = invented(spark, photos=20)
     rows = prediction.photo_engagement_prediction(t, learn_until="2022-06-01").collect()
     assert len(rows) == 20 and all(r.expected_likes is None for r in rows)
+
+
+def test_steady_hours_are_forecast_as_they_are(spark):
+    """Made up: author 0 gets the same likes every week, author 1 had its only like long ago, author 2 none."""
+    start = dt.datetime(2024, 12, 1)
+    likes = [(user, 0, start - week * 7 * DAY + dt.timedelta(hours=hour, minutes=user % 60))
+             for week in range(1, 9) for hour, count in ((0, 3), (50, 1), (167, 12))
+             for user in range(week * 10_000 + hour * 20, week * 10_000 + hour * 20 + count)]
+    likes += [(5, 1, dt.datetime(2020, 1, 1)), (6, 2, start), (7, 0, None), (8, 0, start + DAY)]
+    frames = {"users": [(u, f"u{u}", None) for u in {0, 1, 2, *(row[0] for row in likes)}], "likes": likes, "comments": [],
+              "photos": [(n, "x", n, None) for n in range(3)]}
+    t = SocialTables(spark, frames={name: spark.createDataFrame(rows, schemas.SCHEMAS[name]) for name, rows in frames.items()})
+    got = {(r.user_id, r.hour): r.expected for r in prediction.hourly_engagement_forecast(t).collect()}
+    want = {(user, start + n * dt.timedelta(hours=1)): 0.0 for user in (0, 1) for n in range(168)}
+    want |= {(0, start + n * dt.timedelta(hours=1)): float(count) for n, count in ((0, 3), (50, 1), (167, 12))}
+    assert got.keys() == want.keys() and all(abs(got[key] - want[key]) < 1e-6 for key in want)
+
+
+def test_hourly_forecast_beats_the_week_before(spark, sf001):
+    t, start = SocialTables(spark, sf001), dt.datetime(2024, 12, 1)
+    past = clean.valid_likes(t).select("photo_id", "created_at").unionByName(clean.valid_comments(t).select("photo_id", "created_at"))
+    hours = (past.join(clean.photo_owners(t), "photo_id")
+             .groupBy(F.col("owner_id").alias("user_id"), F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("events")))
+    week_before = hours.select("user_id", F.timestamp_add("DAY", F.lit(7), "hour").alias("hour"), F.col("events").alias("before"))
+    both = (prediction.hourly_engagement_forecast(t, start=start).join(hours, ["user_id", "hour"], "left")
+            .join(week_before, ["user_id", "hour"], "left").fillna(0))
+    miss = lambda name: F.sum(F.pow(F.col(name) - F.col("events"), F.lit(2)))
+    learned, naive, expected, true, least = both.agg(miss("expected"), miss("before"), F.sum("expected"), F.sum("events"),
+                                                     F.min("expected")).first()
+    assert learned < naive and true / 2 < expected < 2 * true and least >= 0

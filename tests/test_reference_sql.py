@@ -65,6 +65,7 @@ CASES = [
     (campaigns.campaign_kpis_brief, campaigns_sql.CAMPAIGN_KPIS_BRIEF),
     (campaigns.audience_segment_results, campaigns_sql.AUDIENCE_SEGMENT_RESULTS),
     (content.niche_tags, content_sql.NICHE_TAGS),
+    (content.hashtag_effect, content_sql.HASHTAG_EFFECT),
     (content.posting_vs_engagement_hours, content_sql.POSTING_VS_ENGAGEMENT_HOURS),
     (campaigns.campaigns_to_pause, campaigns_sql.CAMPAIGNS_TO_PAUSE),
     (reports.weekly_kpi_report, reports_sql.WEEKLY_KPI_REPORT),
@@ -99,6 +100,7 @@ def test_matches_reference(spark, folder, query, sql):
     (live.live_photo_engagement, live_sql.LIVE_PHOTO_ENGAGEMENT),
     (live.live_hourly_engagement, live_sql.LIVE_HOURLY_ENGAGEMENT),
     (live.live_trending_tags, live_sql.LIVE_TRENDING_TAGS),
-], ids=["live_photo_engagement", "live_hourly_engagement", "live_trending_tags"])
+    (live.live_user_visits, live_sql.LIVE_USER_VISITS),
+], ids=["live_photo_engagement", "live_hourly_engagement", "live_trending_tags", "live_user_visits"])
 def test_stream_final_state_matches_reference(spark, sf0001, query, sql):
     assert_same_rows(query(spark, sf0001), sf0001, sql)

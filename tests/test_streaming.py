@@ -1,6 +1,7 @@
 """Streaming jobs: resumed runs over files that arrive in pieces equal the batch counts."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,30 @@ def test_hourly_engagement_moves_a_like_to_its_earliest_hour(spark, sf0001, tmp_
     want = {h: (want_l.get(h, 0), want_c.get(h, 0)) for h in set(want_l) | set(want_c)}
     assert got == want
     assert got[dt.datetime(2016, 5, 1, 0, 0)][0] >= 1
+
+
+def test_late_actions_join_visits(spark, tmp_path, arriving):
+    src, first_wave, second_wave, _ = arriving
+    work = str(tmp_path / "work")
+    first_wave()
+    before = live.live_user_visits(spark, src, work_dir=work, max_files_per_trigger=1, merge_every=2).count()
+    second_wave()
+    # Made up for the test: one user acts every 20 minutes; the action in the middle comes last.
+    user, start = 1, dt.datetime(2016, 5, 2, 8, 50)
+    steps = [(user, -n, start + n * dt.timedelta(minutes=20)) for n in range(5)]
+    for n, part in enumerate((steps[:2] + steps[3:], steps[2:3], steps[1:3])):
+        _write(spark.createDataFrame(part, schemas.LIKES), str(Path(src) / "likes" / f"step{n}"))
+        got = live.live_user_visits(spark, src, work_dir=work, max_files_per_trigger=1, merge_every=2).collect()
+        ends = {r.visit_end for r in got if r.user_id == user and r.visit_start == start}
+        assert ends == {start + dt.timedelta(minutes=20 if n == 0 else 80)}
+    stored = spark.read.option("recursiveFileLookup", "true")
+    tables = [stored.schema(schemas.SCHEMAS[name]).parquet(live.table_path(src, name)) for name in ("photos", "likes", "comments")]
+    users = {r.id for r in read_table(spark, src, "users").collect()}
+    actions = sorted((r.user_id, r["at"], r.kind) for r in live.user_actions(*tables).distinct().collect() if r.user_id in users)
+    want = []
+    for who, at, kind in actions:
+        if not want or want[-1][0] != who or at - want[-1][2] >= dt.timedelta(minutes=30):
+            want.append([who, at, at, 0, 0, 0])
+        want[-1][2] = at
+        want[-1][3 + ("posts", "likes", "comments").index(kind)] += 1
+    assert sorted(map(list, got)) == want and len(want) > before
