@@ -1,4 +1,4 @@
-"""Audience health: churn risk of active users and the tone of comments.
+"""Audience health: churn risk of active users, the tone of comments, and accounts that like in step.
 
 Churn risk is learned from who fell silent in the latest known period;
 comment sentiment counts words from two short lists, turned around by
@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.operators import clean
+from engagekit.operators.components import smallest_reachable
+from engagekit.operators.skew import split_join
 from engagekit.sources.dataset import SocialTables, dataset_job
+from engagekit.sources.writer import write_and_read
 
 
 def _activity(t: SocialTables, end: dt.datetime) -> DataFrame:
@@ -132,3 +135,55 @@ def comment_sentiment(t: SocialTables) -> DataFrame:
              .when(F.col("score") < 0, F.lit("negative")).otherwise(F.lit("neutral")))
     return (t.comments.groupBy("id").agg(F.min("comment_text").alias("comment_text"))
             .select("id", score.alias("score")).select("id", "score", label.alias("sentiment")))
+
+
+def _rarest_likes(t: SocialTables, likes: DataFrame, least_photos: int) -> DataFrame:
+    """The likes of each user among which any partner must have one in step.
+
+    Partners share at least half of each one's photos. Had they none in common among a user's less liked
+    photos, too few would be left. Photos are ranked by the size of their audience, in steps of a fifth,
+    so a user's likes are counted per step and never sorted, and a viral photo drops out by itself.
+    """
+    steps = likes.groupBy("user_id", "liked", "popularity").agg(F.count(F.lit(1)).alias("rows"))
+    rarer = Window.partitionBy("user_id").orderBy("popularity").rowsBetween(Window.unboundedPreceding, -1)
+    spare = F.col("liked") - F.greatest(F.lit(least_photos), F.ceil(F.col("liked") / 2))
+    last = (steps.withColumn("rarer", F.coalesce(F.sum("rows").over(rarer), F.lit(0))).filter(F.col("rarer") <= spare)
+            .groupBy("user_id").agg(F.max("popularity").alias("last")))
+    return split_join(likes, last, "user_id", "inner", t.hot_keys("likes", "user_id")).filter("popularity <= last").drop("last")
+
+
+@dataset_job
+def like_rings(t: SocialTables, least_photos: int = 5, minutes: int = 10) -> DataFrame:
+    """Accounts that like the same photos at the same time, a sign of bought engagement.
+
+    Partners liked at least ``least_photos`` photos within ``minutes`` of each other, and these are at least
+    half of what each of them liked. A ring is everyone connected through partners. Users meet
+    only at their less liked photos and in neighbouring spans of time; the pairs found there are then counted
+    over all their likes.
+    """
+    timed = clean.valid_likes(t).filter(F.col("created_at").isNotNull()).select(
+        "user_id", "photo_id", F.unix_micros(F.col("created_at").cast("timestamp")).alias("at"))
+    timed = write_and_read(timed, "like_rings")
+    active = timed.groupBy("user_id").agg(F.count(F.lit(1)).alias("liked")).filter(F.col("liked") >= least_photos)
+    audience = timed.groupBy("photo_id").agg(F.floor(F.log(F.count(F.lit(1))) * 5).alias("popularity"))
+    likes = split_join(timed, active, "user_id", "inner", t.hot_keys("likes", "user_id"))
+    likes = write_and_read(split_join(likes, audience, "photo_id", "inner", t.hot_keys("likes", "photo_id")), "like_rings")
+
+    span = minutes * 60_000_000
+    rare = _rarest_likes(t, likes, least_photos).withColumn("span", F.floor(F.col("at") / span))
+    one = rare.select("photo_id", "span", F.col("user_id").alias("a"), F.col("at").alias("a_at"), F.col("liked").alias("a_liked"))
+    other = rare.select("photo_id", F.explode(F.sequence(F.col("span") - 1, F.col("span") + 1)).alias("span"),
+                        F.col("user_id").alias("b"), F.col("at").alias("b_at"), F.col("liked").alias("b_liked"))
+    in_step = F.abs(F.col("a_at") - F.col("b_at")) <= span
+    alike = (F.col("a_liked") <= 2 * F.col("b_liked")) & (F.col("b_liked") <= 2 * F.col("a_liked"))
+    met = (one.join(other, ["photo_id", "span"]).filter((F.col("a") < F.col("b")) & in_step & alike)
+           .select("a", "a_liked", "b", "b_liked").distinct())
+    of_a = likes.select(F.col("user_id").alias("a"), "photo_id", F.col("at").alias("a_at"))
+    of_b = likes.select(F.col("user_id").alias("b"), "photo_id", F.col("at").alias("b_at"))
+    shared = (met.join(of_a, "a").join(of_b, ["b", "photo_id"]).filter(in_step)
+              .groupBy("a", "a_liked", "b", "b_liked").agg(F.count(F.lit(1)).alias("shared")))
+    partners = write_and_read(shared.filter((F.col("shared") >= least_photos) & (2 * F.col("shared") >= F.col("a_liked"))
+                                            & (2 * F.col("shared") >= F.col("b_liked"))).select("a", "b"), "like_rings")
+    counts = partners.unionByName(partners.toDF("b", "a")).groupBy("a").agg(F.count(F.lit(1)).alias("partners"))
+    return (counts.join(smallest_reachable(partners), F.col("a") == F.col("node"))
+            .select(F.col("a").alias("user_id"), F.col("component").alias("ring_id"), "partners"))
