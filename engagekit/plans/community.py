@@ -1,7 +1,7 @@
 """Audience health: churn risk of active users, the tone of comments, and accounts that like in step.
 
 Churn risk is learned from who fell silent in the latest known period;
-comment sentiment counts words from two short lists, turned around by
+comment sentiment adds up the weights of known words, turned around by
 negations.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from engagekit.operators import clean
 from engagekit.operators.components import smallest_reachable
 from engagekit.operators.skew import split_join
-from engagekit.sources.dataset import SocialTables, dataset_job
+from engagekit.sources.dataset import SocialTables, dataset_job, has_table, read_stored, table_path
 from engagekit.sources.writer import write_and_read
 
 
@@ -90,7 +90,7 @@ def churn_risk(t: SocialTables, as_of="2025-01-01", silent_days: int = 90,
                          F.col("now_90").alias("actions_90_days"), "risk_score", risk.alias("risk"))
 
 
-# Words that mark a comment as positive or negative (lower case).
+# Words that mark a comment as positive or negative (lower case), for data sets without a table of their own.
 POSITIVE_WORDS = ("love", "loved", "lovely", "nice", "great", "wow", "perfect", "amazing",
                   "beautiful", "awesome", "cool", "cute", "best", "happy", "good", "stunning",
                   "fantastic", "excellent", "gorgeous", "incredible", "yummy", "delicious",
@@ -106,31 +106,49 @@ NEGATIONS = ("not", "no", "never", "isnt", "dont", "doesnt", "didnt", "cant", "w
 # A word, or one emoji of a run; skin tones and variation marks belong to none.
 TOKEN_PATTERN = "\\p{L}[\\p{L}\\p{M}]*|[\\p{So}]"
 NEGATED_WORDS = 3
+#: A word table is a dictionary that every task holds; a larger table is refused.
+MOST_WORDS = 10_000
+
+
+def _sentiment_words(t: SocialTables, words: DataFrame | None) -> tuple[dict[str, int], list[str]]:
+    """Weights by word, and the negations: of ``words``, else of the folder's ``sentiment_words``, else the lists above."""
+    if words is None and t.root and has_table(t.spark, t.root, "sentiment_words"):
+        words = read_stored(t.spark, table_path(t.root, "sentiment_words"))
+    if words is None:
+        return dict.fromkeys(POSITIVE_WORDS, 1) | dict.fromkeys(NEGATIVE_WORDS, -1), list(NEGATIONS)
+    plain = F.regexp_replace(F.lower("word"), "['\u2019]", "").alias("word")
+    rows = (words.filter("word IS NOT NULL").groupBy(plain)
+            .agg(F.coalesce(F.max("weight"), F.lit(0)).alias("weight"), F.coalesce(F.max("negates"), F.lit(False)).alias("negates"))
+            .limit(MOST_WORDS + 1).collect())
+    if len(rows) > MOST_WORDS:
+        raise ValueError(f"sentiment words: more than {MOST_WORDS}")
+    return {r.word: r.weight for r in rows if r.weight}, [r.word for r in rows if r.negates]
 
 
 @dataset_job
-def comment_sentiment(t: SocialTables) -> DataFrame:
+def comment_sentiment(t: SocialTables, words: DataFrame | None = None) -> DataFrame:
     """Every comment, one row per id, scored by its words: positive, neutral or negative.
 
-    score = positive words - negative words; repeated emoji count each. One of
+    The score adds up the weights of a comment's words; repeated emoji count each. One of
     the ``NEGATED_WORDS`` words after a negation counts the other way round
-    ("not good", "I don't love it"). Each comment is scored where it is read,
-    by one expression over its words: no row per word and no join.
+    ("not good", "I don't love it"). ``words`` has ``(word, weight, negates)``; without it the
+    folder's table ``sentiment_words`` is used, or a short list where there is none. Each comment is
+    scored where it is read, by one expression over its words: no row per word and no join.
     """
-    weights = F.create_map(*[F.lit(x) for words, weight in ((POSITIVE_WORDS, 1), (NEGATIVE_WORDS, -1))
-                             for word in words for x in (word, weight)])
+    known, negations = _sentiment_words(t, words)
+    weights = F.create_map(*[F.lit(x) for item in (known or {"": 0}).items() for x in item])
     plain = F.regexp_replace(F.lower("comment_text"), "['\u2019]", "")
-    words = F.regexp_extract_all(plain, F.lit(TOKEN_PATTERN), F.lit(0))
+    said = F.regexp_extract_all(plain, F.lit(TOKEN_PATTERN), F.lit(0))
     start = F.struct(F.lit(0).cast("long").alias("score"), F.lit(0).alias("negated"))
 
     def step(state, word):
         weight = F.coalesce(F.try_element_at(weights, word), F.lit(0))
         turned = F.when(state["negated"] > 0, -weight).otherwise(weight)
-        left = (F.when(word.isin(*NEGATIONS), F.lit(NEGATED_WORDS)).when(weight != 0, F.lit(0))
+        left = (F.when(word.isin(*negations), F.lit(NEGATED_WORDS)).when(weight != 0, F.lit(0))
                 .otherwise(F.greatest(state["negated"] - 1, F.lit(0))))
         return F.struct((state["score"] + turned).alias("score"), left.alias("negated"))
 
-    score = F.aggregate(words, start, step)["score"]
+    score = F.aggregate(said, start, step)["score"]
     label = (F.when(F.col("score") > 0, F.lit("positive"))
              .when(F.col("score") < 0, F.lit("negative")).otherwise(F.lit("neutral")))
     return (t.comments.groupBy("id").agg(F.min("comment_text").alias("comment_text"))

@@ -1,7 +1,8 @@
-"""What to show to whom: photos by favourite tags or by users of similar taste, and influence in the follow graph."""
+"""What to show to whom: home feeds, photos by favourite tags or by users of similar taste, and influence in the follow graph."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from functools import reduce
 
@@ -219,3 +220,27 @@ def influence_rank(t: SocialTables, damping: float = 0.85, tolerance: float = 1.
         scores = passed.drop("before")
     lists.unpersist()
     return scores.select("user_id", "score")
+
+
+@dataset_job
+def home_feed(t: SocialTables, as_of="2025-01-01", days: int = 30, k: int = 20) -> DataFrame:
+    """The first ``k`` photos in every user's feed: those of accounts they follow, mutual follows first, then the latest.
+
+    A feed has photos of the ``days`` days before ``as_of`` that the user hasn't liked yet. Follows and likes meet
+    only these photos; the followers of a celebrity are spread over tasks.
+    """
+    end = dt.datetime.fromisoformat(str(as_of))
+    recent = (clean.valid_photos(t)
+              .filter((F.col("created_dat") < F.lit(end)) & (F.col("created_dat") >= F.lit(end - dt.timedelta(days=days))))
+              .select(F.col("id").alias("photo_id"), F.col("user_id").alias("author_id"), "created_dat"))
+    follows = clean.valid_follows(t).filter("follower_id <> followee_id")
+    # Both directions of a follow meet in one group, which has two rows at most.
+    pair = Window.partitionBy(F.least("follower_id", "followee_id"), F.greatest("follower_id", "followee_id"))
+    follows = follows.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("author_id"),
+                             (F.count(F.lit(1)).over(pair) == 2).alias("mutual"))
+    offered = split_join(follows, recent, "author_id", "inner", t.hot_keys("follows", "followee_id"))
+    liked = split_join(clean.like_pairs(t).select("user_id", "photo_id"), recent.select("photo_id"), "photo_id", "left_semi",
+                       t.hot_keys("likes", "photo_id"))
+    order = Window.partitionBy("user_id").orderBy(F.col("mutual").desc(), F.col("created_dat").desc(), "photo_id")
+    return (offered.join(liked, ["user_id", "photo_id"], "left_anti").withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= k).select("user_id", "rank", "photo_id", "author_id", "mutual"))

@@ -18,3 +18,16 @@ ANTI JOIN v_likes l ON l.user_id = c.user_id AND l.photo_id = c.photo_id
 WHERE p.owner_id <> c.user_id
 QUALIFY rank <= 10
 """)
+
+HOME_FEED = reference("""
+, edges AS (SELECT follower_id, followee_id FROM v_follows WHERE follower_id <> followee_id)
+SELECT f.follower_id AS user_id,
+       CAST(row_number() OVER (PARTITION BY f.follower_id
+                               ORDER BY b.follower_id IS NOT NULL DESC, p.created_dat DESC, p.id) AS INTEGER) AS rank,
+       p.id AS photo_id, p.user_id AS author_id, b.follower_id IS NOT NULL AS mutual
+FROM edges f JOIN v_photos p ON p.user_id = f.followee_id
+LEFT JOIN edges b ON b.follower_id = f.followee_id AND b.followee_id = f.follower_id
+ANTI JOIN v_likes l ON l.user_id = f.follower_id AND l.photo_id = p.id
+WHERE p.created_dat < TIMESTAMP '2025-01-01' AND p.created_dat >= TIMESTAMP '2024-12-02'
+QUALIFY rank <= 20
+""")

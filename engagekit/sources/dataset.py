@@ -98,6 +98,12 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``root`` holds table ``name``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table and conform it to its declared schema."""
     return conform(read_stored(spark, table_path(root, name)), schemas.SCHEMAS[name], name)

@@ -72,6 +72,7 @@ CASES = [
     (reports.creator_monthly_report, reports_sql.CREATOR_MONTHLY_REPORT),
     (reports.signup_retention, reports_sql.SIGNUP_RETENTION),
     (discovery.recommend_photos, discovery_sql.RECOMMEND_PHOTOS),
+    (discovery.home_feed, discovery_sql.HOME_FEED),
     (maintenance.load_dataset, maintenance_sql.LOAD_DATASET),
     (maintenance.load_with_constraints, maintenance_sql.LOAD_WITH_CONSTRAINTS),
     (maintenance.duplicate_keys, maintenance_sql.DUPLICATE_KEYS),
