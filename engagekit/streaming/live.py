@@ -244,14 +244,23 @@ def user_actions(photos: DataFrame, likes: DataFrame, comments: DataFrame) -> Da
 
 
 def join_visits(visits: DataFrame) -> DataFrame:
-    """Visits with less than the pause between them made one; the order in which this is done doesn't matter."""
-    earlier = Window.partitionBy("user_id").orderBy("visit_start", "visit_end")
-    ended = F.max("visit_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.coalesce(F.col("visit_start") >= ended + F.make_dt_interval(mins=F.lit(PAUSE_MINUTES)), F.lit(True))
-    number = F.sum(F.col("new").cast("long")).over(earlier.rowsBetween(Window.unboundedPreceding, 0))
-    return (visits.withColumn("new", new).withColumn("number", number).groupBy("user_id", "number")
-            .agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
-                 *[F.sum(kind).alias(kind) for kind in ("posts", "likes", "comments")]).drop("number"))
+    """Visits with less than the pause between them made one; the order in which this is done doesn't matter.
+
+    A user's visits are sorted once. The last part of each joined visit knows its start and end, and its counts
+    are those since the last part of the one before, so no task holds a table of joined visits.
+    """
+    kinds = ("posts", "likes", "comments")
+    order = Window.partitionBy("user_id").orderBy("visit_start", "visit_end")
+    before, so_far = (order.rowsBetween(Window.unboundedPreceding, row) for row in (-1, 0))
+    pause = F.make_dt_interval(mins=F.lit(PAUSE_MINUTES))
+    new = F.coalesce(F.col("visit_start") >= F.max("visit_end").over(before) + pause, F.lit(True))
+    ends = visits.withColumn("new", new).select(
+        "user_id", "visit_start", "visit_end", F.coalesce(F.lead("new").over(order), F.lit(True)).alias("last"),
+        F.max(F.when(F.col("new"), F.col("visit_start"))).over(so_far).alias("first_start"),
+        F.max("visit_end").over(so_far).alias("last_end"), *[F.sum(kind).over(so_far).alias(kind) for kind in kinds])
+    return ends.filter("last").select(
+        "user_id", F.col("first_start").alias("visit_start"), F.col("last_end").alias("visit_end"),
+        *[(F.col(kind) - F.coalesce(F.lag(kind).over(order), F.lit(0))).alias(kind) for kind in kinds])
 
 
 def visits_of(actions: DataFrame) -> DataFrame:

@@ -107,3 +107,16 @@ def test_late_actions_join_visits(spark, tmp_path, arriving):
         want[-1][2] = at
         want[-1][3 + ("posts", "likes", "comments").index(kind)] += 1
     assert sorted(map(list, got)) == want and len(want) > before
+
+
+def test_visits_are_joined_by_one_sort(spark):
+    day = dt.datetime(2016, 5, 2)
+    at = lambda minutes: day + dt.timedelta(minutes=minutes)
+    # Made up for the test: a long visit spans two short ones, and two visits are equal.
+    parts = [(1, at(0), at(50), 1, 2, 3), (1, at(5), at(6), 0, 1, 0), (1, at(79), at(80), 1, 0, 0),
+             (1, at(110), at(110), 0, 0, 1), (1, at(110), at(110), 0, 0, 1), (2, at(90), at(95), 0, 4, 0)]
+    joined = live.join_visits(spark.createDataFrame(parts[::-1], live.VISITS))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+    assert sorted(map(tuple, joined.select(*[c.split()[0] for c in live.VISITS.split(", ")]).collect())) == [
+        (1, at(0), at(80), 2, 3, 3), (1, at(110), at(110), 0, 0, 2), (2, at(90), at(95), 0, 4, 0)]
