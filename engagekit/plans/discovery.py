@@ -48,6 +48,17 @@ def _first_unseen(lists: DataFrame, readers: DataFrame, known: DataFrame, k: int
             .join(known, ["user_id", "photo_id"], "left_anti"))
 
 
+def _best_photos(found: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` most liked photos of ``found``, where a photo under several tags is there several times.
+
+    Its copies share a rank and lie side by side in the order of ranks, so one sort finds and removes them.
+    """
+    best = Window.partitionBy("user_id").orderBy(F.col("likes").desc(), "photo_id")
+    return (found.withColumn("rank", F.dense_rank().over(best)).filter(F.col("rank") <= k)
+            .withColumn("before", F.lag("photo_id").over(best)).filter("before IS NULL OR before <> photo_id")
+            .select("user_id", "rank", "photo_id", "likes"))
+
+
 @dataset_job
 def recommend_photos(t: SocialTables, k: int = 10, tags: int = 3) -> DataFrame:
     """For each user the ``k`` most liked photos under their ``tags`` favourite tags that are new to them.
@@ -72,11 +83,8 @@ def recommend_photos(t: SocialTables, k: int = 10, tags: int = 3) -> DataFrame:
 
     lists = (tagged.join(photo_stats(t, ["likes"]).select("photo_id", "likes"), "photo_id")
              .select(F.col("tag_id").alias("list_id"), "photo_id", "likes"))
-    found = (_first_unseen(lists, favourites.withColumnRenamed("tag_id", "list_id"), likes.unionByName(own), k)
-             .select("user_id", "photo_id", "likes").distinct())
-    best = Window.partitionBy("user_id").orderBy(F.col("likes").desc(), "photo_id")
-    return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-            .select("user_id", "rank", "photo_id", "likes"))
+    found = _first_unseen(lists, favourites.withColumnRenamed("tag_id", "list_id"), likes.unionByName(own), k)
+    return _best_photos(found, k)
 
 
 def _taste_groups(t: SocialTables, likes: DataFrame) -> DataFrame:

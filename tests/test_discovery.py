@@ -37,3 +37,10 @@ def test_influence_of_a_long_chain_and_of_no_users(spark):
     assert all(abs(got[u] / want[u] - 1) < 0.01 for u in users)
     empty = {name: df.limit(0) for name, df in frames.items()}
     assert discovery.influence_rank(SocialTables(spark, frames=empty)).count() == 0
+
+
+def test_a_photo_found_under_several_tags_takes_one_place(spark):
+    found = [(1, 7, 10, 5), (1, 8, 10, 5), (1, 9, 10, 5), (1, 7, 11, 5), (1, 8, 12, 9), (1, 7, 13, 1), (2, 7, 13, 1), (2, 9, 13, 1)]
+    best = discovery._best_photos(spark.createDataFrame(found, "user_id long, list_id long, photo_id long, likes long"), 3)
+    assert "Aggregate" not in best._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, best.collect())) == [(1, 1, 12, 9), (1, 2, 10, 5), (1, 3, 11, 5), (2, 1, 13, 1)]
