@@ -6,6 +6,8 @@ copies may hold a large share of a table, so copies are counted first: the count
 over all columns is combined before its shuffle, and a group of copies costs one
 row per map task. The window then orders only the distinct contents of each key.
 Rows are expanded back to one per copy at the end, in chunks spread over tasks.
+A job that goes on to join its rows can carry the counts through the joins and
+expand them afterwards (``count_copies``, ``mark_counted``, ``cut_counts``, ``repeat_rows``).
 """
 
 from __future__ import annotations
@@ -30,25 +32,34 @@ def expand_copies(df: DataFrame, count_col: str, chunk_rows: int = CHUNK_ROWS) -
     no task emits more than one chunk's worth of any single row.
     """
     cols = [c for c in df.columns if c != count_col]
+    # An explicit partition count: adaptive execution keeps the spread.
+    return repeat_rows(cut_counts(df, count_col, "_chunk", chunk_rows)
+                       .repartition(_spread_partitions(df), "_chunk", F.xxhash64(*cols)), count_col).drop("_chunk")
+
+
+def cut_counts(df: DataFrame, count_col: str, chunk_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """``df`` with counts of at most ``chunk_rows``: larger ones are dealt to several rows, numbered in ``chunk_col``."""
     n = F.col(count_col)
     chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows)))
-    return (df.filter(n > 0)
-            .select(*cols, n, chunk.alias("_chunk"))
-            .withColumn("_m", F.least(F.lit(chunk_rows).cast("long"),
-                                      n - F.col("_chunk") * chunk_rows))
-            # An explicit partition count: adaptive execution keeps the spread.
-            .repartition(_spread_partitions(df), "_chunk", F.xxhash64(*cols))
-            .select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_m").cast("int")))
-                    .alias("_copy"))
-            .drop("_copy"))
-
-
-def _first_by_counting(df: DataFrame, key: list[Column], order: list[Column], rule: str,
-                       rule_col: str, chunk_rows: int) -> DataFrame:
-    """Count copies, order distinct contents, expand."""
-    cols = df.columns
-    content = [F.col(c) for c in cols if c != rule_col]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return (df.filter(n > 0).select("*", chunk.alias(chunk_col))
+            .withColumn(count_col, F.least(F.lit(chunk_rows).cast("long"), n - F.col(chunk_col) * chunk_rows)))
+
+
+def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
+    """Each row ``count_col`` times, where it is; the column is dropped."""
+    cols = [c for c in df.columns if c != count_col]
+    return df.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col(count_col).cast("int"))).alias("_copy")).drop("_copy")
+
+
+def count_copies(df: DataFrame, count_col: str) -> DataFrame:
+    """One row per distinct row of ``df`` with its number in ``count_col``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def mark_counted(counted: DataFrame, key: list[Column], order: list[Column], rule: str, rule_col: str,
+                 count_col: str) -> DataFrame:
+    """``mark_all_but_first`` on rows of ``count_copies``; returns such rows."""
+    content = [F.col(c) for c in counted.columns if c not in (rule_col, count_col)]
     w = Window.partitionBy(*key).orderBy(F.col(rule_col).isNotNull(), *order, *content)
     first = ((F.row_number().over(w) == 1) & F.col(rule_col).isNull()).cast("long")
     ranked = counted.withColumn("_first", first)
@@ -56,11 +67,10 @@ def _first_by_counting(df: DataFrame, key: list[Column], order: list[Column], ru
     parts = F.array(
         F.struct(F.lit(None).cast("string").alias("r"), F.col("_first").alias("n")),
         F.struct(F.coalesce(F.col(rule_col), F.lit(rule)).alias("r"),
-                 (F.col("_n") - F.col("_first")).alias("n")))
-    split = (ranked.select(*content, F.explode(parts).alias("_p"))
-             .select(*content, F.col("_p.r").alias(rule_col), F.col("_p.n").alias("_n"))
-             .filter(F.col("_n") > 0))
-    return expand_copies(split, "_n", chunk_rows).select(*cols)
+                 (F.col(count_col) - F.col("_first")).alias("n")))
+    return (ranked.select(*content, F.explode(parts).alias("_p"))
+            .select(*content, F.col("_p.r").alias(rule_col), F.col("_p.n").alias(count_col))
+            .filter(F.col(count_col) > 0))
 
 
 def mark_all_but_first(df: DataFrame, key: list[Column], order: list[Column], rule: str,
@@ -73,4 +83,5 @@ def mark_all_but_first(df: DataFrame, key: list[Column], order: list[Column], ru
     copies exactly one is first. Returns the rows of ``df``, one per stored
     row, in no particular order.
     """
-    return _first_by_counting(df, key, order, rule, rule_col, chunk_rows)
+    marked = mark_counted(count_copies(df, "_n"), key, order, rule, rule_col, "_n")
+    return expand_copies(marked, "_n", chunk_rows).select(*df.columns)

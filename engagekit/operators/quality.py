@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit import schemas
-from engagekit.operators.copies import mark_all_but_first
+from engagekit.operators.copies import count_copies, cut_counts, expand_copies, mark_counted, repeat_rows
 from engagekit.operators.skew import find_hot_keys_by_column, split_join
 
 RULES = ("not_null", "max_length", "int_range", "duplicate_key", "duplicate_name", "foreign_key")
@@ -107,13 +107,13 @@ def _keep_earliest(df: DataFrame, cols, time_col: str | None, rule: str,
                    key_expr: list[Column] | None = None) -> DataFrame:
     """Mark all but the earliest row (nulls last) of each key with ``rule``.
 
-    Copies are counted before the key's rows meet (``operators.copies``), so
-    a key held by many identical rows costs one row per map task; ties
-    between distinct rows go to the least column values.
+    ``df`` has its copies counted in ``_copies`` (``operators.copies``), so a
+    key held by many identical rows costs one row; ties between distinct
+    rows go to the least column values.
     """
     part = key_expr if key_expr is not None else [F.col(c) for c in cols]
     order = [F.col(time_col).asc_nulls_last()] if time_col else []
-    return mark_all_but_first(df, part, order, rule)
+    return mark_counted(df, part, order, rule, "_rule", "_copies")
 
 
 def accept_rows(table: str, df: DataFrame, parents: dict[str, DataFrame],
@@ -125,9 +125,14 @@ def accept_rows(table: str, df: DataFrame, parents: dict[str, DataFrame],
     (a row repeating the key of an earlier accepted row; the earliest time,
     nulls last, wins), duplicate_name (tag names unique ignoring case) and
     foreign_key (a reference to a user, photo or tag that was not accepted).
+    Copies stay counted until all references are checked, so they are moved once.
     """
     out = df.withColumn("_rule", first_column_rule(table, df))
     time_col = schemas.TIME_COLUMN.get(table)
+    keyed = any(tbl == table for _, tbl, _ in schemas.KEYS)
+    refers = any(tbl == table for tbl, _, _ in schemas.FOREIGN_KEYS)
+    if keyed:
+        out = count_copies(out, "_copies")
     for name, tbl, cols in schemas.KEYS:
         if tbl != table:
             continue
@@ -136,6 +141,9 @@ def accept_rows(table: str, df: DataFrame, parents: dict[str, DataFrame],
                                  key_expr=[F.lower(F.col("tag_name"))])
         else:
             out = _keep_earliest(out, cols, time_col, "duplicate_key")
+    if keyed:
+        # The joins below deal the chunks of a row with very many copies over tasks: its references are hot.
+        out = cut_counts(out, "_copies", "_chunk") if refers else expand_copies(out, "_copies")
     hot = hot or {}
     for tbl, col, parent in schemas.FOREIGN_KEYS:
         if tbl != table:
@@ -145,7 +153,7 @@ def accept_rows(table: str, df: DataFrame, parents: dict[str, DataFrame],
         out = out.withColumn("_rule", F.when(
             F.col("_rule").isNull() & F.col(f"_ok_{col}").isNull(), F.lit("foreign_key"))
             .otherwise(F.col("_rule"))).drop(f"_ok_{col}")
-    return out
+    return repeat_rows(out, "_copies").drop("_chunk") if keyed and refers else out
 
 
 def hot_reference_keys(table: str, df: DataFrame) -> dict[str, list]:

@@ -5,7 +5,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from engagekit import schemas
 from engagekit.operators.copies import expand_copies, mark_all_but_first
+from engagekit.operators.quality import accept_rows
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -54,3 +56,14 @@ def test_expand_copies_restores_every_copy(spark):
     df = spark.createDataFrame(counts, "v string, n bigint")
     got = Counter(r.v for r in expand_copies(df, "n", chunk_rows=3).collect())
     assert got == Counter({v: n for v, n in counts if n})
+
+
+def test_copies_stay_counted_until_references_are_checked(spark):
+    # Made up for the test: many copies of an accepted like, of a later one and of one whose photo is missing.
+    rows = [(1, 1, T0)] * 40 + [(1, 1, T0 + dt.timedelta(days=1))] * 30 + [(1, 2, T0)] * 20
+    parents = {name: spark.createDataFrame([(1,)], "id bigint") for name in ("users", "photos")}
+    marked = accept_rows("likes", spark.createDataFrame(rows, schemas.LIKES), parents)
+    assert "REPARTITION_BY_NUM" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert Counter((r.photo_id, r.created_at, r["_rule"]) for r in marked.collect()) == {
+        (1, T0, None): 1, (1, T0, "duplicate_key"): 39, (1, T0 + dt.timedelta(days=1), "duplicate_key"): 30,
+        (2, T0, "foreign_key"): 1, (2, T0, "duplicate_key"): 19}
