@@ -43,20 +43,34 @@ PLACE = pa.schema([(name, pa.int64()) for name in ("rest", "skipped", "size", "s
 PLACE_SQL = "rest long, skipped long, size long, sequence long, offset long"
 
 
-def signature(terms: np.ndarray, weights: np.ndarray, turn: int) -> tuple[int, int]:
-    """Two terms drawn by weight, the same ones for like documents, others in each ``turn``."""
-    hashes = (terms.astype(np.uint64) + np.uint64(1 + (turn << 32))) * MIX
+def counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in order, and how often each occurs; there is at least one."""
+    ids = np.sort(ids)
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[starts], np.diff(starts, append=len(ids))
+
+
+def with_signatures(groups: list[tuple], turn: int) -> list[tuple]:
+    """Rows of ``GROUP``: each group with two terms drawn by weight, the same ones for like groups, others in each ``turn``."""
+    terms = np.frombuffer(b"".join(group[2] for group in groups), np.uint32).astype(np.uint64)
+    weights = np.frombuffer(b"".join(group[3] for group in groups), np.float16).astype(float)
+    held = np.arange(TERMS) < np.array([len(group[2]) // 4 for group in groups])[:, None]
+    hashes = (terms + np.uint64(1 + (turn << 32))) * MIX
     hashes = (hashes ^ (hashes >> np.uint64(31))) * MIX >> np.uint64(11)
-    order = np.argsort(-np.log((hashes + 1.0) / 2.0 ** 53) / weights.astype(float), kind="stable")[:2]
-    return tuple(int(term) for term in [*terms[order], 0, 0][:2])
+    drawn, table, rows, found = np.full(held.shape, np.inf), np.zeros(held.shape, np.int64), np.arange(len(groups)), []
+    drawn[held], table[held] = -np.log((hashes + 1.0) / 2.0 ** 53) / weights, terms
+    for _ in range(2):
+        first = drawn.argmin(axis=1)
+        found.append(table[rows, first].tolist())
+        drawn[rows, first], table[rows, first] = np.inf, 0
+    return [(*group, low, after) for group, low, after in zip(groups, *found)]
 
 
-def group_row(rests: list[int], sizes: list[int], terms: np.ndarray, weights: np.ndarray, turn: int) -> tuple:
-    """A row of ``GROUP`` with the most telling terms, best first."""
+def telling(terms: np.ndarray, weights: np.ndarray) -> tuple[bytes, bytes]:
+    """The most telling terms, best first, and their weights."""
     best = np.argsort(-weights, kind="stable")[:TERMS]
     best = best[weights[best] > 0]
-    terms, weights = terms[best].astype(np.uint32), weights[best].astype(np.float16)
-    return rests, sizes, terms.tobytes(), weights.tobytes(), *signature(terms, weights, turn)
+    return terms[best].astype(np.uint32).tobytes(), weights[best].astype(np.float16).tobytes()
 
 
 def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> DataFrame:
@@ -76,7 +90,7 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int, keep_ids: bool) -> D
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = encode(text) + end
                     n = len(ids) // 4
-                    distinct, times = np.unique(np.frombuffer(ids, np.uint32), return_counts=True)
+                    distinct, times = counted(np.frombuffer(ids, np.uint32))
                     if distinct[-1] >= len(holding):
                         holding = np.pad(holding, (0, int(distinct[-1])))
                     holding[distinct] += 1
@@ -117,14 +131,15 @@ class IndexBlock:
         self.sizes = np.array([sum(row[1]) for row in block])
         token = np.concatenate(self.terms)
         order = np.argsort(token, kind="stable")
-        self.token, self.weight = token[order], np.concatenate(self.weights)[order]
+        self.bounds = np.append(0, np.cumsum(np.bincount(token)))  # where each token's postings start
+        self.weight = np.concatenate(self.weights)[order].astype(float)
         self.row = np.repeat(np.arange(len(block)), [len(t) for t in self.terms])[order]
 
     def scores(self, seed: np.ndarray) -> np.ndarray:
         """The score of every row for the seed's most telling terms."""
-        wanted = np.sort(seed[:QUERY_TERMS])
-        starts, ends = np.searchsorted(self.token, wanted), np.searchsorted(self.token, wanted, side="right")
-        sizes = ends - starts
+        wanted, last = seed[:QUERY_TERMS], len(self.bounds) - 1
+        starts = self.bounds[np.minimum(wanted, last)]
+        sizes = self.bounds[np.minimum(wanted + 1, last)] - starts
         found = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
         return np.bincount(self.row[found], self.weight[found], minlength=len(self.terms))
 
@@ -144,13 +159,13 @@ def join_near(block: list[tuple], window: int, near: float, turn: int) -> list[t
                 members.append(best)
                 size += index.sizes[best]
         if len(members) == 1:
-            out.append((*row[:4], *signature(index.terms[k], index.weights[k], turn)))
+            out.append(row[:4])
             continue
         terms, place = np.unique(np.concatenate([index.terms[m] for m in members]), return_inverse=True)
         weights = np.bincount(place, np.concatenate([index.weights[m] for m in members])) / len(members)
-        out.append(group_row([x for m in members for x in block[m][0]], [x for m in members for x in block[m][1]],
-                             terms, weights, turn))
-    return out
+        out.append(([x for m in members for x in block[m][0]], [x for m in members for x in block[m][1]],
+                    *telling(terms, weights)))
+    return with_signatures(out, turn)
 
 
 def fill_windows(blocks: Iterator[list[tuple]], window: int, sequence: int) -> Iterator[list[tuple]]:
@@ -228,10 +243,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, keep_
                 if words:
                     terms, times = np.frombuffer(words, np.uint32).reshape(2, -1)
                 else:
-                    terms, times = np.unique(np.frombuffer(ids, np.uint32), return_counts=True)
+                    terms, times = counted(np.frombuffer(ids, np.uint32))
                 norm = K1 * (1 - B + B * times.sum() / mean)
-                rows.append(group_row([rest], [size], terms, idf[terms] * times * (K1 + 1) / (times + norm), 0))
-            yield as_batch(rows, GROUP)
+                rows.append(([rest], [size], *telling(terms, idf[terms] * times * (K1 + 1) / (times + norm))))
+            yield as_batch(with_signatures(rows, 0), GROUP)
 
     def joined(near: float, turn: int):
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

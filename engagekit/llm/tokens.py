@@ -1,8 +1,9 @@
-"""Token ids and token counts of whole texts, encoded word by word with a cache.
+"""Token ids and token counts of whole texts.
 
-A text is cut before every single space that a non-space character follows. Byte-level BPE never
-merges across such a space, so the pieces' ids joined are the text's ids, and each distinct piece is
-encoded once per worker: natural text repeats its words, so most pieces are one dictionary lookup.
+Byte-level vocabularies have a fast encoder, which takes a text in one call unless it holds special strings.
+Any other text is encoded word by word with a cache. It is cut before every single space that a non-space
+character follows. Byte-level BPE never merges across such a space, so the pieces' ids joined are the text's
+ids, and each distinct piece is encoded once per worker.
 SentencePiece models keep the same cuts where no two white-space characters meet; other texts are
 encoded whole.
 """
@@ -30,8 +31,9 @@ BATCH_BYTES = 8 << 20
 
 SAFE_CUT = re.compile(r" (?=\S)")
 WHITE_RUN = re.compile(r"\s\s")
-BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-                      r"|\s+(?!\S)|\s+")
+# Possessive, so that runs are matched without keeping ways back.
+BYTE_LEVEL_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+                      r"|\s++$|\s+(?!\S)|\s")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -111,6 +113,8 @@ class TextEncoder(dict):
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
+        if self.fast and not (self.special and self.special(text)):
+            return array("I", self.fast(text)).tobytes()
         runs = WHITE_RUN.search(text)
         if not self.cuts or self.sentencepiece and (runs or text != text.strip()):
             return self._encode(text)

@@ -142,6 +142,15 @@ def tokenizer(name="byte_bpe_50k.json"):
     return tokens.tokenizer_path(name)
 
 
+def test_plain_texts_are_encoded_in_one_call():
+    """Made-up texts with runs of white space; no word of theirs is looked up on its own."""
+    from tokenizers import Tokenizer
+    encoder, library = tokens.TextEncoder(tokenizer()), Tokenizer.from_file(tokenizer())
+    for text in ("It's  two\n\n words \n here ", " \t a1!? \u00e9\u00e8 \u3000x", "we'll   ", "\n", "a" * 300 + " b\r\n c"):
+        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert not encoder
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_token_counts_are_the_library_s(docs, name):
     path = tokenizer(name)
