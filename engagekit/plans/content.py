@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions import ratio, round_half_even
 from engagekit.operators import clean
-from engagekit.operators.skew import split_join
+from engagekit.operators.skew import deal, split_join
 from engagekit.operators.stats import photo_stats, tag_stats
 from engagekit.sources.dataset import SocialTables, dataset_job
 
@@ -205,7 +205,7 @@ def tag_engagement_by_month(t: SocialTables) -> DataFrame:
                  .filter(F.col("created_at").isNotNull())
                  .groupBy("photo_id", F.trunc("created_at", "month").alias("month"))
                  .agg(F.sum("l").alias("likes"), F.sum("c").alias("comments")))
-    per_tag = (clean.tag_pairs(t).join(per_photo, "photo_id")
+    per_tag = (clean.tag_pairs(t).join(deal(per_photo, "photo_id", {}), "photo_id")  # a row a month, so no photo is hot
                .groupBy("tag_id", "month")
                .agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments")))
     names = t.tags.select(F.col("id").alias("tag_id"), "tag_name")

@@ -6,6 +6,7 @@ import pytest
 
 from engagekit.operators import clean
 from engagekit.operators.skew import HOT_ROWS_CONF
+from engagekit.plans import content
 from engagekit.sources.dataset import SocialTables
 
 
@@ -26,3 +27,7 @@ def test_distinct_events(tables):
     assert dealt(clean.like_pairs(tables), "user_id") == 1
     assert dealt(clean.comment_rows(tables), "user_id") == 1
     assert dealt(clean.valid_follows(tables), "follower_id") == 1
+
+
+def test_monthly_counts_of_photos(tables):
+    assert dealt(content.tag_engagement_by_month(tables), "photo_id") == 1
