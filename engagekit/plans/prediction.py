@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.operators import clean
+from engagekit.operators.skew import deal
 from engagekit.sources.dataset import SocialTables, dataset_job
 from engagekit.sources.writer import write_and_read
 
@@ -27,8 +28,9 @@ def _received(t: SocialTables) -> DataFrame:
     """``(photo_id, day, likes, comments)`` of every day on which a photo got any; a viral photo is a row a day."""
     timed = [clean.like_pairs(t).select("photo_id", "created_at", F.lit(1).alias("likes"), F.lit(0).alias("comments")),
              clean.comment_rows(t).select("photo_id", "created_at", F.lit(0).alias("likes"), F.lit(1).alias("comments"))]
-    return (timed[0].unionByName(timed[1]).filter(F.col("created_at").isNotNull())
-            .groupBy("photo_id", F.to_date("created_at").alias("day")).agg(*[F.sum(kind).alias(kind) for kind in KINDS]))
+    daily = (timed[0].unionByName(timed[1]).filter(F.col("created_at").isNotNull())
+             .groupBy("photo_id", F.to_date("created_at").alias("day")).agg(*[F.sum(kind).alias(kind) for kind in KINDS]))
+    return deal(daily, "photo_id", {})
 
 
 def _before_each_day(daily: DataFrame, key: str, measures: list[str]) -> DataFrame:

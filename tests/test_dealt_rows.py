@@ -6,7 +6,7 @@ import pytest
 
 from engagekit.operators import clean
 from engagekit.operators.skew import HOT_ROWS_CONF
-from engagekit.plans import content
+from engagekit.plans import content, prediction
 from engagekit.sources.dataset import SocialTables
 
 
@@ -31,3 +31,7 @@ def test_distinct_events(tables):
 
 def test_monthly_counts_of_photos(tables):
     assert dealt(content.tag_engagement_by_month(tables), "photo_id") == 1
+
+
+def test_daily_counts_of_photos(tables):
+    assert dealt(prediction._received(tables), "photo_id") == 1
