@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions import ratio
 from engagekit.operators import clean
+from engagekit.operators.skew import deal
 from engagekit.sources.dataset import SocialTables, dataset_job
 from engagekit.sources.writer import write_and_read
 
@@ -36,7 +37,8 @@ def weekly_kpi_report(t: SocialTables, silent_days: int = 90, out_path: str | No
     A user is active in a week (from Monday on) they posted, liked or commented in, and reactivated if
     their last action before it lies more than ``silent_days`` before its start.
     """
-    per_user = _actions(t).groupBy("user_id", _week(F.col("day")).alias("week_start")).agg(
+    hot = {**t.hot_keys("likes", "user_id"), **t.hot_keys("comments", "user_id")}
+    per_user = deal(_actions(t), "user_id", hot).groupBy("user_id", _week(F.col("day")).alias("week_start")).agg(
         F.count_if(F.col("kind") == "photo").alias("photos"), F.count_if(F.col("kind") == "like").alias("likes"),
         F.count_if(F.col("kind") == "comment").alias("comments"), F.max("day").alias("last_day"))
     earlier = F.lag("last_day").over(Window.partitionBy("user_id").orderBy("week_start"))  # a row per active week

@@ -6,7 +6,7 @@ import pytest
 
 from engagekit.operators import clean
 from engagekit.operators.skew import HOT_ROWS_CONF
-from engagekit.plans import content, prediction
+from engagekit.plans import content, prediction, reports
 from engagekit.sources.dataset import SocialTables
 
 
@@ -35,3 +35,8 @@ def test_monthly_counts_of_photos(tables):
 
 def test_daily_counts_of_photos(tables):
     assert dealt(prediction._received(tables), "photo_id") == 1
+
+
+def test_actions_of_users(tables, monkeypatch):
+    monkeypatch.setattr(reports, "write_and_read", lambda df, *_: df)
+    assert dealt(reports.weekly_kpi_report(tables), "user_id") == 3  # likes, comments, and all actions
