@@ -178,6 +178,7 @@ def favourite_tags(t: SocialTables) -> DataFrame:
                   .groupBy("photo_id").agg(F.collect_list("tag_name").alias("_tags")))
     liked = split_join(clean.like_pairs(t).select("user_id", "photo_id"), photo_tags,
                        "photo_id", "inner", t.hot_keys("likes", "photo_id"))
+    liked = deal(liked.select("user_id", "_tags"), "user_id", t.hot_keys("likes", "user_id"))
     per = (liked.select("user_id", F.explode("_tags").alias("tag_name"))
            .groupBy("user_id", "tag_name").agg(F.count(F.lit(1)).alias("liked_photos")))
     best = per.groupBy("user_id").agg(

@@ -40,3 +40,7 @@ def test_daily_counts_of_photos(tables):
 def test_actions_of_users(tables, monkeypatch):
     monkeypatch.setattr(reports, "write_and_read", lambda df, *_: df)
     assert dealt(reports.weekly_kpi_report(tables), "user_id") == 3  # likes, comments, and all actions
+
+
+def test_tags_of_liked_photos(tables):
+    assert dealt(content.favourite_tags(tables), "user_id") == 2  # likes, and likes with tags
