@@ -6,6 +6,7 @@ import datetime as dt
 import math
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ TASTES, TASTE_PASSES = 3, 8
 #: One in so many likes plays no part in finding tastes and judges them.
 JUDGED = 5
 LIST_FOLLOWS = 1000
+#: Results of the last passes that the next one starts from.
+MIXED = 3
 
 
 def _first_unseen(lists: DataFrame, readers: DataFrame, known: DataFrame, k: int) -> DataFrame:
@@ -200,34 +203,50 @@ def influence_rank(t: SocialTables, damping: float = 0.85, tolerance: float = 1.
     """Every user's influence: follows count by the influence of the follower, shared among whom they follow.
 
     The scores sum to one. They are improved until none changes by more than ``tolerance`` of its size,
-    which leaves them within ``damping / (1 - damping)`` times that of the solution.
+    which leaves them within ``damping / (1 - damping)`` times that of the solution. A pass starts from the mix of the
+    last three results that changes least (Anderson acceleration), which takes half as many passes as starting from the last.
     Every user's follows are grouped in lists of about ``LIST_FOLLOWS`` and dealt by user once, so a pass
     moves scores only. Each pass is stored in the shared folder, and a lost executor repeats at most one.
-    Only the score of the users who follow nobody, one number, passes through the driver.
+    Only a few sums over all users pass through the driver.
     """
     edges = clean.valid_follows(t).filter("follower_id <> followee_id").select("follower_id", "followee_id")
     edges = write_and_read(edges, "influence")
     followings = edges.groupBy(F.col("follower_id").alias("user_id")).agg(F.count(F.lit(1)).alias("followings"))
     users = t.users.count()
     scores = write_and_read(t.users.select(F.col("id").alias("user_id")).join(followings, "user_id", "left")
-                            .withColumn("score", F.lit(1.0 / max(users, 1))), "influence")
+                            .withColumn("score0", F.lit(1.0 / max(users, 1))), "influence")
     part = F.pmod(F.xxhash64("followee_id"), F.ceil(F.col("followings") / LIST_FOLLOWS))
     lists = (edges.withColumnRenamed("follower_id", "user_id").join(followings, "user_id")
              .groupBy("user_id", part.alias("part")).agg(F.collect_list("followee_id").alias("followees"))
              .select("user_id", "followees").repartition("user_id").persist())
-    idle_score = F.coalesce(F.sum(F.when(F.col("followings").isNull(), F.col("score"))), F.lit(0.0))
-    change, idle = 1.0, scores.agg(idle_score).first()[0]
-    while users and change > tolerance:
-        given = scores.filter("followings > 0").select("user_id", (F.col("score") / F.col("followings")).alias("given"))
+    least = (1 - damping) / max(users, 1)  # no solution is below
+    size = F.greatest("score0", F.lit(least))
+    changes = F.max(F.abs("change0") / size).alias("most")
+    idle_scores = lambda kept: [F.coalesce(F.sum(F.when(F.col("followings").isNull(), F.col(f"score{n}"))), F.lit(0.0))
+                                .alias(f"idle{n}") for n in range(kept)]
+    start, idle, most, kept = F.col("score0"), scores.agg(*idle_scores(1)).first().idle0, 1.0, 0
+    while users and most > tolerance:
+        begun = scores.withColumn("start", start)
+        given = begun.filter("followings > 0").select("user_id", (F.col("start") / F.col("followings")).alias("given"))
         received = (lists.join(given, "user_id").select(F.explode("followees").alias("user_id"), "given")
                     .groupBy("user_id").agg(F.sum("given").alias("received")))
         score = (1 - damping + damping * idle) / users + damping * F.coalesce("received", F.lit(0.0))
-        passed = write_and_read(scores.withColumnRenamed("score", "before").join(received, "user_id", "left")
-                                .select("user_id", "followings", "before", score.alias("score")), "influence")
-        change, idle = passed.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")), idle_score).first()
-        scores = passed.drop("before")
+        older = [F.col(f"{name}{n}").alias(f"{name}{n + 1}") for n in range(min(kept, MIXED - 1)) for name in ("score", "change")]
+        scores = write_and_read(begun.join(received, "user_id", "left").select(
+            "user_id", "followings", score.alias("score0"), (score - F.col("start")).alias("change0"), *older), "influence")
+        kept = min(kept + 1, MIXED)
+        # The mix that changes least solves equations in the products of how the changes differ.
+        apart = [F.col("change0") - F.col(f"change{n}") for n in range(1, kept)]
+        products = [F.sum(a * b / size) for a in apart for b in [*apart, F.col("change0")]]
+        found = scores.agg(changes, *idle_scores(kept), *products).first()
+        most, start, idle = found.most, F.col("score0"), found.idle0
+        if apart:
+            table = np.array(found[1 + kept:]).reshape(len(apart), -1)
+            for n, share in enumerate(np.linalg.lstsq(table[:, :-1], table[:, -1], rcond=None)[0].tolist(), 1):
+                start = start - share * (F.col("score0") - F.col(f"score{n}"))
+                idle -= share * (found.idle0 - found[f"idle{n}"])
     lists.unpersist()
-    return scores.select("user_id", "score")
+    return scores.select("user_id", F.col("score0").alias("score"))
 
 
 @dataset_job

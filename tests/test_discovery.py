@@ -39,6 +39,19 @@ def test_influence_of_a_long_chain_and_of_no_users(spark):
     assert discovery.influence_rank(SocialTables(spark, frames=empty)).count() == 0
 
 
+def test_influence_that_swings_between_two_sides_is_found_in_few_passes(spark, monkeypatch):
+    stored, write = [], discovery.write_and_read
+    monkeypatch.setattr(discovery, "write_and_read", lambda df, job: stored.append(job) or write(df, job))
+    users = list(range(12))
+    edges = {(0, u) for u in users[1:]} | {(u, 0) for u in users[1:]} | {(3, 4)}
+    frames = {"users": spark.createDataFrame([(u, f"u{u}", None) for u in users], schemas.USERS),
+              "follows": spark.createDataFrame([(a, b, None) for a, b in edges], schemas.FOLLOWS)}
+    got = {r.user_id: r.score for r in discovery.influence_rank(SocialTables(spark, frames=frames)).collect()}
+    want = solved(users, edges)
+    assert all(abs(got[u] / want[u] - 1) < 0.01 for u in users)
+    assert len(stored) <= 15  # starting each pass from the last result alone takes over 30
+
+
 def test_a_photo_found_under_several_tags_takes_one_place(spark):
     found = [(1, 7, 10, 5), (1, 8, 10, 5), (1, 9, 10, 5), (1, 7, 11, 5), (1, 8, 12, 9), (1, 7, 13, 1), (2, 7, 13, 1), (2, 9, 13, 1)]
     best = discovery._best_photos(spark.createDataFrame(found, "user_id long, list_id long, photo_id long, likes long"), 3)
