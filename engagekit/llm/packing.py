@@ -68,6 +68,9 @@ def with_signatures(groups: list[tuple], turn: int) -> list[tuple]:
 
 def telling(terms: np.ndarray, weights: np.ndarray) -> tuple[bytes, bytes]:
     """The most telling terms, best first, and their weights."""
+    if len(weights) > TERMS:  # sort only those that may be among them
+        likely = np.flatnonzero(weights >= np.partition(weights, -TERMS)[-TERMS])
+        terms, weights = terms[likely], weights[likely]
     best = np.argsort(-weights, kind="stable")[:TERMS]
     best = best[weights[best] > 0]
     return terms[best].astype(np.uint32).tobytes(), weights[best].astype(np.float16).tobytes()

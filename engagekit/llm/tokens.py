@@ -34,6 +34,8 @@ WHITE_RUN = re.compile(r"\s\s")
 # Possessive, so that runs are matched without keeping ways back.
 BYTE_LEVEL_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
                       r"|\s++$|\s+(?!\S)|\s")
+# Splits texts where no two white-space characters meet in the same way, and faster since it never looks ahead.
+SINGLE_SPACE_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -65,9 +67,10 @@ def _byte_level(spec: dict):
 
     special, byte_of = {t["content"] for t in spec["added_tokens"]}, _printable_bytes()
     ranks = {bytes(byte_of[c] for c in word): i for word, i in vocab.items() if word not in special}
-    fast = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
-    return fast.encode_ordinary
+    any_text, single_spaced = (
+        tiktoken.Encoding("byte_level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        for pattern in (BYTE_LEVEL_PATTERN, SINGLE_SPACE_PATTERN))
+    return lambda text: any_text(text) if WHITE_RUN.search(text) else single_spaced(text)
 
 
 class TextEncoder(dict):

@@ -370,3 +370,25 @@ def test_empty_tables(spark, docs):
                packing.pack_documents(none, path), mixing.mix_documents(none.drop("size")), languages.label_texts(none, languages.fit(none)),
                toxicity.reject_toxic(none, spark.createDataFrame([], "doc_id long, toxic int"))]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_single_spaced_texts_are_encoded_without_looking_ahead(monkeypatch):
+    """Invented texts: the library's ids, also where only the simpler pattern can have split them."""
+    rng, path = random.Random(4), tokens.tokenizer_path("byte_bpe_50k.json")
+    signs = ["a", "Bc", "é", "1", "²", "'s", "'ll", "!", "…", "中", "́", " ", "\n", "\t", " ", "　", "\x1c", "​"]
+    made = ["".join(rng.choices(signs, k=12)) for _ in range(2000)]
+    full = tokens.TextEncoder(path)
+    assert all(full.fast(text) == full.whole(text) for text in made)
+    monkeypatch.setattr(tokens, "BYTE_LEVEL_PATTERN", "nothing like a text")
+    single = [text for text in made if not re.search(r"\s\s", text)]
+    simple = tokens.TextEncoder(path)
+    assert len(single) > 100 and all(simple.fast(text) == full.whole(text) for text in single)
+
+
+def test_telling_terms_are_those_of_a_full_sort():
+    weights = np.random.default_rng(5).integers(0, 40, 500) / 8.0
+    for n in (1, packing.TERMS, packing.TERMS + 1, 500):
+        order = np.argsort(-weights[:n], kind="stable")[:packing.TERMS]
+        order = order[weights[order] > 0]
+        terms, _ = packing.telling(np.arange(n), weights[:n])
+        assert np.frombuffer(terms, np.uint32).tolist() == order.tolist()
